@@ -131,6 +131,11 @@ def host_revenue(t: Tables) -> DataFrame:
         .groupBy("listing_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
     )
+    return host_revenue_from_listing_totals(t, per_listing)
+
+
+def host_revenue_from_listing_totals(t: Tables, per_listing: DataFrame) -> DataFrame:
+    """Roll per-listing earning totals (listing_id, n, amount) up to hosts."""
     listing = t["listing"].select("listing_id", "property_id")
     prop = t["property"].select("property_id", "host_id")
     host = t["host"].select(F.col("user_id").alias("host_id"))
