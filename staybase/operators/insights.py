@@ -326,9 +326,10 @@ def amenity_pairs(t: Tables) -> DataFrame:
     n_names = names.count()
     if n_names < 2:
         return t["amenity"].sparkSession.createDataFrame([], "name_a string, name_b string, listings bigint")
+    # the numbering is used three times; materialise it once in the checkpoint folder
     numbered = names.withColumn(
         "idx", (F.row_number().over(Window.orderBy(F.col("amenity_name").asc())) - 1).cast("int")
-    )
+    ).checkpoint()
     words = (n_names + 62) // 63
     held = (
         _active_pair_names(t)

@@ -10,7 +10,8 @@ computed by Spark before anything is written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,33 @@ from staybase.sources.specs import SPECS, TABLE_NAMES
 from staybase.sources.tables import Tables, load_table, table_path, write_table
 
 
+def in_parallel(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from threads so their jobs share the cluster.
+
+    Each task is a small job (one table's write); submitted together, their
+    stages interleave on the executors instead of leaving them idle between
+    jobs. Errors propagate.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
+def reference_levels(names) -> list[list[str]]:
+    """Tables grouped by depth in the reference graph: parents come in earlier groups."""
+    names = [n for n in TABLE_NAMES if n in names]
+    depth: dict[str, int] = {}
+    for n in names:
+        parents = [r.parent for r in SPECS[n].refs if r.parent in names and r.parent != n]
+        depth[n] = 1 + max((depth[p] for p in parents), default=-1)
+    levels: dict[int, list[str]] = {}
+    for n in names:
+        levels.setdefault(depth[n], []).append(n)
+    return [levels[d] for d in sorted(levels)]
+
+
 def table_sizes(t: Tables) -> DataFrame:
     """(table_name, rows) for every table of ``t``, repeats counted, in one job."""
     frames = [t[n].select(F.lit(n).alias("table_name")) for n in t]
@@ -62,13 +90,13 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     accepted = {r["table_name"] for r in summary.where("accepted").select("table_name").collect()}
-    for name in TABLE_NAMES:
-        if name not in accepted or name not in t:
-            continue
+    def write_accepted(name: str) -> None:
         df = t[name]
         if name == "listing" and "booking" in accepted:
             df = changes.mark_listings_booked(df, t["booking"])
         write_table(df, table_path(f"{out}/store", name), mode="overwrite")
+
+    in_parallel({n: (lambda n=n: write_accepted(n)) for n in TABLE_NAMES if n in accepted and n in t})
     return summary
 
 
@@ -97,15 +125,16 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     another distinct row, or a unique value shared with another key. Tables
     are processed parents first, and a row whose non-NULL reference has no
     kept parent is quarantined too; since references form an acyclic graph,
-    this single pass reaches the fixed point. Kept rows go to
-    ``out/kept/<table>.parquet``, quarantined rows with their rules to
-    ``out/quarantine/<table>.parquet``.
+    this single pass reaches the fixed point.
+
+    Each table is written once, to ``out/<table>.parquet``, partitioned by
+    ``kept``: ``kept=true`` holds the kept rows, ``kept=false`` the
+    quarantined rows with the sorted list of the rules they break. Children
+    are checked against the kept partition of their parents as written.
     """
-    kept_root, quarantine_root = f"{out}/kept", f"{out}/quarantine"
     kept: dict[str, DataFrame] = {}
-    for name in TABLE_NAMES:
-        if name not in t:
-            continue
+
+    def classify(name: str) -> None:
         spec = SPECS[name]
         d = t[name].distinct().withColumn("_row_key", key_text(spec.key))
         bad = _bad_rows(d.drop("_row_key"), name)
@@ -121,18 +150,30 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
             )
             bad = bad.unionByName(orphans)
         reasons = bad.groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-        keep = d.join(reasons, d["_row_key"] == reasons["row_key"], "left_anti").drop("_row_key")
-        write_table(keep, table_path(kept_root, name), mode="overwrite")
-        quarantined = d.join(reasons, d["_row_key"] == reasons["row_key"]).drop("_row_key", "row_key")
-        write_table(quarantined, table_path(quarantine_root, name), mode="overwrite")
-        kept[name] = load_table(spark, spec, table_path(kept_root, name))
+        classified = (
+            d.join(reasons, d["_row_key"] == reasons["row_key"], "left")
+            .select(*spec.column_names, "rules")
+            .withColumn("kept", F.col("rules").isNull())
+        )
+        classified.write.mode("overwrite").partitionBy("kept").parquet(table_path(out, name))
+
+    for level in reference_levels(t):
+        in_parallel({n: (lambda n=n: classify(n)) for n in level})
+        for n in level:
+            kept[n] = quarantine_part(spark, out, n, kept=True).select(*SPECS[n].column_names)
     frames = []
     for name in kept:
-        q = spark.read.parquet(table_path(quarantine_root, name))
+        part = spark.read.schema(_classified_schema(name)).parquet(table_path(out, name))
         frames.append(
             t[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("k"), F.lit(0).alias("q"))
-            .unionByName(kept[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("k"), F.lit(0).alias("q")))
-            .unionByName(q.select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(0).alias("k"), F.lit(1).alias("q")))
+            .unionByName(
+                part.select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(0).alias("r"),
+                    F.col("kept").cast("int").alias("k"),
+                    (~F.col("kept")).cast("int").alias("q"),
+                )
+            )
         )
     out_df = frames[0]
     for f in frames[1:]:
@@ -144,6 +185,24 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     )
 
 
+def _classified_schema(name: str):
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        SPECS[name].struct.fields
+        + [
+            T.StructField("rules", T.ArrayType(T.StringType()), True),
+            T.StructField("kept", T.BooleanType(), True),
+        ]
+    )
+
+
+def quarantine_part(spark: SparkSession, out: str, name: str, kept: bool) -> DataFrame:
+    """The kept (or quarantined) rows of one table written by ``quarantine_load``."""
+    df = spark.read.schema(_classified_schema(name)).parquet(table_path(out, name))
+    return df.where(F.col("kept") == F.lit(kept))
+
+
 # ---------------------------------------------------------------------------
 # Validated appends.
 
@@ -321,8 +380,9 @@ def report_suite(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     A sorted report is written sorted: its part files hold consecutive
     ranges in file-name order. Returns (report_name, row_count).
     """
-    for name, fn in REPORTS.items():
-        fn(t).write.mode("overwrite").parquet(f"{out}/{name}")
+    in_parallel(
+        {name: (lambda name=name, fn=fn: fn(t).write.mode("overwrite").parquet(f"{out}/{name}")) for name, fn in REPORTS.items()}
+    )
     frames = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report_name")) for name in REPORTS]
     rows = frames[0]
     for f in frames[1:]:
@@ -351,7 +411,6 @@ def write_laid_out(df: DataFrame, name: str, path: str) -> None:
 def snapshot_write(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """Write the laid-out tables to fresh folders and read back their row counts."""
     names = [n for n in LAYOUTS if n in t]
-    for name in names:
-        write_laid_out(t[name], name, table_path(out, name))
+    in_parallel({n: (lambda n=n: write_laid_out(t[n], n, table_path(out, n))) for n in names})
     back = {n: load_table(spark, SPECS[n], table_path(out, n)) for n in names}
     return table_sizes(back).select("table_name", F.col("rows").cast("bigint").alias("rows_read_back"))

@@ -38,7 +38,7 @@ def test_quarantine_keeps_only_rows_that_pass_every_rule(spark):
     t = load_tables(spark, data_dir("odd"))
     out = tempfile.mkdtemp()
     summary = {r["table_name"]: r for r in store.quarantine_load(spark, t, out).collect()}
-    kept = {n: load_table(spark, SPECS[n], table_path(f"{out}/kept", n)) for n in TABLE_NAMES}
+    kept = {n: store.quarantine_part(spark, out, n, kept=True).select(*SPECS[n].column_names) for n in TABLE_NAMES}
     assert integrity.integrity_report(kept).count() == 0
     for n in TABLE_NAMES:
         distinct = t[n].distinct().count()
