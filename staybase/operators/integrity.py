@@ -14,9 +14,8 @@ bound and reference, as in SQL. Conditions are therefore written as
 Row-local rules (required columns, enum lists, bounds, stay dates, text
 lengths) of one table are evaluated in one scan: each row yields the array
 of rules it breaks, which is exploded. Keys and unique columns are counted by
-grouped aggregation; references are checked by reducing the child column to
-its distinct values first, so a value held by a large share of rows (a busy
-listing) is one row before any join.
+grouped aggregation; references by one anti-join of the child's narrow
+(key, reference) projection against the parent keys.
 """
 
 from __future__ import annotations
@@ -192,13 +191,21 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
 
 
 def reference_violations(t: Tables, table: str, column: str, parent: str, parent_column: str) -> DataFrame:
-    """Rows of ``table`` whose non-NULL ``column`` matches no ``parent`` key."""
+    """Rows of ``table`` whose non-NULL ``column`` matches no ``parent`` key.
+
+    One anti-join of the child's (key, reference) projection against the
+    parent's key column: a single shuffle of two narrow columns. A value held
+    by a large share of child rows (a busy listing) makes one skewed
+    partition, which adaptive execution splits for anti-joins; a small parent
+    is broadcast instead.
+    """
     spec = SPECS[table]
-    child = t[table]
-    missing = missing_parents(child, column, t[parent], parent_column)
+    parents = t[parent].select(F.col(parent_column).alias(column))
     return (
-        child.select(*spec.key, column)
-        .join(missing, F.col(column) == F.col("_v"), "left_semi")
+        t[table]
+        .select(*spec.key, column)
+        .where(F.col(column).isNotNull())
+        .join(parents, column, "left_anti")
         .select(
             F.lit(table).alias("table_name"),
             F.lit(f"foreign_key:{column}").alias("rule"),
@@ -225,7 +232,25 @@ def _reference_frames(t: Tables) -> list[DataFrame]:
     ]
 
 
+def table_violations(t: Tables, name: str) -> DataFrame:
+    """Every rule violation of one table (its references checked against ``t``), as a set."""
+    spec = SPECS[name]
+    frames = [row_violations(t[name], spec), primary_key_violations(t[name], spec)]
+    frames += [unique_violations(t[name], spec, c) for c in spec.unique]
+    frames += [
+        reference_violations(t, name, r.column, r.parent, r.parent_column) for r in spec.refs if r.parent in t
+    ]
+    return _union(frames, t[name])
+
+
 def integrity_report(t: Tables) -> DataFrame:
-    """All rule violations of all tables in one set (one de-duplication at the end)."""
-    frames = _row_frames(t, ROW_RULE_KINDS) + _key_frames(t) + _unique_frames(t) + _reference_frames(t)
-    return _union(frames, next(iter(t.values())))
+    """All rule violations of all tables in one set.
+
+    Violations carry their table's name, so the per-table sets are disjoint
+    and are concatenated without a global de-duplication.
+    """
+    frames = [table_violations(t, n) for n in t if n in SPECS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -296,7 +296,7 @@ def check_text_lengths(spark, root):
 
 def integrity_report(spark, root):
     """All violations, written as a list and returned as read back."""
-    return _write_read(spark, integrity.integrity_report(_t(spark, root)), "integrity_report")
+    return store.write_violations(spark, _t(spark, root), fresh_folder(spark, "integrity_report"))
 
 
 def validated_append(spark, root):

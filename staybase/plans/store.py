@@ -58,6 +58,23 @@ def table_sizes(t: Tables) -> DataFrame:
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def write_violations(spark: SparkSession, t: Tables, path: str) -> DataFrame:
+    """Write the violation list of every table to ``path`` and read it back.
+
+    Each table's violations are a small job of their own, written to
+    ``path/<table>`` concurrently with the others: many small plans schedule
+    and re-optimise faster than one union of all of them.
+    """
+    from pyspark.sql import types as T
+
+    names = [n for n in TABLE_NAMES if n in t]
+    in_parallel(
+        {n: (lambda n=n: integrity.table_violations(t, n).write.mode("overwrite").parquet(f"{path}/{n}")) for n in names}
+    )
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in integrity.VIOLATION_COLUMNS])
+    return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
+
+
 # ---------------------------------------------------------------------------
 # Build: validate every table whole, write the accepted ones.
 
@@ -73,8 +90,7 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     leaves the same store.
     """
     violations_path = f"{out}/violations"
-    integrity.integrity_report(t).write.mode("overwrite").parquet(violations_path)
-    found = spark.read.parquet(violations_path).groupBy("table_name").agg(
+    found = write_violations(spark, t, violations_path).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("violations")
     )
     summary = (
