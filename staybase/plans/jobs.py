@@ -303,13 +303,22 @@ def validated_append(spark, root):
     """New reviews (review_date on or after 2026-06-01) appended to the others, all or nothing."""
     t = _t(spark, root, ["review", "booking", "guest", "listing"])
     new = F.col("review_date") >= F.lit(NEW_SINCE)
-    stored = dict(t)
-    stored["review"] = t["review"].where(~new | F.col("review_date").isNull())
-    batch = t["review"].where(new)
-    violations, _ = store.validated_append(spark, stored, "review", batch, fresh_folder(spark, "validated_append"))
+    store_root = fresh_folder(spark, "validated_append")
+    stored = _start_store(spark, t, "review", t["review"].where(~new | F.col("review_date").isNull()), store_root)
+    violations, _ = store.validated_append(
+        spark, stored, "review", t["review"].where(new), table_path(store_root, "review"), f"{store_root}/work"
+    )
     return violations
 
 
+def _start_store(spark, t, name, rows, store_root):
+    """Write the stored part of a table as the store's copy, and use it from there."""
+    write_table(rows, table_path(store_root, name))
+    stored = dict(t)
+    stored[name] = load_table(spark, SPECS[name], table_path(store_root, name))
+    return stored
+
+
 # --- loading and batches ------------------------------------------------------------
 
 
@@ -359,9 +368,9 @@ def booking_ingest(spark, root):
     """Bookings made since 2026-06-01 appended, as one batch, to the earlier ones."""
     t = _t(spark, root, ["booking", "guest", "listing", "admins"])
     new = F.col("booking_date") >= F.lit(NEW_SINCE)
-    stored = dict(t)
-    stored["booking"] = t["booking"].where(~new)
-    return store.booking_ingest(spark, stored, t["booking"].where(new), NOW, fresh_folder(spark, "booking_ingest"))
+    store_root = fresh_folder(spark, "booking_ingest")
+    stored = _start_store(spark, t, "booking", t["booking"].where(~new), store_root)
+    return store.booking_ingest(spark, stored, t["booking"].where(new), NOW, store_root, f"{store_root}/work")
 
 
 def batch_sequence_append(spark, root):

@@ -230,28 +230,39 @@ def batch_violations(stored: Tables, name: str, batch: DataFrame) -> DataFrame:
     repeats included) or already present in the stored table; unique values
     repeated within the batch or already stored under another key; non-NULL
     references with no row in the stored parent tables.
+
+    A batch is small next to its store, so the store is probed with the
+    batch and never shuffled: the stored key (or parent key) column is
+    semi-joined against the batch's distinct values, which is the small side
+    of the join and is broadcast once adaptive execution has measured it.
     """
     spec = SPECS[name]
     key = list(spec.key)
     frames = [integrity.row_violations(batch, spec).select("rule", "row_key")]
     frames.append(integrity.primary_key_violations(batch, spec).select("rule", "row_key"))
     if name in stored:
-        existing = batch.select(*key).join(stored[name].select(*key), key, "left_semi")
+        batch_keys = batch.select(*key).distinct()
+        existing = stored[name].select(*key).join(batch_keys, key, "left_semi").distinct()
         frames.append(existing.select(F.lit("primary_key:repeat").alias("rule"), key_text(key).alias("row_key")))
         for c in spec.unique:
-            both = stored[name].select(*key, c).unionByName(batch.select(*key, c))
+            values = batch.where(F.col(c).isNotNull()).select(c).distinct()
+            near = stored[name].select(*key, c).join(values, c, "left_semi")
+            both = near.unionByName(batch.select(*key, c))
             hits = integrity.unique_violations(both, spec, c).select("rule", "row_key")
             frames.append(hits.join(batch.select(key_text(key).alias("row_key")), "row_key", "left_semi"))
     elif spec.unique:
         frames += [integrity.unique_violations(batch, spec, c).select("rule", "row_key") for c in spec.unique]
     for r in spec.refs:
-        if r.parent in stored:
-            missing = integrity.missing_parents(batch, r.column, stored[r.parent], r.parent_column)
-            frames.append(
-                batch.select(*key, r.column)
-                .join(missing, F.col(r.column) == F.col("_v"), "left_semi")
-                .select(F.lit(f"foreign_key:{r.column}").alias("rule"), key_text(key).alias("row_key"))
-            )
+        if r.parent not in stored:
+            continue
+        values = batch.select(F.col(r.column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        found = stored[r.parent].select(F.col(r.parent_column).alias("_v")).join(values, "_v", "left_semi")
+        missing = values.join(found, "_v", "left_anti")
+        frames.append(
+            batch.select(*key, r.column)
+            .join(missing, F.col(r.column) == F.col("_v"), "left_semi")
+            .select(F.lit(f"foreign_key:{r.column}").alias("rule"), key_text(key).alias("row_key"))
+        )
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -259,36 +270,40 @@ def batch_violations(stored: Tables, name: str, batch: DataFrame) -> DataFrame:
 
 
 def validated_append(
-    spark: SparkSession, stored: Tables, name: str, batch: DataFrame, out: str
+    spark: SparkSession, stored: Tables, name: str, batch: DataFrame, table_folder: str, work: str
 ) -> tuple[DataFrame, bool]:
     """Check a batch against every rule and the stored rows; append it only if clean.
 
-    Writes ``out/violations``; when there are none, writes the appended table
-    to ``out/<name>.parquet``. Returns the violations and whether the batch
-    was accepted. One violation rejects the whole batch.
+    ``stored[name]`` is the table kept at ``table_folder``. The violations are
+    written to ``work/violations``; when there are none the batch's files are
+    added to ``table_folder`` (an append, the stored files are not rewritten).
+    Returns the violations and whether the batch was accepted. One violation
+    rejects the whole batch and leaves the table untouched.
     """
-    batch_violations(stored, name, batch).write.mode("overwrite").parquet(f"{out}/violations")
-    violations = spark.read.parquet(f"{out}/violations")
+    batch_violations(stored, name, batch).write.mode("overwrite").parquet(f"{work}/violations")
+    violations = spark.read.parquet(f"{work}/violations")
     accepted = violations.isEmpty()
     if accepted:
-        write_table(stored[name].unionByName(batch), table_path(out, name))
+        batch.select(*SPECS[name].column_names).write.mode("append").parquet(table_folder)
     return violations, accepted
 
 
 def booking_ingest(
-    spark: SparkSession, stored: Tables, batch: DataFrame, now: dt.datetime, out: str
+    spark: SparkSession, stored: Tables, batch: DataFrame, now: dt.datetime, store_root: str, work: str
 ) -> DataFrame:
     """Append a booking batch: defaults, validation, all-or-nothing append, mark booked.
 
+    ``stored["booking"]`` is the table kept at ``store_root/booking.parquet``.
     Omitted columns are filled with their defaults first. On acceptance the
-    appended booking table and a listing snapshot with 'Booked' marks are
-    written below ``out``. Returns one row: batch_rows, violations, accepted,
-    booking_rows_after, listings_marked.
+    batch is appended there and a listing snapshot with 'Booked' marks is
+    written to ``store_root/listing.parquet``. Returns one row: batch_rows,
+    violations, accepted, booking_rows_after, listings_marked.
     """
     from staybase.sources.batches import apply_defaults
 
     batch = apply_defaults(batch, SPECS["booking"], now)
-    violations, accepted = validated_append(spark, stored, "booking", batch, out)
+    booking_folder = table_path(store_root, "booking")
+    violations, accepted = validated_append(spark, stored, "booking", batch, booking_folder, work)
     marked = 0
     if accepted:
         hits = (
@@ -298,9 +313,9 @@ def booking_ingest(
             .join(stored["listing"].select("listing_id"), "listing_id", "left_semi")
         )
         listing = changes.mark_listings_booked(stored["listing"], batch)
-        write_table(listing, table_path(out, "listing"))
+        write_table(listing, table_path(store_root, "listing"))
         marked = hits.count()
-    after = spark.read.parquet(table_path(out, "booking")) if accepted else stored["booking"]
+    after = load_table(spark, SPECS["booking"], booking_folder)
     counts = (
         batch.select(F.lit(1).alias("b"), F.lit(0).alias("a"))
         .unionByName(after.select(F.lit(0).alias("b"), F.lit(1).alias("a")))
@@ -308,7 +323,7 @@ def booking_ingest(
     )
     n_violations = violations.count()
     return counts.select(
-        "batch_rows",
+        F.coalesce("batch_rows", F.lit(0)).cast("bigint").alias("batch_rows"),
         F.lit(n_violations).cast("bigint").alias("violations"),
         F.lit(accepted).alias("accepted"),
         F.coalesce("booking_rows_after", F.lit(0)).cast("bigint").alias("booking_rows_after"),
@@ -358,7 +373,7 @@ def batch_sequence_append(
         accepted = n_violations == 0
         if accepted:
             write_table(batch, f"{out}/booking/batch={month.isoformat()}")
-        rows_after = current_store().count()
+        rows_after = current_store().count()  # Parquet row counts come from file footers
         summary = batch.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows")).select(
             F.lit(month).alias("batch_month"),
             "batch_rows",

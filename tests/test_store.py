@@ -46,33 +46,37 @@ def test_quarantine_keeps_only_rows_that_pass_every_rule(spark):
         assert summary[n]["rows_read"] == t[n].count()
 
 
-def _split(t, since):
+def _split(t, since, root=None):
     new = F.col("booking_date") >= F.lit(since)
     stored = dict(t)
     stored["booking"] = t["booking"].where(~new)
+    if root is not None:
+        stored["booking"].write.parquet(table_path(root, "booking"))
+        stored["booking"] = load_table(t["booking"].sparkSession, SPECS["booking"], table_path(root, "booking"))
     return stored, t["booking"].where(new)
 
 
 def test_booking_ingest_rejects_whole_batch_and_writes_nothing(spark):
     t = load_tables(spark, data_dir("sf0.001"), ["booking", "guest", "listing", "admins"])
-    stored, batch = _split(t, dt.datetime(2026, 6, 1))
+    out = tempfile.mkdtemp()
+    stored, batch = _split(t, dt.datetime(2026, 6, 1), out)
     # a batch that repeats a stored booking is rejected whole
     bad = batch.unionByName(stored["booking"].limit(1))
-    out = tempfile.mkdtemp()
-    row = store.booking_ingest(spark, stored, bad, dt.datetime(2026, 7, 1), out).first()
+    row = store.booking_ingest(spark, stored, bad, dt.datetime(2026, 7, 1), out, f"{out}/work").first()
     assert not row["accepted"] and row["violations"] >= 1
     assert row["booking_rows_after"] == stored["booking"].count() and row["listings_marked"] == 0
 
 
 def test_booking_ingest_accepts_clean_batch_and_marks_listings(spark):
     t = load_tables(spark, data_dir("sf0.001"), ["booking", "guest", "listing", "admins"])
-    stored, batch = _split(t, dt.datetime(2026, 6, 1))
-    clean_ids = store.batch_violations(stored, "booking", batch).select(F.col("row_key").cast("bigint").alias("booking_id"))
-    clean = batch.join(clean_ids, "booking_id", "left_anti")
     out = tempfile.mkdtemp()
-    row = store.booking_ingest(spark, stored, clean, dt.datetime(2026, 7, 1), out).first()
+    stored, batch = _split(t, dt.datetime(2026, 6, 1), out)
+    clean_ids = store.batch_violations(stored, "booking", batch).select(F.col("row_key").cast("bigint").alias("booking_id"))
+    clean = batch.join(clean_ids, "booking_id", "left_anti").cache()
+    n_clean = clean.count()
+    row = store.booking_ingest(spark, stored, clean, dt.datetime(2026, 7, 1), out, f"{out}/work").first()
     assert row["accepted"] and row["violations"] == 0
-    assert row["booking_rows_after"] == stored["booking"].count() + clean.count()
+    assert row["booking_rows_after"] == t["booking"].where("booking_date < '2026-06-01'").count() + n_clean
     confirmed = clean.where("booking_status = 'Confirmed'").select("listing_id").distinct()
     assert row["listings_marked"] == confirmed.join(t["listing"], "listing_id", "left_semi").count()
     listing = load_table(spark, SPECS["listing"], table_path(out, "listing"))
