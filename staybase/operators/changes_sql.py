@@ -1,4 +1,4 @@
-"""Reference SQL for the change jobs in ``changes``, over the stored tables."""
+"""SQL stating the results of the change jobs in ``changes``, over the stored tables."""
 
 _DOOMED = """
 WITH du AS (SELECT user_id FROM users WHERE status = 'Deactivated'),

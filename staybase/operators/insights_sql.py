@@ -1,4 +1,4 @@
-"""Reference SQL for the further reports in ``insights`` and ``stays``.
+"""SQL stating the results of the further reports in ``insights`` and ``stays``.
 
 Plain join-then-group statements over the stored tables, each stating what
 the DataFrame function of the same name returns; the test suite runs them in

@@ -1,4 +1,4 @@
-"""Reference SQL for the integrity checks, one statement per check.
+"""SQL stating the results of the integrity checks, one statement per check.
 
 Each statement is a plain UNION of per-rule SELECTs over the stored tables
 (views under their own names) and states what the check of the same name in

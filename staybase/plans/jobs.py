@@ -4,8 +4,8 @@
 Every job reads the tables it needs under their declared schemas and returns
 a DataFrame; jobs that produce tables write them below a fresh folder of the
 session's shared work root (``spark.checkpoint.dir``) and return what they
-read back. Parameters that stand for "today" or a cut-off use the store's
-reference date, 2026-07-01.
+read back. "Today" is 2026-07-01, the day the stores were taken; cut-offs
+for new rows are stated beside each job.
 """
 
 from __future__ import annotations

@@ -346,9 +346,9 @@ def batch_sequence_append(
     one. Returns (batch_month, batch_rows, violations, accepted, rows_after).
     """
     progress = f"{out}/progress"
-    done: set[dt.date] = set()
+    done: dict[dt.date, int] = {}
     try:
-        done = {r["batch_month"] for r in spark.read.parquet(progress).select("batch_month").collect()}
+        done = {r["batch_month"]: r["rows_after"] for r in spark.read.parquet(progress).collect()}
     except Exception as err:  # no progress folder yet: a first run
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -363,23 +363,23 @@ def batch_sequence_append(
             return base
         return base.unionByName(added.select(*base.columns))
 
+    # store size so far: from the last finished batch, else counted once
+    finished = [m for m, _ in batches if m in done]
+    rows = done[finished[-1]] if finished else base.count()
     for month, batch in batches:
         if month in done:
             continue
         store = dict(stored)
         store["booking"] = current_store()
-        violations = batch_violations(store, "booking", batch)
-        n_violations = violations.count()
+        stats = batch.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows")).first()
+        n_violations = batch_violations(store, "booking", batch).count()
         accepted = n_violations == 0
         if accepted:
             write_table(batch, f"{out}/booking/batch={month.isoformat()}")
-        rows_after = current_store().count()  # Parquet row counts come from file footers
-        summary = batch.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows")).select(
-            F.lit(month).alias("batch_month"),
-            "batch_rows",
-            F.lit(n_violations).cast("bigint").alias("violations"),
-            F.lit(accepted).alias("accepted"),
-            F.lit(rows_after).cast("bigint").alias("rows_after"),
+            rows += stats["batch_rows"]
+        summary = spark.createDataFrame(
+            [(month, stats["batch_rows"], n_violations, accepted, rows)],
+            "batch_month date, batch_rows bigint, violations bigint, accepted boolean, rows_after bigint",
         )
         write_table(summary, f"{progress}/batch={month.isoformat()}", mode="overwrite")
     return spark.read.parquet(progress).select(

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs of ``plans`` whose result plain SQL states."""
+"""SQL stating the results of the jobs of ``plans`` whose result plain SQL states."""
 
 from staybase.operators import reports_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the streamed reports and stream jobs: each equals its
+"""SQL stating the results of the streamed reports and stream jobs: each equals its
 batch counterpart over every row of the source table."""
 
 from staybase.operators import reports_sql

@@ -1,4 +1,4 @@
-"""Deletes on small hand-built tables: previews, blockers, refusal and the reference law."""
+"""Deletes on small hand-built tables: previews, blockers, refusal, and no dangling references after a delete."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Further reports against their reference SQL, on sf0.01 and the odd tables."""
+"""Further reports against the SQL that states their results, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Integrity checks against their reference SQL, and on small planted faults."""
+"""Integrity checks against the SQL that states their results, and on small planted faults."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Whole jobs, as run over a store folder, against their reference SQL."""
+"""Whole jobs, as run over a store folder, against the SQL that states their results."""
 
 from __future__ import annotations
 

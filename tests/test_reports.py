@@ -1,4 +1,4 @@
-"""The read model and the ten reports against their reference SQL."""
+"""The read model and the ten reports against the SQL that states their results."""
 
 from __future__ import annotations
 
