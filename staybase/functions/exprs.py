@@ -6,6 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,17 @@ def ratio2(num: Column, den: Column, dtype: str = "decimal(12,2)") -> Column:
     return F.when(d > 0, signed).cast(dtype)
 
 
+def timestamp_ntz(value: dt.date | dt.datetime) -> Column:
+    """A zoneless timestamp literal, independent of session and process time zones.
+
+    ``F.lit`` of a Python datetime is a zoned timestamp; comparing it with a
+    zoneless column would shift it by the session's offset.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(c: Column) -> Column:
     """First day of the calendar month of a date or timestamp, as a date."""
     return F.trunc(c.cast("date"), "month")

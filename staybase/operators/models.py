@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows, nights
+from staybase.functions.exprs import distinct_rows, nights, timestamp_ntz
 from staybase.sources.tables import Tables
 
 LABELLED_STATUSES = ("Cancelled", "Completed", "Confirmed", "Pending")
@@ -88,7 +88,7 @@ def cancellation_risk_model(t: Tables, train_before: dt.date = TRAIN_BEFORE) ->
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
         ]
     )
-    cutoff = F.lit(train_before).cast("timestamp_ntz")
+    cutoff = timestamp_ntz(train_before)
     model = pipeline.fit(rows.where(F.col("booking_date") < cutoff))
     scored = model.transform(rows.where(F.col("booking_date") >= cutoff))
     return scored.select(

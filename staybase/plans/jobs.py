@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import month_start
+from staybase.functions.exprs import month_start, timestamp_ntz
 from staybase.operators import changes, components, insights, integrity, models, reports, sketches, stays
 from staybase.plans import store
 from staybase.sources.specs import SPECS, TABLE_NAMES
@@ -302,7 +302,7 @@ def integrity_report(spark, root):
 def validated_append(spark, root):
     """New reviews (review_date on or after 2026-06-01) appended to the others, all or nothing."""
     t = _t(spark, root, ["review", "booking", "guest", "listing"])
-    new = F.col("review_date") >= F.lit(NEW_SINCE)
+    new = F.col("review_date") >= timestamp_ntz(NEW_SINCE)
     store_root = fresh_folder(spark, "validated_append")
     stored = _start_store(spark, t, "review", t["review"].where(~new | F.col("review_date").isNull()), store_root)
     violations, _ = store.validated_append(
@@ -367,7 +367,7 @@ def report_suite(spark, root):
 def booking_ingest(spark, root):
     """Bookings made since 2026-06-01 appended, as one batch, to the earlier ones."""
     t = _t(spark, root, ["booking", "guest", "listing", "admins"])
-    new = F.col("booking_date") >= F.lit(NEW_SINCE)
+    new = F.col("booking_date") >= timestamp_ntz(NEW_SINCE)
     store_root = fresh_folder(spark, "booking_ingest")
     stored = _start_store(spark, t, "booking", t["booking"].where(~new), store_root)
     return store.booking_ingest(spark, stored, t["booking"].where(new), NOW, store_root, f"{store_root}/work")
@@ -390,7 +390,7 @@ def batch_sequence_append(spark, root):
 def mark_listings_booked(spark, root):
     """Listings marked 'Booked' by the confirmed bookings made since 2026-06-01; snapshot written."""
     t = _t(spark, root, ["listing", "booking"])
-    new = t["booking"].where(F.col("booking_date") >= F.lit(NEW_SINCE))
+    new = t["booking"].where(F.col("booking_date") >= timestamp_ntz(NEW_SINCE))
     marked = _write_read(spark, changes.mark_listings_booked(t["listing"], new), "mark_listings_booked")
     return marked.select("listing_id", "availability_status")
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staybase.functions.exprs import timestamp_ntz
 from staybase.sources.specs import NOW, TableSpec
 
 
@@ -27,7 +28,7 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, now: dt.datetime) -> DataF
         if c.name in present:
             value = F.col(c.name)
         elif c.default is NOW:
-            value = F.lit(now)
+            value = timestamp_ntz(now)
         else:
             value = F.lit(c.default)
         cols.append(value.cast(c.dtype).alias(c.name))

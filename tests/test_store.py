@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from staybase.functions.exprs import timestamp_ntz
 from staybase.operators import integrity
 from staybase.plans import store
 from staybase.sources.specs import SPECS, TABLE_NAMES
@@ -47,7 +48,7 @@ def test_quarantine_keeps_only_rows_that_pass_every_rule(spark):
 
 
 def _split(t, since, root=None):
-    new = F.col("booking_date") >= F.lit(since)
+    new = F.col("booking_date") >= timestamp_ntz(since)
     stored = dict(t)
     stored["booking"] = t["booking"].where(~new)
     if root is not None:
