@@ -7,8 +7,8 @@ left off and a restarted one neither loses nor repeats input.
 Three shapes:
 
 - ``land``: append arriving rows to a Parquet store (exactly-once file sink).
-- ``listings_booked``: keep the ids of listings with a confirmed booking in a
-  checkpointed Parquet sink; a listing snapshot overlays them on read.
+- ``listings_booked``: keep the ids of listings with a confirmed booking, one
+  folder per micro-batch; a listing snapshot overlays them on read.
 - ``AggregateFeed``: de-duplicate rows on their key with checkpointed state,
   aggregate on a natural key (month, listing, status...) and, after every
   trigger, write the complete aggregate as a snapshot numbered by the epoch.
@@ -65,17 +65,27 @@ def listings_booked(
 ) -> DataFrame:
     """The listing snapshot with 'Booked' for every listing a streamed booking confirmed.
 
-    The stream keeps only the listing ids of exactly-'Confirmed' bookings;
-    since the rule is idempotent and order-independent it needs no state. The
-    marks are overlaid on the one snapshot given.
+    Each micro-batch writes the distinct ids of listings it confirmed to
+    ``sink/epoch=<id>``; a replayed epoch overwrites its own folder, so the
+    marks are exact across restarts, and the sink grows with distinct
+    listings per batch rather than with bookings. The rule is idempotent and
+    order-independent, so no state is needed. The marks are overlaid on the
+    one snapshot given.
     """
-    confirmed = (
-        stream_source(spark, "booking", source, max_files)
-        .where(F.col("booking_status") == "Confirmed")
-        .select("listing_id", "booking_status")
-    )
-    run_until_caught_up(confirmed.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    marks = spark.read.schema("listing_id bigint, booking_status string").parquet(sink)
+
+    def write_marks(batch: DataFrame, epoch: int) -> None:
+        ids = batch.where(F.col("booking_status") == "Confirmed").select("listing_id").distinct()
+        ids.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+
+    stream = stream_source(spark, "booking", source, max_files).select("listing_id", "booking_status")
+    run_until_caught_up(stream.writeStream.foreachBatch(write_marks), checkpoint)
+    try:
+        ids = spark.read.schema("listing_id bigint").parquet(sink).select("listing_id")
+    except Exception as err:  # no batch has run yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        ids = spark.createDataFrame([], "listing_id bigint")
+    marks = ids.withColumn("booking_status", F.lit("Confirmed"))
     return mark_listings_booked(listing, marks)
 
 
@@ -84,9 +94,9 @@ class AggregateFeed:
 
     ``prepare`` turns the stream into rows to aggregate (filters, derived
     keys); rows are de-duplicated on ``dedup_keys`` with state, grouped by
-    ``group_keys`` and aggregated with ``aggs``. ``finish`` turns the
-    aggregate into the published result (for instance joining dimension
-    tables onto per-listing state); it runs as a batch job on read.
+    ``group_keys`` and aggregated with ``aggs``. Callers turn ``current()``
+    into the published result with a batch job (for instance joining
+    dimension tables onto per-listing state).
     """
 
     def __init__(
