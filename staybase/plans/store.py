@@ -49,13 +49,22 @@ def reference_levels(names) -> list[list[str]]:
     return [levels[d] for d in sorted(levels)]
 
 
-def table_sizes(t: Tables) -> DataFrame:
-    """(table_name, rows) for every table of ``t``, repeats counted, in one job."""
-    frames = [t[n].select(F.lit(n).alias("table_name")) for n in t]
+def _concat(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    return out
+
+
+def table_sizes(t: Tables) -> DataFrame:
+    """(table_name, rows) for every table of ``t``, repeats counted; empty tables give 0.
+
+    One global count per table (a global aggregate always yields a row),
+    concatenated into one job.
+    """
+    return _concat(
+        [t[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in t]
+    )
 
 
 def write_violations(spark: SparkSession, t: Tables, path: str) -> DataFrame:
@@ -180,24 +189,21 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     frames = []
     for name in kept:
         part = spark.read.schema(_classified_schema(name)).parquet(table_path(out, name))
+        tagged = t[name].select(F.lit(1).alias("r"), F.lit(0).alias("k"), F.lit(0).alias("q")).unionByName(
+            part.select(F.lit(0).alias("r"), F.col("kept").cast("int").alias("k"), (~F.col("kept")).cast("int").alias("q"))
+        )
         frames.append(
-            t[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("k"), F.lit(0).alias("q"))
-            .unionByName(
-                part.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(0).alias("r"),
-                    F.col("kept").cast("int").alias("k"),
-                    (~F.col("kept")).cast("int").alias("q"),
-                )
-            )
+            tagged.agg(  # a global aggregate: one row even for an empty table
+                F.coalesce(F.sum("r"), F.lit(0)).alias("rows_read"),
+                F.coalesce(F.sum("k"), F.lit(0)).alias("rows_kept"),
+                F.coalesce(F.sum("q"), F.lit(0)).alias("rows_quarantined"),
+            ).select(F.lit(name).alias("table_name"), "*")
         )
-    out_df = frames[0]
-    for f in frames[1:]:
-        out_df = out_df.unionByName(f)
-    return out_df.groupBy("table_name").agg(
-        F.sum("r").cast("bigint").alias("rows_read"),
-        F.sum("k").cast("bigint").alias("rows_kept"),
-        F.sum("q").cast("bigint").alias("rows_quarantined"),
+    return _concat(frames).select(
+        "table_name",
+        F.col("rows_read").cast("bigint").alias("rows_read"),
+        F.col("rows_kept").cast("bigint").alias("rows_kept"),
+        F.col("rows_quarantined").cast("bigint").alias("rows_quarantined"),
     )
 
 
@@ -414,11 +420,14 @@ def report_suite(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     in_parallel(
         {name: (lambda name=name, fn=fn: fn(t).write.mode("overwrite").parquet(f"{out}/{name}")) for name, fn in REPORTS.items()}
     )
-    frames = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report_name")) for name in REPORTS]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    return rows.groupBy("report_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return _concat(
+        [
+            spark.read.parquet(f"{out}/{name}")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            .select(F.lit(name).alias("report_name"), "row_count")
+            for name in REPORTS
+        ]
+    )
 
 
 # Sort keys per table, from the common lookups: the leading columns serve

@@ -71,3 +71,24 @@ def test_offboarding_counts_distinct_blockers(spark):
     req = changes.offboarding_requests(t)
     got = {tuple(r) for r in changes.offboarding_blockers(t, req).collect()}
     assert got == {(2, 2)}
+
+
+def test_cascade_delete_job_writes_new_snapshots_when_nothing_blocks(spark, tmp_path):
+    from staybase.plans import jobs
+    from staybase.sources.tables import table_path
+
+    t = _store(spark, with_booking=False)
+    root = str(tmp_path / "store")
+    for name, df in t.items():
+        df.write.parquet(table_path(root, name))
+    got = {r["table_name"]: r for r in jobs.cascade_delete(spark, root).collect()}
+    assert not any(r["refused"] for r in got.values())
+    assert (got["users"]["rows_before"], got["users"]["rows_after"]) == (3, 2)
+    assert (got["listing_amenity"]["rows_before"], got["listing_amenity"]["rows_after"]) == (2, 0)
+    assert (got["amenity"]["rows_before"], got["amenity"]["rows_after"]) == (1, 1)
+
+    blocked_root = str(tmp_path / "blocked")
+    for name, df in _store(spark, with_booking=True).items():
+        df.write.parquet(table_path(blocked_root, name))
+    got = {r["table_name"]: r for r in jobs.cascade_delete(spark, blocked_root).collect()}
+    assert all(r["refused"] and r["rows_before"] == r["rows_after"] for r in got.values())

@@ -106,3 +106,13 @@ def test_laid_out_snapshots_round_trip(spark):
         back = load_table(spark, SPECS[n], table_path(out, n))
         assert counts[n] == t[n].count()
         assert _rows(back) == _rows(t[n])
+
+
+def test_report_suite_counts_every_report_even_empty_ones(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    t["review"] = t["review"].limit(0)  # no reviews: the top-rated report is empty
+    got = {r["report_name"]: r["row_count"] for r in store.report_suite(spark, t, tempfile.mkdtemp()).collect()}
+    assert set(got) == set(store.REPORTS)
+    assert got["top_rated_listings"] == 0
+    for name, fn in store.REPORTS.items():
+        assert got[name] == fn(t).count()
