@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from staybase.operators.changes import mark_listings_booked
@@ -48,6 +49,11 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def run_continuously(writer, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
+    """Start the stream with a micro-batch every ``every`` and return the running query."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def land(spark: SparkSession, name: str, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Append every arriving row of ``name`` to the Parquet store at ``sink``.
 
@@ -123,12 +129,18 @@ class AggregateFeed:
         batch.write.mode("overwrite").parquet(f"{self.root}/snapshots/epoch={epoch}")
         self.spark.createDataFrame([(int(epoch),)], "epoch long").write.mode("append").parquet(f"{self.root}/log")
 
-    def run(self, stream: DataFrame) -> None:
-        """Consume everything available now, updating state and the snapshot."""
+    def _writer(self, stream: DataFrame):
         rows = self.prepare(stream).dropDuplicates(self.dedup_keys)
         agg = rows.groupBy(*self.group_keys).agg(*self.aggs)
-        writer = agg.writeStream.outputMode("complete").foreachBatch(self._write_epoch)
-        run_until_caught_up(writer, self.checkpoint)
+        return agg.writeStream.outputMode("complete").foreachBatch(self._write_epoch)
+
+    def run(self, stream: DataFrame) -> None:
+        """Consume everything available now, updating state and the snapshot."""
+        run_until_caught_up(self._writer(stream), self.checkpoint)
+
+    def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
+        """Keep the aggregate current with a micro-batch every ``every``; returns the query."""
+        return run_continuously(self._writer(stream), self.checkpoint, every)
 
     def current(self) -> DataFrame | None:
         """The complete aggregate after the latest finished epoch, None before any."""

@@ -80,3 +80,23 @@ def test_mark_booked_is_idempotent_and_order_free(spark):
     shuffled = changes.mark_listings_booked(t["listing"], t["booking"].orderBy("booking_date", ascending=False))
     a, b, c = (sorted(norm_rows(x.collect()), key=repr) for x in (once, twice, shuffled))
     assert a == b == c
+
+
+def test_continuous_feed_publishes_while_running(spark):
+    from staybase.streaming.feeds import AggregateFeed, stream_source
+    from pyspark.sql import functions as F
+
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i, c in enumerate(_arrivals("payment", 2)):
+        _land(src, c, i)
+    feed = AggregateFeed(
+        spark, work, dedup_keys=["payment_id"], group_keys=["payment_status"],
+        aggs=[F.count(F.lit(1)).alias("n")], prepare=lambda s: s.select("payment_id", "payment_status"),
+    )
+    q = feed.start(stream_source(spark, "payment", src), every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    total = sum(r["n"] for r in feed.current().collect())
+    assert total == load_table(spark, SPECS["payment"], src).select("payment_id").distinct().count()
