@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, work_root
 
 
 def booking_edges(t: Tables) -> DataFrame:
@@ -48,6 +48,7 @@ def _jump(labels: DataFrame, listing_labels: DataFrame) -> DataFrame:
 
 def guest_listing_components(t: Tables) -> DataFrame:
     """(node_kind, node_id, component_id) for every guest and listing in the booking graph."""
+    work_root(t["booking"].sparkSession)  # checkpoints go to the shared folder
     edges = booking_edges(t).checkpoint()
     listings = edges.select(F.col("listing_id").alias("node")).distinct().withColumn("label", F.col("node"))
     guests = _min_over(edges, listings, "guest_id", "listing_id").withColumnRenamed("guest_id", "node")

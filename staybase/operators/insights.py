@@ -22,7 +22,7 @@ from staybase.operators.reports import (
     mean_rating,
     unreviewed_bookings,
 )
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, work_root
 
 
 def _zero_money() -> F.Column:
@@ -327,6 +327,7 @@ def amenity_pairs(t: Tables) -> DataFrame:
     if n_names < 2:
         return t["amenity"].sparkSession.createDataFrame([], "name_a string, name_b string, listings bigint")
     # the numbering is used three times; materialise it once in the checkpoint folder
+    work_root(names.sparkSession)
     numbered = names.withColumn(
         "idx", (F.row_number().over(Window.orderBy(F.col("amenity_name").asc())) - 1).cast("int")
     ).checkpoint()

@@ -47,18 +47,21 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder this session writes snapshots and stream state under.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at shared storage. Only a local session without one gets a
-    fresh private folder, since there nothing else can see its files anyway.
+    cluster points at shared storage; it is also where ``DataFrame.checkpoint``
+    writes, so this makes sure the context uses it. Only a local session
+    without one gets a fresh private folder, since there nothing else can see
+    its files anyway.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="staybase-"))
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="staybase-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
