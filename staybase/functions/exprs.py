@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A booking earns money when its status is exactly one of these.
@@ -78,14 +78,3 @@ def key_text(cols: Iterable[str]) -> Column:
     """A primary key as decimal text, parts joined by '|', a NULL part written NULL."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols]
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
-
-
-def distinct_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Distinct rows of a projection.
-
-    Copies of a row are identical in every column, so the distinct projection
-    that keeps the row's key equals projecting the distinct rows. Grouping on
-    all projected columns keeps the aggregation hash-based and map-side
-    combined, and a hot key costs one row per task after the partial step.
-    """
-    return df.select(*cols).distinct()

@@ -16,9 +16,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows, key_text
+from staybase.functions.exprs import key_text
 from staybase.sources.specs import SPECS
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, facts
 
 
 def mark_listings_booked(listing: DataFrame, new_bookings: DataFrame) -> DataFrame:
@@ -164,8 +164,8 @@ def offboarding_blockers(t: Tables, requests: DataFrame) -> DataFrame:
             "request_id", F.lit(table).alias("t"), F.col(key).alias("k")
         )
 
-    booking = distinct_rows(t["booking"], ["booking_id", "guest_id", "admin_id", "listing_id"])
-    review = distinct_rows(t["review"], ["review_id", "guest_id", "listing_id"])
+    booking = facts(t, "booking", ["booking_id", "guest_id", "admin_id", "listing_id"])
+    review = facts(t, "review", ["review_id", "guest_id", "listing_id"])
     rows = _union(
         [
             by_user(booking, "booking", "booking_id", "guest_id"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows, is_active, is_earning, month_start, nights, ratio2
+from staybase.functions.exprs import is_active, is_earning, month_start, nights, ratio2
 from staybase.operators.reports import (
     AS_OF,
     active_amenity_pairs,
@@ -22,7 +22,7 @@ from staybase.operators.reports import (
     mean_rating,
     unreviewed_bookings,
 )
-from staybase.sources.tables import Tables, work_root
+from staybase.sources.tables import Tables, facts, work_root
 
 
 def _zero_money() -> F.Column:
@@ -42,7 +42,7 @@ def _listing_property(t: Tables, *cols: str) -> DataFrame:
 
 def listing_review_stats(t: Tables) -> DataFrame:
     """Review statistics for every listing, whatever its status."""
-    reviews = distinct_rows(t["review"], ["review_id", "listing_id", "rating", "review_date"])
+    reviews = facts(t, "review", ["review_id", "listing_id", "rating", "review_date"])
     stats = reviews.groupBy("listing_id").agg(
         _count().alias("review_count"),
         F.count("rating").alias("rated_count"),
@@ -63,8 +63,9 @@ def listing_review_stats(t: Tables) -> DataFrame:
 
 def guest_booking_history(t: Tables) -> DataFrame:
     """Per guest: bookings made, earning stays, nights, spend and cancellations."""
-    b = distinct_rows(
-        t["booking"],
+    b = facts(
+        t,
+        "booking",
         ["booking_id", "guest_id", "booking_status", "check_in_date", "check_out_date", "total_amount", "booking_date"],
     )
     earning = is_earning()
@@ -103,11 +104,11 @@ def guest_booking_history(t: Tables) -> DataFrame:
 def host_portfolio(t: Tables) -> DataFrame:
     """Per host: properties, listings, active listings, earning bookings, revenue, review mean."""
     per_listing_bookings = (
-        earning_bookings(t["booking"], ["booking_id", "listing_id", "total_amount"])
+        earning_bookings(t, ["booking_id", "listing_id", "total_amount"])
         .groupBy("listing_id")
         .agg(_count().alias("nb"), F.sum("total_amount").alias("amount"))
     )
-    per_listing_reviews = listing_review_counts(t["review"]).select("listing_id", "rated_count", "rating_sum")
+    per_listing_reviews = listing_review_counts(t).select("listing_id", "rated_count", "rating_sum")
     listing = (
         t["listing"]
         .select("listing_id", "property_id", "availability_status")
@@ -158,7 +159,7 @@ def host_portfolio(t: Tables) -> DataFrame:
 def host_monthly_revenue(t: Tables) -> DataFrame:
     """Earning bookings and revenue per host per month the booking was made."""
     per_listing = (
-        earning_bookings(t["booking"], ["booking_id", "listing_id", "booking_date", "total_amount"])
+        earning_bookings(t, ["booking_id", "listing_id", "booking_date", "total_amount"])
         .groupBy("listing_id", month_start(F.col("booking_date")).alias("month"))
         .agg(_count().alias("n"), F.sum("total_amount").alias("amount"))
     )
@@ -175,9 +176,7 @@ def host_monthly_revenue(t: Tables) -> DataFrame:
 def city_monthly_revenue(t: Tables) -> DataFrame:
     """Earning bookings, nights and revenue per city per month of check-in."""
     per_listing = (
-        earning_bookings(
-            t["booking"], ["booking_id", "listing_id", "check_in_date", "check_out_date", "total_amount"]
-        )
+        earning_bookings(t, ["booking_id", "listing_id", "check_in_date", "check_out_date", "total_amount"])
         .groupBy("listing_id", month_start(F.col("check_in_date")).alias("month"))
         .agg(_count().alias("n"), F.sum(nights()).alias("nights"), F.sum("total_amount").alias("amount"))
     )
@@ -195,7 +194,7 @@ def city_monthly_revenue(t: Tables) -> DataFrame:
 def cancellation_rates(t: Tables) -> DataFrame:
     """Share of bookings cancelled per city."""
     per_listing = (
-        distinct_rows(t["booking"], ["booking_id", "listing_id", "booking_status"])
+        facts(t, "booking", ["booking_id", "listing_id", "booking_status"])
         .groupBy("listing_id")
         .agg(
             F.count("booking_status").alias("n"),
@@ -216,7 +215,7 @@ def host_refund_totals(t: Tables) -> DataFrame:
     Cancellations are first reduced to one row per (listing, canceller);
     whether the canceller is the host is known only after the property join.
     """
-    b = distinct_rows(t["booking"], ["booking_id", "guest_id", "listing_id"])
+    b = facts(t, "booking", ["booking_id", "guest_id", "listing_id"])
     per_canceller = (
         t["cancellation"]
         .select("booking_id", "cancelled_by", "refund_amount")
@@ -257,7 +256,7 @@ def guest_review_reminders(t: Tables) -> DataFrame:
 def rating_histogram(t: Tables) -> DataFrame:
     """Count of distinct reviews per (listing, rating as stored, NULL included)."""
     return (
-        distinct_rows(t["review"], ["review_id", "listing_id", "rating"])
+        facts(t, "review", ["review_id", "listing_id", "rating"])
         .groupBy("listing_id", "rating")
         .agg(_count().alias("reviews"))
     )
@@ -381,9 +380,11 @@ def lead_time_histogram(t: Tables) -> DataFrame:
     """Bookings and cancellations per lead time in days (check-in minus booking day)."""
     lead = F.datediff(F.col("check_in_date"), F.col("booking_date").cast("date"))
     return (
-        distinct_rows(
-            t["booking"].where(F.col("booking_status").isNotNull()),
+        facts(
+            t,
+            "booking",
             ["booking_id", "check_in_date", "booking_date", "booking_status"],
+            F.col("booking_status").isNotNull(),
         )
         .groupBy(lead.cast("int").alias("lead_days"))
         .agg(_count().alias("bookings"), _count(F.col("booking_status") == "Cancelled").alias("cancelled"))
@@ -393,7 +394,7 @@ def lead_time_histogram(t: Tables) -> DataFrame:
 def stay_length_histogram(t: Tables) -> DataFrame:
     """Earning stays and their revenue per length of stay in nights."""
     return (
-        earning_bookings(t["booking"], ["booking_id", "check_in_date", "check_out_date", "total_amount"])
+        earning_bookings(t, ["booking_id", "check_in_date", "check_out_date", "total_amount"])
         .groupBy(nights().cast("int").alias("nights"))
         .agg(_count().alias("stays"), F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
     )
@@ -402,7 +403,7 @@ def stay_length_histogram(t: Tables) -> DataFrame:
 def repeat_guests(t: Tables) -> DataFrame:
     """Per host, how many guests came back for more than one earning stay."""
     per_listing_guest = (
-        earning_bookings(t["booking"].where(F.col("guest_id").isNotNull()), ["booking_id", "guest_id", "listing_id"])
+        earning_bookings(t, ["booking_id", "guest_id", "listing_id"], F.col("guest_id").isNotNull())
         .groupBy("listing_id", "guest_id")
         .agg(_count().alias("n"))
     )
@@ -421,7 +422,7 @@ def repeat_guests(t: Tables) -> DataFrame:
 def host_rating_gap(t: Tables) -> DataFrame:
     """Each host's stored rating against the mean review rating of their listings."""
     per_listing = (
-        distinct_rows(t["review"].where(F.col("rating").isNotNull()), ["review_id", "listing_id", "rating"])
+        facts(t, "review", ["review_id", "listing_id", "rating"], F.col("rating").isNotNull())
         .groupBy("listing_id")
         .agg(_count().alias("n"), F.sum("rating").alias("s"))
     )
@@ -444,7 +445,7 @@ def host_rating_gap(t: Tables) -> DataFrame:
 
 
 def _payments(t: Tables) -> DataFrame:
-    return distinct_rows(t["payment"], ["payment_id", "booking_id", "amount", "payment_status"])
+    return facts(t, "payment", ["payment_id", "booking_id", "amount", "payment_status"])
 
 
 def multi_payment_bookings(t: Tables) -> DataFrame:
@@ -456,7 +457,7 @@ def multi_payment_bookings(t: Tables) -> DataFrame:
         .agg(_count().alias("completed_payments"), F.sum("amount").alias("completed_amount"))
         .where(F.col("completed_payments") >= 2)
     )
-    booked = distinct_rows(t["booking"], ["booking_id", "total_amount"])
+    booked = facts(t, "booking", ["booking_id", "total_amount"])
     return paid.join(booked, "booking_id", "left").select(
         "booking_id",
         "completed_payments",
@@ -475,7 +476,7 @@ def payment_reconciliation(t: Tables) -> DataFrame:
     paid = F.coalesce(F.col("paid").cast("decimal(20,2)"), zero)
     refunded = F.coalesce(F.col("refunded").cast("decimal(20,2)"), zero)
     out = (
-        earning_bookings(t["booking"], ["booking_id", "total_amount"])
+        earning_bookings(t, ["booking_id", "total_amount"])
         .join(per_booking, "booking_id", "left")
         .select("booking_id", "total_amount", paid.alias("paid"), refunded.alias("refunded"))
         .withColumn(
@@ -538,8 +539,8 @@ def suspended_host_listings(t: Tables) -> DataFrame:
 def admin_approvals(t: Tables) -> DataFrame:
     """Bookings approved per admin per month, and how many ended cancelled."""
     per_admin = (
-        distinct_rows(
-            t["booking"].where(F.col("admin_id").isNotNull()), ["booking_id", "admin_id", "booking_date", "booking_status"]
+        facts(
+            t, "booking", ["booking_id", "admin_id", "booking_date", "booking_status"], F.col("admin_id").isNotNull()
         )
         .groupBy("admin_id", month_start(F.col("booking_date")).alias("month"))
         .agg(_count().alias("approved"), _count(F.col("booking_status") == "Cancelled").alias("cancelled"))
@@ -578,7 +579,7 @@ def revenue_rollup(t: Tables) -> DataFrame:
     and one 'all' row, computed as grouping sets over per-listing-year sums.
     """
     per_listing = (
-        earning_bookings(t["booking"], ["booking_id", "listing_id", "check_in_date", "total_amount"])
+        earning_bookings(t, ["booking_id", "listing_id", "check_in_date", "total_amount"])
         .groupBy("listing_id", F.year("check_in_date").alias("year"))
         .agg(_count().alias("n"), F.sum("total_amount").alias("amount"))
     )
@@ -604,7 +605,7 @@ def revenue_rollup(t: Tables) -> DataFrame:
 def monthly_rating_trend(t: Tables) -> DataFrame:
     """Reviews, mean rating and share of five-star ratings per month of review date."""
     return (
-        distinct_rows(t["review"], ["review_id", "review_date", "rating"])
+        facts(t, "review", ["review_id", "review_date", "rating"])
         .groupBy(month_start(F.col("review_date")).alias("month"))
         .agg(
             _count().alias("reviews"),
@@ -635,8 +636,8 @@ def duplicate_accounts(t: Tables) -> DataFrame:
 
 def review_mismatches(t: Tables) -> DataFrame:
     """Reviews whose guest or listing differ from those of the booking they review."""
-    r = distinct_rows(t["review"], ["review_id", "booking_id", "guest_id", "listing_id"])
-    b = distinct_rows(t["booking"], ["booking_id", "guest_id", "listing_id", "booking_status"]).select(
+    r = facts(t, "review", ["review_id", "booking_id", "guest_id", "listing_id"])
+    b = facts(t, "booking", ["booking_id", "guest_id", "listing_id", "booking_status"]).select(
         "booking_id",
         F.col("guest_id").alias("b_guest"),
         F.col("listing_id").alias("b_listing"),
@@ -661,7 +662,7 @@ def over_capacity_bookings(t: Tables) -> DataFrame:
     """Earning bookings with more guests than their listing allows."""
     listing = t["listing"].where(F.col("max_guests").isNotNull()).select("listing_id", "max_guests")
     return (
-        earning_bookings(t["booking"].where(F.col("no_of_guests").isNotNull()), ["booking_id", "listing_id", "no_of_guests"])
+        earning_bookings(t, ["booking_id", "listing_id", "no_of_guests"], F.col("no_of_guests").isNotNull())
         .join(listing, "listing_id")
         .where(F.col("no_of_guests") > F.col("max_guests"))
         .select(
@@ -677,7 +678,7 @@ def over_capacity_bookings(t: Tables) -> DataFrame:
 def booking_status_mix(t: Tables) -> DataFrame:
     """Share of each booking status (as stored) per month the booking was made."""
     counts = (
-        distinct_rows(t["booking"], ["booking_id", "booking_date", "booking_status"])
+        facts(t, "booking", ["booking_id", "booking_date", "booking_status"])
         .groupBy(month_start(F.col("booking_date")).alias("month"), "booking_status")
         .agg(_count().alias("bookings"))
     )
@@ -694,9 +695,11 @@ def payment_method_mix(t: Tables) -> DataFrame:
     """Payments per method and status per month of payment."""
     status = F.col("payment_status")
     return (
-        distinct_rows(
-            t["payment"].where(F.col("payment_date").isNotNull()),
+        facts(
+            t,
+            "payment",
             ["payment_id", "payment_date", "payment_method", "payment_status", "amount"],
+            F.col("payment_date").isNotNull(),
         )
         .groupBy(month_start(F.col("payment_date")).alias("month"), "payment_method")
         .agg(
@@ -718,7 +721,7 @@ def guest_cohort_retention(t: Tables) -> DataFrame:
     few rows per guest, so a frequent traveller is never one large group.
     """
     months = (
-        earning_bookings(t["booking"].where(F.col("guest_id").isNotNull()), ["booking_id", "guest_id", "booking_date"])
+        earning_bookings(t, ["booking_id", "guest_id", "booking_date"], F.col("guest_id").isNotNull())
         .select("guest_id", month_start(F.col("booking_date")).alias("month"))
         .distinct()
     )

@@ -18,8 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows, nights, timestamp_ntz
-from staybase.sources.tables import Tables
+from staybase.functions.exprs import nights, timestamp_ntz
+from staybase.sources.tables import Tables, facts
 
 LABELLED_STATUSES = ("Cancelled", "Completed", "Confirmed", "Pending")
 TRAIN_BEFORE = dt.date(2025, 7, 1)
@@ -41,11 +41,9 @@ def cancellation_features(t: Tables) -> DataFrame:
     both but not linearly); party size, price per night of the stay and the
     listing's size and type come from booking, listing and property only.
     """
-    b = distinct_rows(
-        t["booking"].where(F.col("booking_status").isin(*LABELLED_STATUSES)),
-        ["booking_id", "listing_id", "check_in_date", "check_out_date", "booking_date", "no_of_guests",
-         "booking_status", "total_amount"],
-    )
+    cols = ["booking_id", "listing_id", "check_in_date", "check_out_date", "booking_date", "no_of_guests",
+            "booking_status", "total_amount"]
+    b = facts(t, "booking", cols, F.col("booking_status").isin(*LABELLED_STATUSES))
     listing = t["listing"].select("listing_id", "property_id", "price_per_night", "max_guests", "bedrooms")
     prop = t["property"].select("property_id", "property_type")
     lead = F.datediff(F.col("check_in_date"), F.col("booking_date").cast("date"))

@@ -16,26 +16,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import (
-    distinct_rows,
     is_active,
     is_earning,
     month_start_ts,
     nights,
     ratio2,
 )
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, facts
 
 AS_OF = dt.date(2026, 7, 1)
 
 
-def listing_review_counts(review: DataFrame) -> DataFrame:
+def listing_review_counts(t: Tables) -> DataFrame:
     """Per listing: distinct reviews, rated reviews and the rating sum."""
     return (
-        distinct_rows(review, ["review_id", "listing_id", "rating"])
+        facts(t, "review", ["review_id", "listing_id", "rating"])
         .groupBy("listing_id")
         .agg(
             F.count(F.lit(1)).alias("review_count"),
@@ -70,7 +69,7 @@ def active_listings_with_ratings(t: Tables) -> DataFrame:
     listing = t["listing"].where(is_active()).select(
         "listing_id", "property_id", "price_per_night", "max_guests"
     )
-    stats = listing_review_counts(t["review"])
+    stats = listing_review_counts(t)
     return (
         listing_hosts(t, listing)
         .join(stats, "listing_id", "left")
@@ -93,7 +92,7 @@ def top_rated_listings(t: Tables, min_reviews: int = 2, k: int = 5) -> DataFrame
 
     Ranked on the rounded mean (NULL first), then review count, then id.
     """
-    stats = listing_review_counts(t["review"]).where(F.col("review_count") >= min_reviews)
+    stats = listing_review_counts(t).where(F.col("review_count") >= min_reviews)
     listing = t["listing"].select("listing_id", "property_id")
     prop = t["property"].select("property_id", "title", "city")
     return (
@@ -115,9 +114,12 @@ def top_rated_listings(t: Tables, min_reviews: int = 2, k: int = 5) -> DataFrame
     )
 
 
-def earning_bookings(booking: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct earning bookings projected on ``cols`` (which must hold booking_id)."""
-    return distinct_rows(booking.where(is_earning()), cols)
+def earning_bookings(t: Tables, cols: list[str], where: Column | None = None) -> DataFrame:
+    """Distinct earning bookings (optionally further filtered) projected on ``cols``.
+
+    ``cols`` must hold booking_id.
+    """
+    return facts(t, "booking", cols, is_earning() if where is None else is_earning() & where)
 
 
 def host_revenue(t: Tables) -> DataFrame:
@@ -127,7 +129,7 @@ def host_revenue(t: Tables) -> DataFrame:
     joined up through property to host and users.
     """
     per_listing = (
-        earning_bookings(t["booking"], ["booking_id", "listing_id", "total_amount"])
+        earning_bookings(t, ["booking_id", "listing_id", "total_amount"])
         .groupBy("listing_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
     )
@@ -164,7 +166,7 @@ def listing_occupancy(t: Tables, as_of: dt.date | None = AS_OF) -> DataFrame:
     """
     today = F.lit(as_of) if as_of is not None else F.current_date()
     booked = (
-        earning_bookings(t["booking"], ["booking_id", "listing_id", "check_in_date", "check_out_date"])
+        earning_bookings(t, ["booking_id", "listing_id", "check_in_date", "check_out_date"])
         .groupBy("listing_id")
         .agg(F.sum(nights()).cast("bigint").alias("nights_booked"))
     )
@@ -246,7 +248,7 @@ def amenity_popularity(t: Tables) -> DataFrame:
 def monthly_booking_trend(t: Tables) -> DataFrame:
     """Earning bookings and their value per calendar month in which they were made."""
     return (
-        earning_bookings(t["booking"], ["booking_id", "booking_date", "total_amount"])
+        earning_bookings(t, ["booking_id", "booking_date", "total_amount"])
         .groupBy(month_start_ts(F.col("booking_date")).alias("month"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("bookings"),
@@ -288,7 +290,7 @@ def city_average_price(t: Tables) -> DataFrame:
 def payment_status_breakdown(t: Tables) -> DataFrame:
     """Payment count and amount per payment status, no filter."""
     return (
-        distinct_rows(t["payment"], ["payment_id", "payment_status", "amount"])
+        facts(t, "payment", ["payment_id", "payment_status", "amount"])
         .groupBy("payment_status")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("payment_count"),
@@ -300,9 +302,8 @@ def payment_status_breakdown(t: Tables) -> DataFrame:
 
 def unreviewed_bookings(t: Tables) -> DataFrame:
     """Completed bookings with no review, with the guest's users row attached."""
-    completed = distinct_rows(
-        t["booking"].where(F.col("booking_status") == "Completed"),
-        ["booking_id", "guest_id", "check_out_date"],
+    completed = facts(
+        t, "booking", ["booking_id", "guest_id", "check_out_date"], F.col("booking_status") == "Completed"
     )
     reviewed = t["review"].select("booking_id")
     guest = t["guest"].select(F.col("user_id").alias("guest_id"))

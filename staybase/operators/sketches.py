@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, facts
 
 # HLL sketch size (log2 of the number of buckets): ~0.8% relative error on
 # large groups. Small groups stay in the sketch's exact list and set modes.
@@ -54,7 +53,7 @@ def approx_top_listings(t: Tables, share: float = 0.01) -> DataFrame:
     after the map side. The threshold comes from the total of the same counts.
     """
     per_listing = (
-        distinct_rows(t["booking"], ["booking_id", "listing_id"])
+        facts(t, "booking", ["booking_id", "listing_id"])
         .groupBy("listing_id")
         .agg(F.count(F.lit(1)).alias("bookings_estimate"))
     )

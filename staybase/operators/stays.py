@@ -13,15 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import distinct_rows, is_earning, month_start, ratio2
-from staybase.sources.tables import Tables
+from staybase.functions.exprs import is_earning, month_start, ratio2
+from staybase.sources.tables import Tables, facts
 
 
 def stays(t: Tables) -> DataFrame:
     """Distinct earning stays (booking_id, listing_id, check_in_date, check_out_date)."""
-    return distinct_rows(
-        t["booking"].where(is_earning() & (F.col("check_out_date") > F.col("check_in_date"))),
+    return facts(
+        t,
+        "booking",
         ["booking_id", "listing_id", "check_in_date", "check_out_date"],
+        is_earning() & (F.col("check_out_date") > F.col("check_in_date")),
     )
 
 

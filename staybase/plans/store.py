@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staybase.functions.exprs import key_text
 from staybase.operators import changes, integrity, reports
 from staybase.sources.specs import SPECS, TABLE_NAMES
-from staybase.sources.tables import Tables, load_table, table_path, write_table
+from staybase.sources.tables import Store, Tables, load_table, table_path, write_table
 
 
 def in_parallel(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
@@ -207,6 +207,16 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     )
 
 
+def kept_store(spark: SparkSession, out: str, names=TABLE_NAMES) -> Store:
+    """The kept rows written by ``quarantine_load`` as a store free of repeats.
+
+    Every kept table is de-duplicated and passes every rule, so jobs over it
+    skip their own de-duplication shuffles.
+    """
+    tables = {n: quarantine_part(spark, out, n, kept=True).select(*SPECS[n].column_names) for n in names}
+    return Store(tables, deduplicated=tables)
+
+
 def _classified_schema(name: str):
     from pyspark.sql import types as T
 

@@ -11,13 +11,44 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staybase.sources.specs import SPECS, TABLE_NAMES, TableSpec
 
 Tables = Mapping[str, DataFrame]
 
 
+class Store(dict):
+    """Tables by name, recording which of them hold no exact repeated rows.
+
+    Stored tables may repeat rows, so the jobs de-duplicate every fact they
+    read (a shuffle of the columns they need). A store whose tables are known
+    to be clean, such as the output of ``booking_dedup_snapshot`` or the kept
+    rows of ``quarantine_load``, names them in ``deduplicated`` and the jobs
+    skip that shuffle. Any other mapping is treated as possibly repeating.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], deduplicated: Iterable[str] = ()):
+        super().__init__(tables)
+        self.deduplicated = frozenset(deduplicated)
+
+
+def facts(t: Tables, name: str, cols: list[str], where: Column | None = None) -> DataFrame:
+    """Distinct rows of table ``name`` (optionally filtered), projected on ``cols``.
+
+    ``cols`` must include the table's key: copies of a row are identical, so
+    the distinct projection equals projecting the distinct rows. Grouping on
+    the projected columns stays hash-based and map-side combined, so a hot
+    key is one row per task after the partial step. Tables a ``Store`` marks
+    as free of repeats are only projected.
+    """
+    df = t[name] if where is None else t[name].where(where)
+    df = df.select(*cols)
+    if name in getattr(t, "deduplicated", ()):
+        return df
+    return df.distinct()
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives below a store folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -116,3 +116,20 @@ def test_report_suite_counts_every_report_even_empty_ones(spark):
     assert got["top_rated_listings"] == 0
     for name, fn in store.REPORTS.items():
         assert got[name] == fn(t).count()
+
+
+def test_reports_over_a_clean_store_skip_deduplication_and_agree(spark):
+    from staybase.operators import insights, reports
+
+    t = load_tables(spark, data_dir("odd"))
+    out = tempfile.mkdtemp()
+    store.quarantine_load(spark, t, out)
+    clean = store.kept_store(spark, out)
+    plain = dict(clean)  # the same rows, without the knowledge that they are distinct
+    for fn in (reports.host_revenue, reports.active_listings_with_ratings, insights.guest_booking_history):
+        assert _rows(fn(clean)) == _rows(fn(plain))
+    # without the de-duplication the payment key is not even read
+    from tests.test_plans import plan
+
+    assert "payment_id" not in plan(reports.payment_status_breakdown(clean))
+    assert "payment_id" in plan(reports.payment_status_breakdown(plain))
