@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staybase.functions.exprs import key_text
 from staybase.operators import changes, integrity, reports
 from staybase.sources.specs import SPECS, TABLE_NAMES
-from staybase.sources.tables import Store, Tables, load_table, table_path, write_table
+from staybase.sources.tables import Store, Tables, load_table, read_if_present, table_path, write_table
 
 
 def in_parallel(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
@@ -362,22 +362,13 @@ def batch_sequence_append(
     one. Returns (batch_month, batch_rows, violations, accepted, rows_after).
     """
     progress = f"{out}/progress"
-    done: dict[dt.date, int] = {}
-    try:
-        done = {r["batch_month"]: r["rows_after"] for r in spark.read.parquet(progress).collect()}
-    except Exception as err:  # no progress folder yet: a first run
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    finished_rows = read_if_present(lambda: spark.read.parquet(progress))
+    done = {r["batch_month"]: r["rows_after"] for r in finished_rows.collect()} if finished_rows else {}
     base = stored["booking"]
 
     def current_store() -> DataFrame:
-        try:
-            added = load_table(spark, SPECS["booking"], f"{out}/booking")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return base
-        return base.unionByName(added.select(*base.columns))
+        added = read_if_present(lambda: load_table(spark, SPECS["booking"], f"{out}/booking"))
+        return base if added is None else base.unionByName(added.select(*base.columns))
 
     # store size so far: from the last finished batch, else counted once
     finished = [m for m, _ in batches if m in done]

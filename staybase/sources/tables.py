@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from staybase.sources.specs import SPECS, TABLE_NAMES, TableSpec
@@ -100,6 +101,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/staybase/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its folder does not exist yet (a first run)."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one table snapshot as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from staybase.operators.changes import mark_listings_booked
 from staybase.sources.specs import SPECS
-from staybase.sources.tables import load_table
+from staybase.sources.tables import load_table, read_if_present
 
 
 def stream_source(spark: SparkSession, name: str, path: str, max_files: int | None = None) -> DataFrame:
@@ -85,11 +85,8 @@ def listings_booked(
 
     stream = stream_source(spark, "booking", source, max_files).select("listing_id", "booking_status")
     run_until_caught_up(stream.writeStream.foreachBatch(write_marks), checkpoint)
-    try:
-        ids = spark.read.schema("listing_id bigint").parquet(sink).select("listing_id")
-    except Exception as err:  # no batch has run yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    ids = read_if_present(lambda: spark.read.schema("listing_id bigint").parquet(sink).select("listing_id"))
+    if ids is None:  # no batch has run yet
         ids = spark.createDataFrame([], "listing_id bigint")
     marks = ids.withColumn("booking_status", F.lit("Confirmed"))
     return mark_listings_booked(listing, marks)
@@ -144,10 +141,8 @@ class AggregateFeed:
 
     def current(self) -> DataFrame | None:
         """The complete aggregate after the latest finished epoch, None before any."""
-        try:
-            latest = self.spark.read.parquet(f"{self.root}/log").agg(F.max("epoch")).first()[0]
-        except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        log = read_if_present(lambda: self.spark.read.parquet(f"{self.root}/log"))
+        if log is None:  # nothing written yet
             return None
+        latest = log.agg(F.max("epoch")).first()[0]
         return self.spark.read.parquet(f"{self.root}/snapshots/epoch={latest}")
