@@ -466,6 +466,44 @@ def multi_payment_bookings(t: Tables) -> DataFrame:
     )
 
 
+def host_payouts(t: Tables) -> DataFrame:
+    """Per host and month of payment: completed payments, refunds and the net owed.
+
+    Distinct payments with a payment date and status exactly 'Completed' or
+    'Refunded' on bookings of the host's listings (booking -> listing ->
+    property). Payments are summed per (booking, month) first, so only those
+    sums are joined to the booking's listing.
+    """
+    status = F.col("payment_status")
+    per_booking = (
+        _payments_dated(t)
+        .where(status.isin("Completed", "Refunded"))
+        .groupBy("booking_id", month_start(F.col("payment_date")).alias("month"))
+        .agg(
+            F.sum(F.when(status == "Completed", F.col("amount"))).alias("paid"),
+            F.sum(F.when(status == "Refunded", F.col("amount"))).alias("refunded"),
+            _count().alias("n"),
+        )
+    )
+    bookings = facts(t, "booking", ["booking_id", "listing_id"])
+    paid = F.coalesce(F.sum("paid"), _zero_money()).cast("decimal(20,2)")
+    refunded = F.coalesce(F.sum("refunded"), _zero_money()).cast("decimal(20,2)")
+    return (
+        per_booking.join(bookings, "booking_id")
+        .join(_listing_property(t, "host_id"), "listing_id")
+        .groupBy("host_id", "month")
+        .agg(F.sum("n").cast("bigint").alias("payments"), paid.alias("paid"), refunded.alias("refunded"))
+        .withColumn("net", (F.col("paid") - F.col("refunded")).cast("decimal(21,2)"))
+    )
+
+
+def _payments_dated(t: Tables) -> DataFrame:
+    return facts(
+        t, "payment", ["payment_id", "booking_id", "amount", "payment_status", "payment_date"],
+        F.col("payment_date").isNotNull(),
+    )
+
+
 def payment_reconciliation(t: Tables) -> DataFrame:
     """Earning bookings whose completed payments net of refunds differ from the booked amount."""
     per_booking = _payments(t).groupBy("booking_id").agg(

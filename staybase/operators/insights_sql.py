@@ -416,3 +416,19 @@ SELECT cohort, months_after, COUNT(*) AS guests,
 FROM m GROUP BY cohort, months_after
 """
 )
+
+HOST_PAYOUTS = (
+    _D
+    + """
+SELECT p.host_id, CAST(date_trunc('month', pay.payment_date) AS DATE) AS month, COUNT(*) AS payments,
+       CAST(COALESCE(SUM(CASE WHEN pay.payment_status = 'Completed' THEN pay.amount END), 0) AS DECIMAL(20,2)) AS paid,
+       CAST(COALESCE(SUM(CASE WHEN pay.payment_status = 'Refunded' THEN pay.amount END), 0) AS DECIMAL(20,2))
+         AS refunded,
+       CAST(COALESCE(SUM(CASE WHEN pay.payment_status = 'Completed' THEN pay.amount END), 0)
+            - COALESCE(SUM(CASE WHEN pay.payment_status = 'Refunded' THEN pay.amount END), 0) AS DECIMAL(21,2)) AS net
+FROM pay JOIN (SELECT DISTINCT booking_id, listing_id FROM booking) b ON b.booking_id = pay.booking_id
+JOIN listing l ON l.listing_id = b.listing_id JOIN property p ON p.property_id = l.property_id
+WHERE pay.payment_date IS NOT NULL AND pay.payment_status IN ('Completed', 'Refunded')
+GROUP BY 1, 2
+"""
+)

@@ -176,6 +176,10 @@ def multi_payment_bookings(spark, root):
     return insights.multi_payment_bookings(_t(spark, root, ["payment", "booking"]))
 
 
+def host_payouts(spark, root):
+    return insights.host_payouts(_t(spark, root, ["payment", "booking", "listing", "property"]))
+
+
 def payment_reconciliation(spark, root):
     return insights.payment_reconciliation(_t(spark, root, ["booking", "payment"]))
 
