@@ -10,6 +10,7 @@ computed by Spark before anything is written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -78,7 +79,7 @@ def write_violations(spark: SparkSession, t: Tables, path: str) -> DataFrame:
 
     names = [n for n in TABLE_NAMES if n in t]
     in_parallel(
-        {n: (lambda n=n: integrity.table_violations(t, n).write.mode("overwrite").parquet(f"{path}/{n}")) for n in names}
+        {n: (lambda n=n: integrity.table_violations(t, n).write.parquet(f"{path}/{n}")) for n in names}
     )
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in integrity.VIOLATION_COLUMNS])
     return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
@@ -95,8 +96,9 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     accepted table. If booking is accepted, listings with a booking whose
     status is exactly 'Confirmed' are written as 'Booked' (the insert rule
     applied to the loaded bookings). Returns (table_name, rows_read,
-    violations, accepted). Writing overwrites, so a rerun over the same input
-    leaves the same store.
+    violations, accepted). ``out`` must be a new folder: nothing is ever
+    overwritten, and a rerun over the same input into another folder writes
+    the same store.
     """
     violations_path = f"{out}/violations"
     found = write_violations(spark, t, violations_path).groupBy("table_name").agg(
@@ -112,14 +114,14 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
         )
         .withColumn("accepted", F.col("violations") == 0)
     )
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     accepted = {r["table_name"] for r in summary.where("accepted").select("table_name").collect()}
     def write_accepted(name: str) -> None:
         df = t[name]
         if name == "listing" and "booking" in accepted:
             df = changes.mark_listings_booked(df, t["booking"])
-        write_table(df, table_path(f"{out}/store", name), mode="overwrite")
+        write_table(df, table_path(f"{out}/store", name))
 
     in_parallel({n: (lambda n=n: write_accepted(n)) for n in TABLE_NAMES if n in accepted and n in t})
     return summary
@@ -180,7 +182,7 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
             .select(*spec.column_names, "rules")
             .withColumn("kept", F.col("rules").isNull())
         )
-        classified.write.mode("overwrite").partitionBy("kept").parquet(table_path(out, name))
+        classified.write.partitionBy("kept").parquet(table_path(out, name))
 
     for level in reference_levels(t):
         in_parallel({n: (lambda n=n: classify(n)) for n in level})
@@ -296,7 +298,7 @@ def validated_append(
     Returns the violations and whether the batch was accepted. One violation
     rejects the whole batch and leaves the table untouched.
     """
-    batch_violations(stored, name, batch).write.mode("overwrite").parquet(f"{work}/violations")
+    batch_violations(stored, name, batch).write.parquet(f"{work}/violations")
     violations = spark.read.parquet(f"{work}/violations")
     accepted = violations.isEmpty()
     if accepted:
@@ -355,43 +357,54 @@ def batch_sequence_append(
 ) -> DataFrame:
     """Append booking batches in order, each validated against the store as it stands.
 
-    The store is the stored booking table plus every accepted batch, each
-    written once as ``out/booking/batch=<month>``. After a batch is decided
-    its summary row is written to ``out/progress/batch=<month>``; a rerun
-    with the same ``out`` skips finished batches and resumes after the last
-    one. Returns (batch_month, batch_rows, violations, accepted, rows_after).
+    The store is the stored booking table plus every accepted batch. An
+    accepted batch is written once to a new folder below ``out/booking``;
+    then its decision is recorded as one progress row in ``out/progress``
+    (month, counts, acceptance and the batch's folder). Only folders named by
+    progress rows belong to the store, so a batch written just before a crash
+    is ignored and redone on restart, and a rerun with the same ``out`` skips
+    finished batches and resumes after the last one. Nothing is overwritten.
+    Returns (batch_month, batch_rows, violations, accepted, rows_after).
     """
     progress = f"{out}/progress"
-    finished_rows = read_if_present(lambda: spark.read.parquet(progress))
-    done = {r["batch_month"]: r["rows_after"] for r in finished_rows.collect()} if finished_rows else {}
+    schema = "batch_month date, batch_rows bigint, violations bigint, accepted boolean, rows_after bigint, path string"
+
+    def finished() -> DataFrame:
+        rows = read_if_present(lambda: spark.read.schema(schema).parquet(progress))
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        # one row per month, should a decision have been recorded twice
+        return rows.groupBy("batch_month").agg(F.min(F.struct(*[c for c in rows.columns])).alias("r")).select("r.*")
+
+    done = {r["batch_month"]: r for r in finished().collect()}
     base = stored["booking"]
 
     def current_store() -> DataFrame:
-        added = read_if_present(lambda: load_table(spark, SPECS["booking"], f"{out}/booking"))
-        return base if added is None else base.unionByName(added.select(*base.columns))
-
-    # store size so far: from the last finished batch, else counted once
-    finished = [m for m, _ in batches if m in done]
-    rows = done[finished[-1]] if finished else base.count()
+        paths = [r["path"] for _, r in sorted(done.items()) if r["accepted"]]
+        if not paths:
+            return base
+        return base.unionByName(spark.read.schema(SPECS["booking"].struct).parquet(*paths))
+
+    rows = max((r["rows_after"] for r in done.values()), default=None)
+    if rows is None:
+        rows = base.count()
     for month, batch in batches:
         if month in done:
             continue
         store = dict(stored)
         store["booking"] = current_store()
-        stats = batch.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows")).first()
+        batch_rows = batch.count()
         n_violations = batch_violations(store, "booking", batch).count()
         accepted = n_violations == 0
+        path = None
         if accepted:
-            write_table(batch, f"{out}/booking/batch={month.isoformat()}")
-            rows += stats["batch_rows"]
-        summary = spark.createDataFrame(
-            [(month, stats["batch_rows"], n_violations, accepted, rows)],
-            "batch_month date, batch_rows bigint, violations bigint, accepted boolean, rows_after bigint",
-        )
-        write_table(summary, f"{progress}/batch={month.isoformat()}", mode="overwrite")
-    return spark.read.parquet(progress).select(
-        F.col("batch_month").cast("date").alias("batch_month"), "batch_rows", "violations", "accepted", "rows_after"
-    )
+            path = f"{out}/booking/{month.isoformat()}-{uuid.uuid4().hex[:12]}"
+            write_table(batch, path)
+            rows += batch_rows
+        decision = spark.createDataFrame([(month, batch_rows, n_violations, accepted, rows, path)], schema)
+        decision.write.mode("append").parquet(progress)
+        done[month] = decision.first()
+    return finished().drop("path")
 
 
 # ---------------------------------------------------------------------------
@@ -419,7 +432,7 @@ def report_suite(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     ranges in file-name order. Returns (report_name, row_count).
     """
     in_parallel(
-        {name: (lambda name=name, fn=fn: fn(t).write.mode("overwrite").parquet(f"{out}/{name}")) for name, fn in REPORTS.items()}
+        {name: (lambda name=name, fn=fn: fn(t).write.parquet(f"{out}/{name}")) for name, fn in REPORTS.items()}
     )
     return _concat(
         [

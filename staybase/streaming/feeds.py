@@ -11,14 +11,16 @@ Three shapes:
   folder per micro-batch; a listing snapshot overlays them on read.
 - ``AggregateFeed``: de-duplicate rows on their key with checkpointed state,
   aggregate on a natural key (month, listing, status...) and, after every
-  trigger, write the complete aggregate as a snapshot numbered by the epoch.
-  A replayed epoch rewrites the same snapshot, so results are idempotent.
+  trigger, write the complete aggregate as a new snapshot folder and log it
+  with its epoch. A replayed epoch writes an equal snapshot; nothing is
+  overwritten, and readers take the latest logged one.
   The state holds one entry per seen key: no row is ever dropped for being
   late, which a watermark would do.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,17 +73,17 @@ def listings_booked(
 ) -> DataFrame:
     """The listing snapshot with 'Booked' for every listing a streamed booking confirmed.
 
-    Each micro-batch writes the distinct ids of listings it confirmed to
-    ``sink/epoch=<id>``; a replayed epoch overwrites its own folder, so the
-    marks are exact across restarts, and the sink grows with distinct
-    listings per batch rather than with bookings. The rule is idempotent and
-    order-independent, so no state is needed. The marks are overlaid on the
-    one snapshot given.
+    Each micro-batch writes the distinct ids of listings it confirmed to a
+    new folder of ``sink``; a replayed micro-batch writes its ids again,
+    which changes nothing since the rule is idempotent and order-independent,
+    so no state is needed. The sink grows with distinct listings per batch
+    rather than with bookings. The marks are overlaid on the one snapshot
+    given.
     """
 
     def write_marks(batch: DataFrame, epoch: int) -> None:
         ids = batch.where(F.col("booking_status") == "Confirmed").select("listing_id").distinct()
-        ids.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        ids.write.parquet(f"{sink}/epoch={epoch}-{uuid.uuid4().hex[:12]}")
 
     stream = stream_source(spark, "booking", source, max_files).select("listing_id", "booking_status")
     run_until_caught_up(stream.writeStream.foreachBatch(write_marks), checkpoint)
@@ -123,8 +125,12 @@ class AggregateFeed:
         return f"{self.root}/checkpoint"
 
     def _write_epoch(self, batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/snapshots/epoch={epoch}")
-        self.spark.createDataFrame([(int(epoch),)], "epoch long").write.mode("append").parquet(f"{self.root}/log")
+        # a new folder per attempt; the log row written after it says which folder counts
+        path = f"{self.root}/snapshots/epoch={epoch}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(path)
+        self.spark.createDataFrame([(int(epoch), path)], "epoch long, path string").write.mode("append").parquet(
+            f"{self.root}/log"
+        )
 
     def _writer(self, stream: DataFrame):
         rows = self.prepare(stream).dropDuplicates(self.dedup_keys)
@@ -144,5 +150,5 @@ class AggregateFeed:
         log = read_if_present(lambda: self.spark.read.parquet(f"{self.root}/log"))
         if log is None:  # nothing written yet
             return None
-        latest = log.agg(F.max("epoch")).first()[0]
-        return self.spark.read.parquet(f"{self.root}/snapshots/epoch={latest}")
+        latest = log.agg(F.max(F.struct("epoch", "path")).alias("m")).first()["m"]
+        return self.spark.read.parquet(latest["path"])

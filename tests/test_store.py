@@ -22,7 +22,7 @@ def _rows(df):
 
 def test_store_build_accepts_only_clean_tables_and_reruns_the_same(spark):
     t = load_tables(spark, data_dir("sf0.001"))
-    out = tempfile.mkdtemp()
+    out = tempfile.mkdtemp() + "/first"
     first = {r["table_name"]: r for r in store.store_build(spark, t, out).collect()}
     counts = {r[0]: r[1] for r in integrity.integrity_report(t).groupBy("table_name").count().collect()}
     for name in TABLE_NAMES:
@@ -30,8 +30,9 @@ def test_store_build_accepts_only_clean_tables_and_reruns_the_same(spark):
         assert first[name]["accepted"] == (counts.get(name, 0) == 0)
         assert first[name]["rows_read"] == t[name].count()
     written = {n: _rows(load_table(spark, SPECS[n], table_path(f"{out}/store", n))) for n in first if first[n]["accepted"]}
-    store.store_build(spark, t, out)
-    again = {n: _rows(load_table(spark, SPECS[n], table_path(f"{out}/store", n))) for n in written}
+    out2 = tempfile.mkdtemp() + "/again"
+    store.store_build(spark, t, out2)
+    again = {n: _rows(load_table(spark, SPECS[n], table_path(f"{out2}/store", n))) for n in written}
     assert written == again
 
 
@@ -133,3 +134,15 @@ def test_reports_over_a_clean_store_skip_deduplication_and_agree(spark):
 
     assert "payment_id" not in plan(reports.payment_status_breakdown(clean))
     assert "payment_id" in plan(reports.payment_status_breakdown(plain))
+
+
+def test_batch_written_before_a_crash_is_ignored_on_restart(spark):
+    t = load_tables(spark, data_dir("sf0.001"), ["booking", "guest", "listing", "admins"])
+    stored, _ = _split(t, dt.datetime(2026, 1, 1))
+    month = F.trunc(F.col("booking_date").cast("date"), "month")
+    batches = [(dt.date(2026, m, 1), t["booking"].where(month == F.lit(dt.date(2026, m, 1)))) for m in range(1, 4)]
+    want = _rows(store.batch_sequence_append(spark, stored, batches, tempfile.mkdtemp()))
+    out = tempfile.mkdtemp()
+    # a batch folder left behind by a run that stopped before recording its decision
+    batches[0][1].write.parquet(f"{out}/booking/2026-01-01-interrupted")
+    assert _rows(store.batch_sequence_append(spark, stored, batches, out)) == want
