@@ -117,6 +117,7 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     summary.write.parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     accepted = {r["table_name"] for r in summary.where("accepted").select("table_name").collect()}
+
     def write_accepted(name: str) -> None:
         df = t[name]
         if name == "listing" and "booking" in accepted:

@@ -111,9 +111,9 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one table snapshot as Parquet."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write one table snapshot as Parquet to a new folder (an existing one is an error)."""
+    df.write.parquet(path)
 
 
 def write_store(tables: Tables, root: str) -> None:
