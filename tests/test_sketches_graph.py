@@ -76,3 +76,22 @@ def test_components_match_union_find(spark):
     want = _union_find(edges)
     got = {(r["node_kind"], r["node_id"]): r["component_id"] for r in components.guest_listing_components(t).collect()}
     assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    import datetime as dt
+
+    from staybase.sources.specs import SPECS
+
+    # made-up bookings forming one chain: listing i -- guest i -- listing i + 1, ids descending
+    n = 120
+    day = dt.date(2026, 1, 1)
+    rows = []
+    for i in range(n):
+        for listing in (1000 - i, 999 - i):
+            rows.append((len(rows), 5000 + i, listing, day, day, None, 1, "Confirmed", None, None))
+    t = {"booking": spark.createDataFrame(rows, SPECS["booking"].struct)}
+    got = {(r["node_kind"], r["node_id"]): r["component_id"] for r in components.guest_listing_components(t).collect()}
+    edges = [(r[1], r[2]) for r in rows]
+    assert got == _union_find(edges)
+    assert set(got.values()) == {1000 - n}
