@@ -23,7 +23,7 @@ from staybase.sources.specs import SPECS, TABLE_NAMES
 from staybase.sources.tables import (
     fresh_folder,
     load_table,
-    load_tables,
+    load_store,
     register_views,
     table_path,
     write_table,
@@ -37,7 +37,7 @@ NEW_SINCE = dt.datetime(2026, 6, 1)
 
 
 def _t(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
-    return load_tables(spark, root, names)
+    return load_store(spark, root, names)
 
 
 def _write_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from staybase.functions.exprs import key_text
 from staybase.operators import changes, integrity, reports
 from staybase.sources.specs import SPECS, TABLE_NAMES
-from staybase.sources.tables import Store, Tables, load_table, read_if_present, table_path, write_table
+from staybase.sources.tables import (
+    Store,
+    Tables,
+    load_table,
+    read_if_present,
+    table_path,
+    write_manifest,
+    write_table,
+)
 
 
 def in_parallel(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
@@ -95,7 +103,9 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     Writes ``out/violations`` (the full violation list) and one snapshot per
     accepted table. If booking is accepted, listings with a booking whose
     status is exactly 'Confirmed' are written as 'Booked' (the insert rule
-    applied to the loaded bookings). Returns (table_name, rows_read,
+    applied to the loaded bookings). ``out/store`` is then a store whose
+    manifest lists the accepted tables as free of repeats (see
+    ``sources.tables.load_store``). Returns (table_name, rows_read,
     violations, accepted). ``out`` must be a new folder: nothing is ever
     overwritten, and a rerun over the same input into another folder writes
     the same store.
@@ -124,7 +134,10 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
             df = changes.mark_listings_booked(df, t["booking"])
         write_table(df, table_path(f"{out}/store", name))
 
-    in_parallel({n: (lambda n=n: write_accepted(n)) for n in TABLE_NAMES if n in accepted and n in t})
+    written = [n for n in TABLE_NAMES if n in accepted and n in t]
+    in_parallel({n: (lambda n=n: write_accepted(n)) for n in written})
+    # accepted tables have no repeated keys, so no repeated rows either
+    write_manifest(spark, f"{out}/store", written)
     return summary
 
 

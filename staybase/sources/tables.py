@@ -67,6 +67,29 @@ def load_tables(
     return {n: load_table(spark, SPECS[n], table_path(root, n)) for n in names}
 
 
+MANIFEST = "_deduplicated"
+
+
+def load_store(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES) -> Store:
+    """The tables of the store at ``root``, with the tables its manifest lists as free of repeats.
+
+    A store written by ``plans.store.store_build`` lists its accepted tables
+    (which have no repeated keys, hence no repeated rows) in
+    ``root/_deduplicated``; jobs over it skip their de-duplication shuffles.
+    Any other folder is read as possibly repeating.
+    """
+    names = list(names)
+    listed = read_if_present(lambda: spark.read.schema("table_name string").parquet(f"{root.rstrip('/')}/{MANIFEST}"))
+    clean = {r["table_name"] for r in listed.collect()} if listed is not None else set()
+    return Store(load_tables(spark, root, names), deduplicated=clean & set(names))
+
+
+def write_manifest(spark: SparkSession, root: str, deduplicated: Iterable[str]) -> None:
+    """Record which tables of the store at ``root`` hold no repeated rows."""
+    rows = [(n,) for n in sorted(deduplicated)]
+    spark.createDataFrame(rows, "table_name string").write.parquet(f"{root.rstrip('/')}/{MANIFEST}")
+
+
 def register_views(
     spark: SparkSession, tables: Tables, views: Mapping[str, DataFrame] | None = None
 ) -> None:

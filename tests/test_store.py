@@ -146,3 +146,23 @@ def test_batch_written_before_a_crash_is_ignored_on_restart(spark):
     # a batch folder left behind by a run that stopped before recording its decision
     batches[0][1].write.parquet(f"{out}/booking/2026-01-01-interrupted")
     assert _rows(store.batch_sequence_append(spark, stored, batches, out)) == want
+
+
+def test_a_built_store_is_read_as_free_of_repeats(spark):
+    from staybase.operators import reports
+    from staybase.plans import jobs
+    from staybase.sources.tables import load_store
+    from tests.test_plans import plan
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    clean = {n: t[n].distinct() for n in t}  # drop repeats so that every table can be accepted
+    out = tempfile.mkdtemp() + "/build"
+    summary = {r["table_name"]: r["accepted"] for r in store.store_build(spark, clean, out).collect()}
+    built = load_store(spark, f"{out}/store", [n for n, ok in summary.items() if ok])
+    assert built.deduplicated == {n for n, ok in summary.items() if ok}
+    if "payment" in built.deduplicated:
+        assert "payment_id" not in plan(reports.payment_status_breakdown(built))
+        assert _rows(jobs.payment_status_breakdown(spark, f"{out}/store")) == _rows(
+            reports.payment_status_breakdown(t)
+        )
+    assert load_store(spark, data_dir("sf0.001")).deduplicated == frozenset()
