@@ -46,3 +46,21 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(booking_status), EqualTo(booking_status,Completed)" in text
     booking_scan = [line for line in text.splitlines() if "ReadSchema: struct<booking_id" in line]
     assert booking_scan and "total_amount" not in booking_scan[0]
+
+
+@pytest.mark.parametrize("name", [n for n in PLAIN_JOBS if n != "approx_top_listings"])
+def test_no_single_partition_funnel(spark, name):
+    # a global total (approx_top_listings) merges one partial row per partition; everything else stays spread
+    assert "SinglePartition" not in plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def test_reports_are_compiled_to_whole_stage_code(spark):
+    # adaptive execution adds code generation per stage at run time; the static plan shows it directly
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(jobs.host_revenue(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "codegen id" in text
+    assert "BatchEvalPython" not in text
