@@ -71,3 +71,22 @@ def test_clean_tables_have_no_violations(spark):
     users = [(1, "Ana", "a@x", None, "h", "Female", None, "Active")]
     guest = [(1, 0, None)]
     assert integrity.integrity_report(_tables(spark, users=users, guest=guest)).count() == 0
+
+
+def test_overlapping_stays_and_repeat_payments_are_not_violations(spark):
+    users = [(1, "Ana", "a@x", None, "h", None, None, "Active"), (2, "Bo", "b@x", None, "h", None, None, "Active")]
+    guest = [(1, 0, None)]
+    host = [(2, None, None, "Verified")]
+    prop = [(10, 2, "Flat", None, None, None, None, None, None, None, None)]
+    listing = [(100, 10, None, "Available", Decimal("50.00"), 2, 1, 1, None)]
+    stay = (dt.date(2026, 1, 1), dt.date(2026, 1, 5))
+    booking = [
+        (1000, 1, 100, *stay, None, 1, "Confirmed", Decimal("1.00"), None),
+        (1001, 1, 100, dt.date(2026, 1, 3), dt.date(2026, 1, 6), None, 3, "Confirmed", Decimal("999.00"), None),
+    ]
+    payment = [
+        (1, 1000, Decimal("1.00"), None, None, "Completed", "T1"),
+        (2, 1000, Decimal("1.00"), None, None, "Completed", "T2"),
+    ]
+    t = _tables(spark, users=users, guest=guest, host=host, property=prop, listing=listing, booking=booking, payment=payment)
+    assert integrity.integrity_report(t).count() == 0
