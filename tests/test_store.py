@@ -67,6 +67,9 @@ def test_booking_ingest_rejects_whole_batch_and_writes_nothing(spark):
     row = store.booking_ingest(spark, stored, bad, dt.datetime(2026, 7, 1), out, f"{out}/work").first()
     assert not row["accepted"] and row["violations"] >= 1
     assert row["booking_rows_after"] == stored["booking"].count() and row["listings_marked"] == 0
+    import os
+
+    assert not os.path.exists(table_path(out, "listing"))  # no listing changes on rejection
 
 
 def test_booking_ingest_accepts_clean_batch_and_marks_listings(spark):
