@@ -182,3 +182,20 @@ def test_defaulted_status_marks_a_listing_but_null_does_not(spark):
     )
     got = {r["listing_id"]: r["availability_status"] for r in changes.mark_listings_booked(listing, batch).collect()}
     assert got == {1: "Booked", 2: "Available"}
+
+
+def test_duplicate_accounts_ignore_case_and_surrounding_spaces(spark):
+    from pyspark.sql import functions as F
+
+    from staybase.operators import insights
+    from staybase.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    t = load_tables(spark, data_dir("sf0.01"), ["users"])
+    changed = t["users"].withColumn(
+        "email",
+        F.when(F.col("user_id") % 2 == 0, F.concat(F.lit("  "), F.upper("email"), F.lit("\t"))).otherwise(F.col("email")),
+    )
+    a = sorted(tuple(r) for r in insights.duplicate_accounts(t).collect())
+    b = sorted(tuple(r) for r in insights.duplicate_accounts({"users": changed}).collect())
+    assert a == b and a
