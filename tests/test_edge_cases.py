@@ -199,3 +199,19 @@ def test_duplicate_accounts_ignore_case_and_surrounding_spaces(spark):
     a = sorted(tuple(r) for r in insights.duplicate_accounts(t).collect())
     b = sorted(tuple(r) for r in insights.duplicate_accounts({"users": changed}).collect())
     assert a == b and a
+
+
+def test_monthly_host_revenue_adds_up_to_host_revenue(spark):
+    from pyspark.sql import functions as F
+
+    from staybase.operators import insights
+    from staybase.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    t = load_tables(spark, data_dir("odd"))
+    monthly = insights.host_monthly_revenue(t).groupBy("host_id").agg(
+        F.sum("bookings").alias("b"), F.sum("revenue").cast("decimal(20,2)").alias("r")
+    )
+    totals = {r["host_id"]: (r["total_bookings"], r["total_revenue"]) for r in reports.host_revenue(t).collect()}
+    sums = {r["host_id"]: (r["b"], r["r"]) for r in monthly.collect()}
+    assert totals and all(sums[h] == v for h, v in totals.items())
