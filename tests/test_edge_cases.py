@@ -215,3 +215,23 @@ def test_monthly_host_revenue_adds_up_to_host_revenue(spark):
     totals = {r["host_id"]: (r["total_bookings"], r["total_revenue"]) for r in reports.host_revenue(t).collect()}
     sums = {r["host_id"]: (r["b"], r["r"]) for r in monthly.collect()}
     assert totals and all(sums[h] == v for h, v in totals.items())
+
+
+def test_stated_laws_hold_on_the_odd_tables(spark):
+    from pyspark.sql import functions as F
+
+    from staybase.operators import insights, stays
+    from staybase.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    t = load_tables(spark, data_dir("odd"))
+    hist = insights.rating_histogram(t).groupBy("listing_id").agg(F.sum("reviews").alias("n"))
+    stats = insights.listing_review_stats(t).where("review_count > 0").select("listing_id", "review_count")
+    assert hist.join(t["listing"].select("listing_id"), "listing_id", "left_semi").join(stats, "listing_id").where(
+        "n <> review_count"
+    ).count() == 0
+    nights = stays.stays(t).agg(F.sum(F.datediff("check_out_date", "check_in_date"))).first()[0]
+    assert stays.listing_night_calendar(t).agg(F.sum("stays")).first()[0] == nights
+    assert reports.payment_status_breakdown(t).agg(F.sum("payment_count")).first()[0] == t["payment"].distinct().count()
+    cohorts = insights.guest_cohort_retention(t).where("months_after = 0")
+    assert cohorts.count() > 0 and cohorts.where("guests <> cohort_size").count() == 0
