@@ -90,3 +90,14 @@ def test_overlapping_stays_and_repeat_payments_are_not_violations(spark):
     ]
     t = _tables(spark, users=users, guest=guest, host=host, property=prop, listing=listing, booking=booking, payment=payment)
     assert integrity.integrity_report(t).count() == 0
+
+
+def test_violations_of_a_table_ignore_unrelated_tables(spark):
+    t = load_tables(spark, data_dir("odd"))
+    cut = dict(t)
+    for unrelated in ("payment", "review", "cancellation", "amenity", "listing_amenity"):
+        cut[unrelated] = t[unrelated].limit(0)  # emptied: none of them is a parent of users or booking
+    for table in ("users", "booking"):
+        a = sorted(tuple(r) for r in integrity.table_violations(t, table).collect())
+        b = sorted(tuple(r) for r in integrity.table_violations(cut, table).collect())
+        assert a == b and a
