@@ -235,3 +235,18 @@ def test_stated_laws_hold_on_the_odd_tables(spark):
     assert reports.payment_status_breakdown(t).agg(F.sum("payment_count")).first()[0] == t["payment"].distinct().count()
     cohorts = insights.guest_cohort_retention(t).where("months_after = 0")
     assert cohorts.count() > 0 and cohorts.where("guests <> cohort_size").count() == 0
+
+
+def test_dedup_snapshot_is_idempotent_and_one_row_per_booking(spark, tmp_path):
+    from staybase.plans import jobs
+    from staybase.sources.tables import load_tables, table_path
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    once = jobs.booking_dedup_snapshot(spark, root)
+    ids = load_tables(spark, root, ["booking"])["booking"].select("booking_id").distinct().count()
+    assert once.count() == ids
+    again_root = str(tmp_path)
+    once.write.parquet(table_path(again_root, "booking"))
+    twice = jobs.booking_dedup_snapshot(spark, again_root)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
