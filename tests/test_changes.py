@@ -92,3 +92,19 @@ def test_cascade_delete_job_writes_new_snapshots_when_nothing_blocks(spark, tmp_
         df.write.parquet(table_path(blocked_root, name))
     got = {r["table_name"]: r for r in jobs.cascade_delete(spark, blocked_root).collect()}
     assert all(r["refused"] and r["rows_before"] == r["rows_after"] for r in got.values())
+
+
+def test_offboarding_deletes_only_unblocked_hosts(spark):
+    t = _store(spark, with_booking=True)  # host 2's listing 100 has a booking: blocked
+    t["users"] = t["users"].unionByName(spark.createDataFrame([_user(4, "Deactivated")], SPECS["users"].struct))
+    t["host"] = t["host"].unionByName(spark.createDataFrame([(4, None, None, "Pending")], SPECS["host"].struct))
+    t["property"] = t["property"].unionByName(
+        spark.createDataFrame([(11, 4, "Hut", None, None, None, None, None, None, None, None)], SPECS["property"].struct)
+    )
+    summary = {r["user_id"]: (r["blockers"], r["blockers"] == 0) for r in
+               changes.offboarding_blockers(t, changes.offboarding_requests(t)).collect()}
+    assert summary == {2: (1, False), 4: (0, True)}
+    deleted = spark.createDataFrame([(4,)], "user_id bigint")
+    after = changes.apply_delete(t, changes.doomed_keys(t, {"users": deleted}))
+    assert sorted(r[0] for r in after["users"].select("user_id").collect()) == [1, 2, 3]
+    assert sorted(r[0] for r in after["property"].select("property_id").collect()) == [10]
