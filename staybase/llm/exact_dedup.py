@@ -63,6 +63,19 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     )
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each text, the one with the largest id, all columns kept."""
+    kept = exact_copies(docs).where("kept").select(id_key().alias("kept id"), F.col("text_sha256").alias("kept text"))
+    rows = docs.select(F.struct("*").alias("doc"), id_key().alias("id"), F.sha2(whole_text(), 256).alias("digest"))
+    same_row = Window.partitionBy("id", "digest").orderBy("id")
+    return (
+        rows.join(kept, (F.col("id") == F.col("kept id")) & (F.col("digest") == F.col("kept text")), "left_semi")
+        .withColumn("row", F.row_number().over(same_row))
+        .where("row = 1")
+        .select("doc.*")
+    )
+
+
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """``exact_copies`` over the ``documents`` table."""
     return exact_copies(read_documents(spark, root))

@@ -30,17 +30,24 @@ def signs() -> np.ndarray:
     return _signs[BITS]
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and where those of each text begin and end. ASCII case doesn't count."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    found = words.values.slice(offsets[0], offsets[-1] - offsets[0])
+    is_word = pc.not_equal(found, "").to_numpy(zero_copy_only=False)  # white space at the ends leaves empty strings
+    coded = found.dictionary_encode()
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    bounds = np.concatenate([[0], np.cumsum(is_word)])[offsets - offsets[0]]
+    return hashes[coded.indices.to_numpy()[is_word]], bounds
+
+
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all pairs of neighbouring words, and where those of each text begin and end.
 
-    The first word is paired with the start of the text. Case doesn't count.
+    The first word is paired with the start of the text.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    bounds = words.offsets.to_numpy().astype(np.int64)
-    coded = words.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-    bounds -= bounds[0]
-    word = hashes[coded.indices.to_numpy()] if len(hashes) else hashes
+    word, bounds = word_hashes(texts)
     before = np.concatenate([[np.uint64(0)], word[:-1]]) if len(word) else word
     before[bounds[:-1][np.diff(bounds) > 0]] = 0
     pair = (word ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
