@@ -85,11 +85,14 @@ def fit(rows: list, size: int = 16, steps: int = 500, batch: int = 64, rate: flo
     embed = rng.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32)
     out, bias = np.zeros((size, len(languages)), np.float32), np.zeros(len(languages), np.float32)
 
+    shares = [(np.array(r.buckets, np.int64), np.array(r.counts, np.float32)) for r in rows]
+    shares = [(buckets, counts / max(counts.sum(), 1)) for buckets, counts in shares]
+
     def dense(chosen: np.ndarray) -> np.ndarray:
         x = np.zeros((len(chosen), 1 << BUCKET_BITS), np.float32)
         for i, k in enumerate(chosen):
-            x[i, rows[k].buckets] = rows[k].counts
-        return x / np.maximum(x.sum(1, keepdims=True), 1)
+            x[i, shares[k][0]] = shares[k][1]
+        return x
 
     order = rng.permutation(len(rows))
     left_out, learned = order[: len(rows) // 5], order[len(rows) // 5 :]
