@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MARK = "\x01"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
