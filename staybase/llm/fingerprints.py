@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
+from staybase.llm.corpus import id_key, id_of, read_documents, salt, spread_join, whole_text
 from staybase.llm.tokens import slices
+from staybase.sources.tables import work_root
 
 BITS = 256
 BUCKET_BITS = 16
@@ -82,7 +83,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(np.cos(np.pi * far), 0, 1)
 
 
-def in_order(docs: DataFrame) -> tuple[DataFrame, int]:
+def in_order(docs: DataFrame) -> DataFrame:
     """Deal out documents in runs of neighbouring ids, each with the first document of the next run.
 
     Every task gets whole runs in order, so it sees each document together with
@@ -95,7 +96,7 @@ def in_order(docs: DataFrame) -> tuple[DataFrame, int]:
     share = [i / runs for i in range(1, runs)]
     found = rows.agg(F.min("id"), F.percentile_approx("id", share, 20 * runs)).first()
     if found[0] is None:
-        return rows.select(F.lit(0).alias("run"), F.lit(False).alias("ahead"), "id", "text"), 1
+        return rows.select(F.lit(0).alias("run"), F.lit(False).alias("ahead"), "id", "text")
     starts = sorted({found[0], *found[1]})
 
     def run_of(low: int, high: int) -> Column:
@@ -112,7 +113,7 @@ def in_order(docs: DataFrame) -> tuple[DataFrame, int]:
     ).otherwise(F.array(F.struct("run", F.lit(False).alias("ahead"))))
     dealt = rows.withColumn("run", run_of(0, len(starts))).select(F.explode(copies).alias("at"), "id", "text")
     ordered = dealt.select("at.*", "id", "text").repartition("run")
-    return ordered.sortWithinPartitions("run", "ahead", "id", F.xxhash64("text")), len(starts)
+    return ordered.sortWithinPartitions("run", "ahead", "id", F.xxhash64("text"))
 
 
 PRINTS = (
@@ -161,12 +162,14 @@ def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS, salts:
     the side that is searched. Returns fingerprint and n_near, the fingerprint's own
     documents included.
     """
-    width = BITS // 4 // (radius + 1)
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.lit(radius)), lambda i: F.substring("fingerprint", i * width + 1, F.lit(width))
-    )
+    width = BITS // 8 // (radius + 1)
+
+    def block(name: str, i: Column) -> Column:
+        return F.substring(name, i * width + 1, F.lit(width))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.lit(radius)), lambda i: block("fingerprint", i))
     distinct = (
-        prints.groupBy("fingerprint")
+        prints.groupBy(F.unhex("fingerprint").alias("fingerprint"))
         .agg(F.count("*").alias("n"), F.max(asked).alias("asked"))
         .withColumn("blocks", blocks)
     )
@@ -176,25 +179,20 @@ def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS, salts:
         .select(F.col("fingerprint").alias("query"), "at", "block")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    words = range(0, BITS // 4, 15)
-    apart = sum(
-        F.bit_count(
-            F.conv(F.substring("fingerprint", i + 1, 15), 16, 10).cast("long").bitwiseXOR(
-                F.conv(F.substring("query", i + 1, 15), 16, 10).cast("long")
-            )
-        )
-        for i in words
-    )
+
+    def number(name: str, i: int) -> Column:
+        return F.conv(F.hex(F.substring(name, i + 1, 7)), 16, 10).cast("long")
+
+    apart = sum(F.bit_count(number("fingerprint", i).bitwiseXOR(number("query", i))) for i in range(0, BITS // 8, 7))
     agreed_before = F.exists(
         F.sequence(F.lit(0), F.lit(radius)),
-        lambda i: (i < F.col("at"))
-        & (F.substring("query", i * width + 1, F.lit(width)) == F.substring("fingerprint", i * width + 1, F.lit(width))),
+        lambda i: (i < F.col("at")) & (block("query", i) == block("fingerprint", i)),
     )
     return (
         tables.withColumn("salt", salt("fingerprint", salts))
         .join(queries, ["at", "block", "salt"])
         .where((apart <= radius) & ~agreed_before)
-        .groupBy(F.col("query").alias("fingerprint"))
+        .groupBy(F.lower(F.hex("query")).alias("fingerprint"))
         .agg(F.sum("n").alias("n_near"))
     )
 
@@ -204,11 +202,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     For every twentieth id, n_near tells how many documents are within ``RADIUS`` bits.
     """
-    ordered, _ = in_order(read_documents(spark, root))
-    prints = ordered.mapInArrow(compare_neighbours, PRINTS).checkpoint()
+    work_root(spark)
+    prints = in_order(read_documents(spark, root)).mapInArrow(compare_neighbours, PRINTS).checkpoint()
     near = within_radius(prints, F.col("id") % 20 == 0)
     return (
-        prints.join(near.withColumn("asked", F.lit(True)), ["fingerprint"], "left")
+        spread_join(prints, near, ["fingerprint"], "id")
         .withColumn("doc_id", id_of("id"))
         .select("doc_id", *[x.split()[0] for x in PRINTS.split(", ")[1:]], F.when(F.col("id") % 20 == 0, F.col("n_near")).alias("n_near"))
     )
