@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staybase.llm.corpus import ASCII_SPACE, ascii_lower, id_key, id_of, read_documents, salt, whole_text
+from staybase.sources.tables import work_root
 
 SALTS = 32
 
@@ -27,6 +28,7 @@ def drop_repeated_lines(
     Only 128-bit line hashes and positions are shuffled, spread by a salt of the
     document, so a line found in a third of all documents is no task of its own.
     """
+    work_root(docs.sparkSession)
     texts = docs.select(id_key().alias("id"), whole_text().alias("text")).withColumn(
         "version", F.xxhash64("text")
     )
@@ -39,6 +41,7 @@ def drop_repeated_lines(
             F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2"),
         )
         .repartition("h1", "h2", "salt")
+        .checkpoint()
     )
     per_line = Window.partitionBy("h1", "h2")
     common = (
