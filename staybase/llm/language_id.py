@@ -62,7 +62,11 @@ def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = sum(np.bincount(h, minlength=1 << BUCKET_BITS) for h, _ in subwords(batch["text"].slice(i, 1)))
             buckets = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"].slice(i, 1), pa.array([buckets.tolist()]), pa.array([counts[buckets].tolist()])],
+                [
+                    batch["lang"].slice(i, 1),
+                    pa.array([buckets.astype("<u4").tobytes()]),
+                    pa.array([counts[buckets].astype("<f4").tobytes()]),
+                ],
                 names=["lang", "buckets", "counts"],
             )
 
@@ -85,7 +89,7 @@ def fit(rows: list, size: int = 16, steps: int = 500, batch: int = 64, rate: flo
     embed = rng.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32)
     out, bias = np.zeros((size, len(languages)), np.float32), np.zeros(len(languages), np.float32)
 
-    shares = [(np.array(r.buckets, np.int64), np.array(r.counts, np.float32)) for r in rows]
+    shares = [(np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.counts, "<f4")) for r in rows]
     shares = [(buckets, counts / max(counts.sum(), 1)) for buckets, counts in shares]
 
     def dense(chosen: np.ndarray) -> np.ndarray:
@@ -134,7 +138,7 @@ def train(labelled: DataFrame, per_language: int = 1000) -> Model | None:
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
     sample = rows.where(draw < share[F.col("lang")]).mapInArrow(
-        profiles, "lang string, buckets array<long>, counts array<long>"
+        profiles, "lang string, buckets binary, counts binary"
     )
     found = sorted(sample.collect(), key=lambda r: (r.lang, r.buckets, r.counts))
     return fit(found) if found else None
