@@ -56,6 +56,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _rows_with_key(rows: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
+    """``rows`` whose key is (left_semi) or isn't (left_anti) in ``keys``; NULL key parts match each other."""
+    other = keys.select(*[F.col(k).alias(f"_{k}") for k in key])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return rows.join(other, same, how)
+
+
 def doomed_keys(t: Tables, seeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Keys of every row a delete removes, per table, following cascading references.
 
@@ -68,7 +75,7 @@ def doomed_keys(t: Tables, seeds: Mapping[str, DataFrame]) -> dict[str, DataFram
         key = list(spec.key)
         parts = []
         if name in seeds:
-            parts.append(t[name].select(*key).join(seeds[name].select(*key), key, "left_semi"))
+            parts.append(_rows_with_key(t[name].select(*key), seeds[name], key, "left_semi"))
         for r in spec.refs:
             if r.cascade and r.parent in doomed:
                 parent = doomed[r.parent].select(F.col(r.parent_column).alias(r.column))
@@ -105,7 +112,7 @@ def delete_blockers(t: Tables, doomed: Mapping[str, DataFrame]) -> DataFrame:
             rows = t[name].select(*key, r.column).where(F.col(r.column).isNotNull())
             rows = rows.join(parent, r.column, "left_semi")
             if name in doomed:
-                rows = rows.join(doomed[name], key, "left_anti")
+                rows = _rows_with_key(rows, doomed[name], key, "left_anti")
             frames.append(
                 rows.select(
                     F.lit(name).alias("table_name"),
@@ -123,7 +130,7 @@ def apply_delete(t: Tables, doomed: Mapping[str, DataFrame]) -> dict[str, DataFr
     """The tables without their doomed rows (all repeats of a doomed row go)."""
     out = dict(t)
     for name, d in doomed.items():
-        out[name] = t[name].join(d, list(SPECS[name].key), "left_anti")
+        out[name] = _rows_with_key(t[name], d, list(SPECS[name].key), "left_anti")
     return out
 
 

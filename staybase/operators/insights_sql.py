@@ -5,8 +5,6 @@ the DataFrame function of the same name returns; the test suite runs them in
 DuckDB and compares.
 """
 
-from staybase.operators.reports_sql import _round2
-
 _D = """
 WITH b AS (SELECT DISTINCT * FROM booking),
      r AS (SELECT DISTINCT * FROM review),
@@ -15,8 +13,15 @@ WITH b AS (SELECT DISTINCT * FROM booking),
 """
 
 
+def round2(num: str, den: str) -> str:
+    """SQL for num/den rounded half away from zero to 2 places (num >= 0)."""
+    n = f"CAST(ROUND(({num}) * 100) AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    return f"(CASE WHEN {d} > 0 THEN CAST((2 * {n} + {d}) // (2 * {d}) AS DECIMAL(38,0)) * 0.01 END)"
+
+
 def _avg(s: str, n: str, t: str = "DECIMAL(12,2)") -> str:
-    return f"CAST({_round2(s, n)} AS {t})"
+    return f"CAST({round2(s, n)} AS {t})"
 
 
 LISTING_REVIEW_STATS = (
@@ -432,3 +437,21 @@ WHERE pay.payment_date IS NOT NULL AND pay.payment_status IN ('Completed', 'Refu
 GROUP BY 1, 2
 """
 )
+
+LISTING_PRICE_CHANGES = """
+SELECT l.listing_id, p.price_per_night AS old_price, l.price_per_night AS new_price,
+       CAST(l.price_per_night - p.price_per_night AS DECIMAL(11,2)) AS price_change
+FROM listing_previous p JOIN listing l USING (listing_id)
+WHERE l.price_per_night IS DISTINCT FROM p.price_per_night
+"""
+
+LISTING_REVPAR = """
+WITH s AS (SELECT DISTINCT * FROM booking
+           WHERE booking_status IN ('Confirmed', 'Completed') AND check_out_date > check_in_date
+             AND listing_id IN (SELECT listing_id FROM listing)),
+     n AS (SELECT listing_id, total_amount::DOUBLE / (check_out_date - check_in_date) AS amount,
+                  CAST(date_trunc('month', UNNEST(range(check_in_date, check_out_date, INTERVAL 1 DAY))) AS DATE) AS month
+           FROM s)
+SELECT listing_id, month, SUM(amount) AS revenue, SUM(amount) / day(last_day(month)) AS revpar
+FROM n GROUP BY listing_id, month
+"""

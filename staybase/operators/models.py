@@ -27,11 +27,11 @@ TRAIN_BEFORE = dt.date(2025, 7, 1)
 
 def _categorical(cols: list[str]) -> list:
     """Index and one-hot encode text columns; NULL and unseen values get their own slot."""
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-    return stages
+    indexed, encoded = [f"{c}_ix" for c in cols], [f"{c}_oh" for c in cols]
+    return [
+        StringIndexer(inputCols=cols, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
 
 
 def cancellation_features(t: Tables) -> DataFrame:
@@ -61,6 +61,7 @@ def cancellation_features(t: Tables) -> DataFrame:
             F.month("check_in_date").cast("string").alias("check_in_month"),
             F.coalesce(F.col("no_of_guests").cast("double"), F.lit(0.0)).alias("guests"),
             F.coalesce(F.log1p(F.greatest(lead, F.lit(0)).cast("double")), F.lit(0.0)).alias("log_lead"),
+            F.coalesce(F.log1p(F.greatest(stay, F.lit(0)).cast("double")), F.lit(0.0)).alias("log_stay"),
             F.coalesce(
                 F.log1p((F.col("total_amount") / F.greatest(stay, F.lit(1))).cast("double")), F.lit(0.0)
             ).alias("log_nightly_paid"),
@@ -78,7 +79,7 @@ def cancellation_risk_model(t: Tables, train_before: dt.date = TRAIN_BEFORE) ->
     """
     rows = cancellation_features(t)
     cats = ["lead_bucket", "stay_bucket", "property_type", "check_in_month"]
-    nums = ["guests", "log_lead", "log_nightly_paid", "max_guests", "bedrooms"]
+    nums = ["guests", "log_lead", "log_stay", "log_nightly_paid", "max_guests", "bedrooms"]
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [
@@ -132,7 +133,7 @@ def nightly_price_model(t: Tables, holdout_modulus: int = 5) -> DataFrame:
                 inputCols=[f"{c}_oh" for c in cats] + [f"{c}_f" for c in sizes] + [f"{c}_missing" for c in sizes],
                 outputCol="features",
             ),
-            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0),
+            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, solver="l-bfgs"),
         ]
     )
     held_out = (F.col("listing_id") % holdout_modulus) == 0

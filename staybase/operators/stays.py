@@ -81,7 +81,7 @@ def monthly_occupancy(t: Tables) -> DataFrame:
     Each stay is expanded to the months it touches (not to its nights); the
     nights falling in a month are the overlap of the stay with that month.
     """
-    s = stays(t).join(t["listing"].select("listing_id"), "listing_id", "left_semi")
+    s = stays(t)
     month = F.explode(
         F.sequence(
             month_start(F.col("check_in_date")),
@@ -98,5 +98,39 @@ def monthly_occupancy(t: Tables) -> DataFrame:
     return (
         parts.groupBy("listing_id", "month")
         .agg(F.sum(in_month).cast("bigint").alias("booked_nights"))
+        .join(t["listing"].select("listing_id"), "listing_id", "left_semi")
         .withColumn("occupancy_pct", ratio2(F.col("booked_nights") * 100, days))
     )
+
+
+def listing_revpar(t: Tables) -> DataFrame:
+    """Revenue per available night of each listing and month with a stay.
+
+    A stay's amount is spread evenly over its nights, and each night counts in its
+    own month. Stays are summed by listing and month before they meet the listings.
+    """
+    cols = ["booking_id", "listing_id", "check_in_date", "check_out_date", "total_amount"]
+    s = facts(t, "booking", cols, is_earning() & (F.col("check_out_date") > F.col("check_in_date")))
+    last_night = month_start(F.date_sub(F.col("check_out_date"), 1))
+    months = F.sequence(month_start(F.col("check_in_date")), last_night, F.expr("INTERVAL 1 MONTH"))
+    from_day = F.greatest(F.col("check_in_date"), F.col("month"))
+    in_month = F.datediff(F.least(F.col("check_out_date"), F.add_months(F.col("month"), 1)), from_day)
+    share = F.col("total_amount").cast("double") * in_month / F.datediff("check_out_date", "check_in_date")
+    return (
+        s.withColumn("month", F.explode(months))
+        .groupBy("listing_id", "month")
+        .agg(F.sum(share).alias("revenue"))
+        .join(t["listing"].select("listing_id"), "listing_id", "left_semi")
+        .withColumn("revpar", F.col("revenue") / F.dayofmonth(F.last_day("month")))
+    )
+
+
+def listing_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings in both of two listing snapshots whose nightly price differs, a price against none included."""
+    old = before.select("listing_id", F.col("price_per_night").alias("old_price"))
+    new = after.select("listing_id", F.col("price_per_night").alias("new_price"))
+    return (
+        old.join(new, "listing_id")
+        .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+        .withColumn("price_change", (F.col("new_price") - F.col("old_price")).cast("decimal(11,2)"))
+    )

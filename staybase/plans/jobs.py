@@ -128,6 +128,16 @@ def monthly_occupancy(spark, root):
     return stays.monthly_occupancy(_t(spark, root, ["listing", "booking"]))
 
 
+def listing_revpar(spark, root):
+    return stays.listing_revpar(_t(spark, root, ["listing", "booking"]))
+
+
+def listing_price_changes(spark, root):
+    """Prices of the folder's ``listing`` against those of its older snapshot ``listing_previous``."""
+    before, after = (load_table(spark, SPECS["listing"], table_path(root, n)) for n in ("listing_previous", "listing"))
+    return stays.listing_price_changes(before, after)
+
+
 def cancellation_rates(spark, root):
     return insights.cancellation_rates(_t(spark, root, ["property", "listing", "booking"]))
 

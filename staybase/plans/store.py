@@ -476,9 +476,23 @@ def write_laid_out(df: DataFrame, name: str, path: str) -> None:
     df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.parquet(path)
 
 
+def contents(df: DataFrame) -> tuple[int, int]:
+    """The number of rows and a sum of their hashes: equal for equal rows in any order and number."""
+    digest = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first()
+    return rows, int(total)
+
+
+def check_copy(name: str, written: DataFrame, source: DataFrame) -> None:
+    """Fail unless ``written`` holds exactly the rows of ``source``."""
+    if contents(written) != contents(source):
+        raise ValueError(f"the snapshot of {name} differs from its source")
+
+
 def snapshot_write(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write the laid-out tables to fresh folders and read back their row counts."""
+    """Write the laid-out tables to fresh folders, compare them with their source and count their rows."""
     names = [n for n in LAYOUTS if n in t]
     in_parallel({n: (lambda n=n: write_laid_out(t[n], n, table_path(out, n))) for n in names})
     back = {n: load_table(spark, SPECS[n], table_path(out, n)) for n in names}
+    in_parallel({n: (lambda n=n: check_copy(n, back[n], t[n])) for n in names})
     return table_sizes(back).select("table_name", F.col("rows").cast("bigint").alias("rows_read_back"))

@@ -1,18 +1,9 @@
 """SQL stating the results of the jobs of ``plans`` whose result plain SQL states."""
 
-from staybase.operators import reports_sql
-
 TYPED_LOAD = "SELECT * FROM booking"
 
 BOOKING_DEDUP_SNAPSHOT = "SELECT DISTINCT * FROM booking"
 
-SQL_OVER_VIEWS = f"""
-WITH v AS ({reports_sql.ACTIVE_LISTINGS_WITH_RATINGS})
-SELECT country, COUNT(*) AS listings, COUNT(CASE WHEN review_count > 0 THEN 1 END) AS reviewed,
-       SUM(review_count) AS reviews
-FROM v GROUP BY country
-"""
-
 APPROX_TOP_LISTINGS = """
 WITH c AS (SELECT listing_id, COUNT(DISTINCT booking_id) AS n FROM booking GROUP BY listing_id)
 SELECT listing_id, n AS bookings_estimate FROM c

@@ -46,9 +46,18 @@ def append_rows(table: DataFrame, batch: DataFrame) -> DataFrame:
     return table.unionByName(aligned)
 
 
+# Casts to dates and timestamps also take text that only begins like one, so its form is checked first.
+FORMS = {
+    "date": r"^\d{4}-\d{2}-\d{2}$",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$",
+}
+
+
 def _typed(text: Column, dtype: str, max_length: int | None) -> Column:
     if dtype == "string":
         return text if max_length is None else F.when(F.length(text) <= max_length, text)
+    if dtype in FORMS:
+        return F.when(text.rlike(FORMS[dtype]), text.try_cast(dtype))
     return text.try_cast(dtype)
 
 

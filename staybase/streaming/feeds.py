@@ -24,8 +24,9 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from staybase.operators.changes import mark_listings_booked
 from staybase.sources.specs import SPECS
@@ -119,6 +120,7 @@ class AggregateFeed:
         self.group_keys = list(group_keys)
         self.aggs = list(aggs)
         self.prepare = prepare
+        self.arriving: StructType | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -132,10 +134,13 @@ class AggregateFeed:
             f"{self.root}/log"
         )
 
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        distinct = self.prepare(rows).dropDuplicates(self.dedup_keys)
+        return distinct.groupBy(*self.group_keys).agg(*self.aggs)
+
     def _writer(self, stream: DataFrame):
-        rows = self.prepare(stream).dropDuplicates(self.dedup_keys)
-        agg = rows.groupBy(*self.group_keys).agg(*self.aggs)
-        return agg.writeStream.outputMode("complete").foreachBatch(self._write_epoch)
+        self.arriving = stream.schema
+        return self._aggregate(stream).writeStream.outputMode("complete").foreachBatch(self._write_epoch)
 
     def run(self, stream: DataFrame) -> None:
         """Consume everything available now, updating state and the snapshot."""
@@ -146,9 +151,12 @@ class AggregateFeed:
         return run_continuously(self._writer(stream), self.checkpoint, every)
 
     def current(self) -> DataFrame | None:
-        """The complete aggregate after the latest finished epoch, None before any."""
+        """The complete aggregate after the latest finished epoch; no rows if none has finished.
+
+        None if the feed hasn't seen a stream yet, so that the columns aren't known.
+        """
         log = read_if_present(lambda: self.spark.read.parquet(f"{self.root}/log"))
         if log is None:  # nothing written yet
-            return None
+            return self._aggregate(self.spark.createDataFrame([], self.arriving)) if self.arriving else None
         latest = log.agg(F.max(F.struct("epoch", "path")).alias("m")).first()["m"]
         return self.spark.read.parquet(latest["path"])

@@ -1,16 +1,12 @@
 """SQL stating the results of the streamed reports and stream jobs: each equals its
 batch counterpart over every row of the source table."""
 
-from staybase.operators import reports_sql
-
-STREAM_MONTHLY_BOOKING_TREND = reports_sql.MONTHLY_BOOKING_TREND
-STREAM_HOST_REVENUE = reports_sql.HOST_REVENUE
-STREAM_PAYMENT_STATUS = reports_sql.PAYMENT_STATUS_BREAKDOWN
+from staybase.operators.insights_sql import round2
 
 STREAM_LISTING_REVIEW_STATS = f"""
 WITH r AS (SELECT DISTINCT * FROM review)
 SELECT listing_id, COUNT(*) AS review_count,
-       CAST({reports_sql._round2('SUM(rating)', 'COUNT(rating)')} AS DECIMAL(12,2)) AS avg_rating
+       CAST({round2('SUM(rating)', 'COUNT(rating)')} AS DECIMAL(12,2)) AS avg_rating
 FROM r GROUP BY listing_id
 """
 

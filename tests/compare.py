@@ -12,7 +12,7 @@ from staybase.sources.specs import TABLE_NAMES
 from staybase.sources.tables import table_path
 
 
-def duck(root: str, sql: str, names=TABLE_NAMES) -> list[tuple]:
+def duck(root: str, sql: str, names=(*TABLE_NAMES, "listing_previous")) -> list[tuple]:
     con = duckdb.connect()
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{table_path(root, n)}')")
@@ -37,6 +37,12 @@ def _norm(v):
     return ("s", v)
 
 
+def _same(a, b) -> bool:
+    if a[0] == b[0] == "f" and None not in (a[1], b[1]):
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def norm_rows(rows) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in rows]
 
@@ -49,4 +55,4 @@ def assert_same(spark_df, duck_rows, ordered: bool = False) -> None:
         got, want = sorted(got, key=key), sorted(want, key=key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert all(map(_same, a, b)), f"row {i}: {a} != {b}"

@@ -54,3 +54,14 @@ def test_ratio2_rounds_half_away_from_zero(spark, pairs):
     for (n, d), g in zip(pairs, got):
         q = abs(Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert g == (q if n >= 0 else -q)
+
+
+def test_text_that_only_begins_like_a_date_is_flagged(spark):
+    from staybase.sources.batches import coerce_types
+    from staybase.sources.specs import SPECS
+
+    # deliberately malformed texts, and one good row
+    rows = [("2026-01-01 junk", "2026-01-01 10:00:00+05:00"), ("2026", "2026-01-01"), ("2026-01-01", "2026-01-01 10:00:00.5")]
+    batch = spark.createDataFrame(rows, "check_in_date string, booking_date string")
+    got = [r["bad_columns"] for r in coerce_types(batch, SPECS["booking"]).collect()]
+    assert got == [["booking_date", "check_in_date"], ["booking_date", "check_in_date"], []]

@@ -108,3 +108,21 @@ def test_offboarding_deletes_only_unblocked_hosts(spark):
     after = changes.apply_delete(t, changes.doomed_keys(t, {"users": deleted}))
     assert sorted(r[0] for r in after["users"].select("user_id").collect()) == [1, 2, 3]
     assert sorted(r[0] for r in after["property"].select("property_id").collect()) == [10]
+
+
+def test_rows_with_a_missing_key_part_go_with_their_parent(spark, tmp_path):
+    from staybase.plans import jobs
+    from staybase.sources.tables import table_path
+
+    t = _store(spark, with_booking=False)
+    t["listing_amenity"] = t["listing_amenity"].unionByName(
+        spark.createDataFrame([(100, None), (999, None)], SPECS["listing_amenity"].struct)
+    )
+    after = changes.apply_delete(t, _doomed(t))
+    assert [tuple(r) for r in after["listing_amenity"].collect()] == [(999, None)]
+
+    root = str(tmp_path / "store")
+    for name, df in t.items():
+        df.write.parquet(table_path(root, name))
+    got = {r["table_name"]: r for r in jobs.cascade_delete(spark, root).collect()}
+    assert got["listing_amenity"]["rows_after"] == 1

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 import pytest
 
-from staybase.operators import changes_sql
+from staybase.operators import changes_sql, insights_sql
 from staybase.plans import jobs, store_sql
 from staybase.streaming import reports_sql as stream_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = {
+    "listing_price_changes": insights_sql.LISTING_PRICE_CHANGES,
+    "listing_revpar": insights_sql.LISTING_REVPAR,
     "mark_listings_booked": changes_sql.MARK_LISTINGS_BOOKED,
     "delete_preview": changes_sql.DELETE_PREVIEW,
     "delete_blockers": changes_sql.DELETE_BLOCKERS,
     "host_offboarding": changes_sql.HOST_OFFBOARDING,
-    "stream_monthly_booking_trend": stream_sql.STREAM_MONTHLY_BOOKING_TREND,
-    "stream_host_revenue": stream_sql.STREAM_HOST_REVENUE,
-    "stream_payment_status": stream_sql.STREAM_PAYMENT_STATUS,
     "stream_listing_review_stats": stream_sql.STREAM_LISTING_REVIEW_STATS,
     "stream_city_daily_bookings": stream_sql.STREAM_CITY_DAILY_BOOKINGS,
     "stream_listings_booked": stream_sql.STREAM_LISTINGS_BOOKED,
     "booking_stream_ingest": stream_sql.BOOKING_STREAM_INGEST,
     "typed_load": store_sql.TYPED_LOAD,
     "booking_dedup_snapshot": store_sql.BOOKING_DEDUP_SNAPSHOT,
-    "sql_over_views": store_sql.SQL_OVER_VIEWS,
     "approx_top_listings": store_sql.APPROX_TOP_LISTINGS,
     "validated_append": store_sql.VALIDATED_APPEND,
 }
@@ -36,3 +34,12 @@ def test_job_matches_sql(spark, sf, name):
     root = data_dir(sf)
     got = getattr(jobs, name)(spark, root)
     assert_same(got, duck(root, CASES[name]))
+
+
+@pytest.mark.parametrize("streamed", ["monthly_booking_trend", "host_revenue", "payment_status"])
+def test_streamed_report_equals_the_batch_report(spark, streamed):
+    root = data_dir("odd")
+    batch = {"payment_status": "payment_status_breakdown"}.get(streamed, streamed)
+    want = getattr(jobs, batch)(spark, root)
+    got = getattr(jobs, f"stream_{streamed}")(spark, root).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

@@ -169,3 +169,15 @@ def test_a_built_store_is_read_as_free_of_repeats(spark):
             reports.payment_status_breakdown(t)
         )
     assert load_store(spark, data_dir("sf0.001")).deduplicated == frozenset()
+
+
+def test_a_damaged_snapshot_is_noticed(spark):
+    import pytest
+
+    from staybase.plans.store import check_copy
+
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    check_copy("table", source.orderBy("k", ascending=False), source)
+    for damaged in (source.distinct(), source.limit(0), source.withColumn("k", source.k + 1)):
+        with pytest.raises(ValueError, match="differs"):
+            check_copy("table", damaged, source)

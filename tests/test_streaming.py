@@ -100,3 +100,12 @@ def test_continuous_feed_publishes_while_running(spark):
         q.stop()
     total = sum(r["n"] for r in feed.current().collect())
     assert total == load_table(spark, SPECS["payment"], src).select("payment_id").distinct().count()
+
+
+def test_streamed_reports_are_empty_before_the_first_file(spark, tmp_path):
+    from staybase.streaming.reports import stream_payment_status
+
+    source = tmp_path / "arriving"
+    source.mkdir()
+    got = stream_payment_status(spark, str(source), str(tmp_path / "feed"))
+    assert got.columns == ["payment_status", "payment_count", "total_amount"] and got.count() == 0
