@@ -23,7 +23,7 @@ import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staybase.llm.corpus import id_key, id_of, read_documents, whole_text
@@ -33,7 +33,7 @@ from staybase.sources.tables import fresh_folder
 
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 INDEX = "id long, file string, part int, frame int, start long, n_tokens long"
-TOKENS = "id long, part int, start long, n_tokens long, ids binary"
+TOKENS = "id long, start long, n_tokens long, ids binary"
 
 
 def checksum(data: bytes) -> int:
@@ -122,6 +122,11 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     and each is held against its checksum.
     """
 
+    index = spark.read.schema(INDEX).parquet(f"{folder}/index")
+    before, total = {}, 0  # one number per file
+    for part, tokens in sorted(index.groupBy("part").agg(F.sum("n_tokens")).collect()):
+        before[part], total = total, total + tokens
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         decompress, name, file = zstandard.ZstdDecompressor().decompress, "", None
@@ -145,24 +150,14 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
                 if checksum(ids) != frames[frame, 2]:
                     raise ValueError(f"frame {frame} of {name} is damaged")
                 found.append(ids)
-            columns = [block[c] for c in ("id", "part", "start", "n_tokens")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], names=["id", "part", "start", "n_tokens", "ids"])
+            start = block["start"].to_numpy() + np.array([before[p] for p in block["part"].to_pylist()])
+            columns = [block["id"], pa.array(start), block["n_tokens"], pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_tokens", "ids"])
 
-    index = spark.read.schema(INDEX).parquet(f"{folder}/index")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        index.groupBy("part")
-        .agg(F.sum("n_tokens").alias("tokens"))
-        .select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
-    )
     if wanted is not None:
         index = index.join(wanted.select(id_key().alias("id")).distinct(), "id", "left_semi")
         index = index.sortWithinPartitions("file", "frame")
-    return (
-        index.mapInArrow(read, TOKENS)
-        .join(parts, "part")
-        .select(id_of("id").alias("doc_id"), (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
-    )
+    return index.mapInArrow(read, TOKENS).select(id_of("id").alias("doc_id"), "start", "n_tokens", "ids")
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
