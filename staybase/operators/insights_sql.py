@@ -438,13 +438,6 @@ GROUP BY 1, 2
 """
 )
 
-LISTING_PRICE_CHANGES = """
-SELECT l.listing_id, p.price_per_night AS old_price, l.price_per_night AS new_price,
-       CAST(l.price_per_night - p.price_per_night AS DECIMAL(11,2)) AS price_change
-FROM listing_previous p JOIN listing l USING (listing_id)
-WHERE l.price_per_night IS DISTINCT FROM p.price_per_night
-"""
-
 LISTING_REVPAR = """
 WITH s AS (SELECT DISTINCT * FROM booking
            WHERE booking_status IN ('Confirmed', 'Completed') AND check_out_date > check_in_date

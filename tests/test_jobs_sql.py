@@ -11,7 +11,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = {
-    "listing_price_changes": insights_sql.LISTING_PRICE_CHANGES,
+    "listing_price_changes": store_sql.LISTING_PRICE_CHANGES,
     "listing_revpar": insights_sql.LISTING_REVPAR,
     "mark_listings_booked": changes_sql.MARK_LISTINGS_BOOKED,
     "delete_preview": changes_sql.DELETE_PREVIEW,
