@@ -5,19 +5,16 @@ every booking with a guest is an edge. A component is labelled with the
 smallest listing id in it; every component holds a listing, since nodes only
 come from edges.
 
-The labels are found by min-label propagation with pointer jumping, as
-DataFrame joins and grouped minimums:
+Each listing starts as its own label. In a round, a listing finds the smallest
+label among the listings it shares a guest with. It takes that label, and so does
+the listing that its old label names, which merges whole groups at once. Then
+every label is replaced by the label of the listing it names, which halves long
+paths. So the number of rounds grows with the logarithm of a chain's length.
 
-1. a listing takes the smallest label among itself and its guests;
-2. a guest takes the smallest label among its listings;
-3. pointer jumping: a label is a listing id, so each node takes the label of
-   the listing its label names, which halves long chains each round.
-
-Labels only decrease and always name a listing of the same component, so
-the rounds stop (when no label changes) at the component minimum. Each
-round's labels are checkpointed to the session's checkpoint folder, so the
-plan never grows with the number of rounds and a lost executor recomputes
-one round, not the whole history.
+Labels only decrease and always name a listing of the same component, so the
+rounds stop, when no label changes, at the smallest listing. Each round is
+checkpointed to the session's checkpoint folder: the plan never grows with the
+number of rounds, and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staybase.functions.joins import spread_join
 from staybase.sources.tables import Tables, work_root
 
 
@@ -33,16 +31,34 @@ def booking_edges(t: Tables) -> DataFrame:
     return t["booking"].where(F.col("guest_id").isNotNull()).select("guest_id", "listing_id").distinct()
 
 
-def _min_over(edges: DataFrame, labels: DataFrame, by: str, via: str) -> DataFrame:
-    """For each ``by`` node, the smallest label among its ``via`` neighbours."""
-    return edges.join(labels.withColumnRenamed("node", via), via).groupBy(by).agg(F.min("label").alias("label"))
+def guest_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each guest, the smallest label among the listings it booked."""
+    return edges.join(labels, "listing_id").groupBy("guest_id").agg(F.min("label").alias("label"))
 
 
-def _jump(labels: DataFrame, listing_labels: DataFrame) -> DataFrame:
-    """Replace each label by the label of the listing it names."""
-    target = listing_labels.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
-    return labels.join(target, "label", "left").select(
-        "node", F.coalesce(F.col("jumped"), F.col("label")).alias("label")
+def next_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels (listing_id, label) of all listings after one more round."""
+    guests = guest_labels(edges, labels).checkpoint()
+    near = edges.join(guests, "guest_id").groupBy("listing_id").agg(F.min("label").alias("near"))
+    offers = F.array(
+        F.struct("listing_id", F.least("label", "near").alias("label")),
+        F.struct(F.col("label").alias("listing_id"), F.col("near").alias("label")),
+    )
+    merged = (
+        labels.join(near, "listing_id")
+        .select(F.inline(offers))
+        .groupBy("listing_id")
+        .agg(F.min("label").alias("label"))
+        .checkpoint()
+    )
+    # few labels are left after some rounds, and most of the listings may share one of them
+    named = merged.select("label").distinct()
+    target = merged.select(F.col("listing_id").alias("label"), F.col("label").alias("further"))
+    moved = target.where(F.col("label") != F.col("further")).join(named, "label", "left_semi")
+    return (
+        spread_join(merged, moved, ["label"], ["listing_id"], "left")
+        .select("listing_id", F.coalesce("further", "label").alias("label"))
+        .checkpoint()
     )
 
 
@@ -50,30 +66,11 @@ def guest_listing_components(t: Tables) -> DataFrame:
     """(node_kind, node_id, component_id) for every guest and listing in the booking graph."""
     work_root(t["booking"].sparkSession)  # checkpoints go to the shared folder
     edges = booking_edges(t).checkpoint()
-    listings = edges.select(F.col("listing_id").alias("node")).distinct().withColumn("label", F.col("node"))
-    guests = _min_over(edges, listings, "guest_id", "listing_id").withColumnRenamed("guest_id", "node")
-    listings, guests = listings.checkpoint(), guests.checkpoint()
-    while True:
-        from_guests = _min_over(edges, guests, "listing_id", "guest_id").withColumnRenamed("listing_id", "node")
-        new_listings = (
-            listings.unionByName(from_guests).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        new_listings = _jump(new_listings, new_listings).checkpoint()
-        new_guests = _min_over(edges, new_listings, "guest_id", "listing_id").withColumnRenamed("guest_id", "node")
-        new_guests = _jump(new_guests, new_listings).checkpoint()
-        stable = (
-            new_listings.join(listings.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .isEmpty()
-            and new_guests.join(guests.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .isEmpty()
-        )
-        listings, guests = new_listings, new_guests
-        if stable:
-            break
-    return listings.select(
-        F.lit("listing").alias("node_kind"), F.col("node").alias("node_id"), F.col("label").alias("component_id")
-    ).unionByName(
-        guests.select(F.lit("guest").alias("node_kind"), F.col("node").alias("node_id"), F.col("label").alias("component_id"))
-    )
+    labels = edges.select("listing_id").distinct().withColumn("label", F.col("listing_id"))
+    changed = True
+    while changed:
+        old, labels = labels.withColumnRenamed("label", "old"), next_labels(edges, labels)
+        changed = not labels.join(old, "listing_id").where(F.col("label") != F.col("old")).isEmpty()
+    listings = labels.select(F.lit("listing").alias("node_kind"), F.col("listing_id").alias("node_id"), "label")
+    guests = guest_labels(edges, labels).select(F.lit("guest"), "guest_id", "label")
+    return listings.union(guests).withColumnRenamed("label", "component_id")

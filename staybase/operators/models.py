@@ -15,10 +15,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import nights, timestamp_ntz
+from staybase.functions.joins import spread_join
 from staybase.sources.tables import Tables, facts
 
 LABELLED_STATUSES = ("Cancelled", "Completed", "Confirmed", "Pending")
@@ -114,29 +115,46 @@ def price_features(t: Tables) -> DataFrame:
     )
 
 
+def with_city_level(rows: DataFrame, is_training: Column, prior_rows: float = 5.0) -> DataFrame:
+    """Add ``city_level``: how far the city's training listings lie from the mean log price.
+
+    A training listing's own price is left out of its city's mean, and ``prior_rows``
+    listings at the overall mean are added, so small and unknown cities stay near 0.
+    """
+    mean = rows.where(is_training).agg(F.avg("log_price")).first()[0] or 0.0
+    above = F.when(is_training, F.col("log_price") - mean)
+    cities = rows.groupBy("city").agg(F.sum(above).alias("city_sum"), F.count(above).alias("city_rows"))
+    others = F.col("city_rows") - F.when(is_training, 1).otherwise(0)
+    level = (F.coalesce("city_sum", F.lit(0.0)) - F.coalesce(above, F.lit(0.0))) / (others + prior_rows)
+    return spread_join(rows, cities, ["city"], ["listing_id"]).withColumn("city_level", level)
+
+
 def nightly_price_model(t: Tables, holdout_modulus: int = 5) -> DataFrame:
     """Suggested nightly price for held-out listings (id divisible by ``holdout_modulus``).
 
-    A linear model of log price on city, country and property type (one-hot)
-    and size (bedrooms, bathrooms, guests; missing values imputed with the
-    training median and flagged) is fitted on the other listings; the
-    suggestion is the exponential of the prediction, so always positive.
+    A linear model of log price on the price level of the city, country and
+    property type (one-hot) and size (bedrooms, bathrooms, guests; missing values
+    imputed with the training median and flagged) is fitted on the other listings;
+    the suggestion is the exponential of the prediction, so always positive.
     """
-    rows = price_features(t)
-    cats = ["city", "country", "property_type"]
+    held_out = (F.col("listing_id") % holdout_modulus) == 0
+    rows = with_city_level(price_features(t), ~held_out)
+    cats = ["country", "property_type"]
     sizes = ["bedrooms", "bathrooms", "max_guests"]
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [
             Imputer(inputCols=sizes, outputCols=[f"{c}_f" for c in sizes], strategy="median"),
             VectorAssembler(
-                inputCols=[f"{c}_oh" for c in cats] + [f"{c}_f" for c in sizes] + [f"{c}_missing" for c in sizes],
+                inputCols=["city_level"]
+                + [f"{c}_oh" for c in cats]
+                + [f"{c}_f" for c in sizes]
+                + [f"{c}_missing" for c in sizes],
                 outputCol="features",
             ),
             LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, solver="l-bfgs"),
         ]
     )
-    held_out = (F.col("listing_id") % holdout_modulus) == 0
     model = pipeline.fit(rows.where(~held_out))
     return model.transform(rows.where(held_out)).select(
         "listing_id", F.exp("prediction").cast("double").alias("suggested_price")

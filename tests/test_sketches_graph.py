@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from staybase.operators import components, sketches
+from staybase.sources.specs import SPECS
 from staybase.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -78,20 +82,23 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def test_components_on_a_long_chain(spark):
-    import datetime as dt
-
-    from staybase.sources.specs import SPECS
-
-    # made-up bookings forming one chain: listing i -- guest i -- listing i + 1, ids descending
+@pytest.mark.parametrize("smallest_first", [False, True])
+def test_components_on_a_long_chain(spark, monkeypatch, smallest_first):
+    # made-up bookings forming one chain: each guest books two listings in turn, ids descending
     n = 120
+    chain = [1000 - i for i in range(n + 1)]
+    if smallest_first:  # so that the smallest id has to reach the far end against the order of all others
+        chain = [1000 - n, *chain[:-1]]
     day = dt.date(2026, 1, 1)
     rows = []
     for i in range(n):
-        for listing in (1000 - i, 999 - i):
+        for listing in chain[i : i + 2]:
             rows.append((len(rows), 5000 + i, listing, day, day, None, 1, "Confirmed", None, None))
+    rounds, step = [], components.next_labels
+    monkeypatch.setattr(components, "next_labels", lambda *args: rounds.append(1) or step(*args))
     t = {"booking": spark.createDataFrame(rows, SPECS["booking"].struct)}
     got = {(r["node_kind"], r["node_id"]): r["component_id"] for r in components.guest_listing_components(t).collect()}
     edges = [(r[1], r[2]) for r in rows]
     assert got == _union_find(edges)
     assert set(got.values()) == {1000 - n}
+    assert len(rounds) <= 9
