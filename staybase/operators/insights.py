@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import is_active, is_earning, month_start, nights, ratio2
+from staybase.functions.joins import spread_join
 from staybase.operators.reports import (
     AS_OF,
     active_amenity_pairs,
     earning_bookings,
     listing_review_counts,
     mean_rating,
+    guest_accounts,
     unreviewed_bookings,
 )
 from staybase.sources.tables import Tables, facts, work_root
@@ -247,8 +249,9 @@ def guest_review_reminders(t: Tables) -> DataFrame:
     """Per guest, completed stays still lacking a review (one reminder per guest)."""
     return (
         unreviewed_bookings(t)
-        .groupBy("guest_id", "guest_name", "email")
+        .groupBy("guest_id")
         .agg(_count().alias("stays"), F.max("check_out_date").alias("latest_check_out"))
+        .join(guest_accounts(t), "guest_id")
         .select("guest_id", "guest_name", "email", "stays", "latest_check_out")
     )
 
@@ -669,7 +672,7 @@ def duplicate_accounts(t: Tables) -> DataFrame:
     """Users whose e-mail addresses match once case and surrounding spaces are ignored."""
     keyed = t["users"].select("user_id", email_key(F.col("email")).alias("email_key")).distinct()
     shared = keyed.groupBy("email_key").agg(_count().alias("group_size")).where(F.col("group_size") >= 2)
-    return keyed.join(shared, "email_key").select("email_key", "user_id", "group_size")
+    return spread_join(keyed, shared, ["email_key"], ["user_id"]).select("email_key", "user_id", "group_size")
 
 
 def review_mismatches(t: Tables) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import key_text
+from staybase.functions.joins import spread_join
 from staybase.sources.specs import SPECS, TableSpec
 from staybase.sources.tables import Tables
 
@@ -67,16 +68,23 @@ def row_rules(spec: TableSpec, kinds: Iterable[str] = ROW_RULE_KINDS) -> list[tu
     return [(name, _violated(cond)) for name, cond in rules]
 
 
+def broken_rules(rules: list[tuple[str, Column]]) -> Column:
+    """The names of the rules that a row breaks, as an array."""
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def has_null(cols: Iterable[str]) -> Column:
+    """Whether any of the columns is NULL."""
+    return F.greatest(F.lit(False), *[F.col(c).isNull() for c in cols])
+
+
 def row_violations(df: DataFrame, spec: TableSpec, kinds: Iterable[str] = ROW_RULE_KINDS) -> DataFrame:
     """Violations of the row-local rules of one table, in a single scan."""
     rules = row_rules(spec, kinds)
     if not rules:
         return _empty(df)
-    broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
-    )
     return (
-        df.select(key_text(spec.key).alias("row_key"), broken.alias("rules"))
+        df.select(key_text(spec.key).alias("row_key"), broken_rules(rules).alias("rules"))
         .where(F.size("rules") > 0)
         .select(
             F.lit(spec.name).alias("table_name"),
@@ -133,21 +141,19 @@ def check_text_lengths(t: Tables) -> DataFrame:
     return _each(t, ["length"])
 
 
+def repeated_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys without a NULL part that two or more rows hold."""
+    counts = df.where(~has_null(spec.key)).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > 1).drop("n")
+
+
 def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Key values held by two or more rows, and keys with a NULL part."""
     key = list(spec.key)
-    keyed = df.select(*key)
-    any_null = F.lit(False)
-    for k in key:
-        any_null = any_null | F.col(k).isNull()
-    repeats = (
-        keyed.where(~any_null)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.lit("primary_key:repeat").alias("rule"), key_text(key).alias("row_key"))
+    repeats = repeated_keys(df, spec).select(
+        F.lit("primary_key:repeat").alias("rule"), key_text(key).alias("row_key")
     )
-    nulls = keyed.where(any_null).select(
+    nulls = df.where(has_null(key)).select(
         F.lit("primary_key:null").alias("rule"), key_text(key).alias("row_key")
     )
     return repeats.unionByName(nulls).select(F.lit(spec.name).alias("table_name"), "rule", "row_key")
@@ -162,15 +168,22 @@ def check_primary_key(t: Tables) -> DataFrame:
     return _union(_key_frames(t), next(iter(t.values())))
 
 
+def keys_sharing(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+    """The keys whose non-NULL value in ``column`` a row of another key has too.
+
+    Any number of keys may share one value.
+    """
+    pairs = df.where(F.col(column).isNotNull()).select(*spec.key, column).distinct()
+    shared = pairs.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return spread_join(pairs, shared.select(column), [column], list(spec.key), "left_semi").select(*spec.key)
+
+
 def unique_violations(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """Rows whose non-NULL value in ``column`` is shared with a row of another key."""
-    key = list(spec.key)
-    pairs = df.where(F.col(column).isNotNull()).select(*key, column).distinct()
-    shared = pairs.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return pairs.join(shared.select(column), column, "left_semi").select(
+    return keys_sharing(df, spec, column).select(
         F.lit(spec.name).alias("table_name"),
         F.lit(f"unique:{column}").alias("rule"),
-        key_text(key).alias("row_key"),
+        key_text(spec.key).alias("row_key"),
     )
 
 
@@ -190,6 +203,11 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
     return values.join(keys, "_v", "left_anti")
 
 
+def keys_without_parent(df: DataFrame, spec: TableSpec, column: str, parents: DataFrame) -> DataFrame:
+    """The keys of the rows whose non-NULL ``column`` isn't in the column of that name in ``parents``."""
+    return df.select(*spec.key, column).where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+
+
 def reference_violations(t: Tables, table: str, column: str, parent: str, parent_column: str) -> DataFrame:
     """Rows of ``table`` whose non-NULL ``column`` matches no ``parent`` key.
 
@@ -201,16 +219,10 @@ def reference_violations(t: Tables, table: str, column: str, parent: str, parent
     """
     spec = SPECS[table]
     parents = t[parent].select(F.col(parent_column).alias(column))
-    return (
-        t[table]
-        .select(*spec.key, column)
-        .where(F.col(column).isNotNull())
-        .join(parents, column, "left_anti")
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(f"foreign_key:{column}").alias("rule"),
-            key_text(spec.key).alias("row_key"),
-        )
+    return keys_without_parent(t[table], spec, column, parents).select(
+        F.lit(table).alias("table_name"),
+        F.lit(f"foreign_key:{column}").alias("rule"),
+        key_text(spec.key).alias("row_key"),
     )
 
 

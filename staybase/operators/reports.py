@@ -26,6 +26,7 @@ from staybase.functions.exprs import (
     nights,
     ratio2,
 )
+from staybase.functions.joins import spread_join
 from staybase.sources.tables import Tables, facts
 
 AS_OF = dt.date(2026, 7, 1)
@@ -301,26 +302,26 @@ def payment_status_breakdown(t: Tables) -> DataFrame:
 
 
 def unreviewed_bookings(t: Tables) -> DataFrame:
-    """Completed bookings with no review, with the guest's users row attached."""
+    """Completed bookings with no review."""
     completed = facts(
         t, "booking", ["booking_id", "guest_id", "check_out_date"], F.col("booking_status") == "Completed"
     )
-    reviewed = t["review"].select("booking_id")
+    return completed.join(t["review"].select("booking_id"), "booking_id", "left_anti")
+
+
+def guest_accounts(t: Tables) -> DataFrame:
+    """Name and e-mail address of every guest."""
     guest = t["guest"].select(F.col("user_id").alias("guest_id"))
     users = t["users"].select(
         F.col("user_id").alias("guest_id"), F.col("full_name").alias("guest_name"), "email"
     )
-    return (
-        completed.join(reviewed, "booking_id", "left_anti")
-        .join(guest, "guest_id", "left_semi")
-        .join(users, "guest_id")
-    )
+    return users.join(guest, "guest_id", "left_semi")
 
 
 def unreviewed_stays(t: Tables) -> DataFrame:
     """Completed stays with no review yet, one row per booking."""
     return (
-        unreviewed_bookings(t)
+        spread_join(unreviewed_bookings(t), guest_accounts(t), ["guest_id"], ["booking_id"])
         .select("guest_name", "booking_id", "check_out_date")
         .orderBy(F.col("check_out_date").desc(), F.col("booking_id").asc())
     )

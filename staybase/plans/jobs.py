@@ -391,11 +391,14 @@ def batch_sequence_append(spark, root):
     """The bookings of each month of the first half of 2026 appended in turn."""
     t = _t(spark, root, ["booking", "guest", "listing", "admins"])
     start = dt.date(2026, 1, 1)
-    stored = dict(t)
-    stored["booking"] = t["booking"].where(F.col("booking_date") < F.lit(start))
-    month = month_start(F.col("booking_date"))
-    batches = [(dt.date(2026, m, 1), t["booking"].where(month == F.lit(dt.date(2026, m, 1)))) for m in range(1, 7)]
-    return store.batch_sequence_append(spark, stored, batches, fresh_folder(spark, "batch_sequence_append"))
+    booked, out = F.col("booking_date"), fresh_folder(spark, "batch_sequence_append")
+    new = t["booking"].where((booked >= timestamp_ntz(start)) & (booked < timestamp_ntz(dt.date(2026, 7, 1))))
+    new.withColumn("month", month_start(booked)).write.partitionBy("month").parquet(f"{out}/new")
+    by_month = spark.read.schema(SPECS["booking"].struct.add("month", "date")).parquet(f"{out}/new")
+    months = [dt.date(2026, m, 1) for m in range(1, 7)]
+    batches = [(m, by_month.where(F.col("month") == F.lit(m)).drop("month")) for m in months]
+    stored = {**t, "booking": t["booking"].where(booked < timestamp_ntz(start))}
+    return store.batch_sequence_append(spark, stored, batches, f"{out}/store")
 
 
 # --- changes ------------------------------------------------------------------------

@@ -14,8 +14,9 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staybase.functions.exprs import key_text
 from staybase.operators import changes, integrity, reports
@@ -83,8 +84,6 @@ def write_violations(spark: SparkSession, t: Tables, path: str) -> DataFrame:
     ``path/<table>`` concurrently with the others: many small plans schedule
     and re-optimise faster than one union of all of them.
     """
-    from pyspark.sql import types as T
-
     names = [n for n in TABLE_NAMES if n in t]
     in_parallel(
         {n: (lambda n=n: integrity.table_violations(t, n).write.parquet(f"{path}/{n}")) for n in names}
@@ -145,19 +144,6 @@ def store_build(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 # Quarantine: keep only rows that pass every rule.
 
 
-def _bad_rows(d: DataFrame, name: str) -> DataFrame:
-    """(row_key, rule) for distinct rows of one table breaking a rule of their own."""
-    spec = SPECS[name]
-    frames = [
-        integrity.row_violations(d, spec),
-        integrity.primary_key_violations(d, spec),
-    ] + [integrity.unique_violations(d, spec, c) for c in spec.unique]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("row_key", "rule")
-
-
 def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """Keep the rows that pass every rule; quarantine the rest with their reasons.
 
@@ -168,58 +154,62 @@ def quarantine_load(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     kept parent is quarantined too; since references form an acyclic graph,
     this single pass reaches the fixed point.
 
-    Each table is written once, to ``out/<table>.parquet``, partitioned by
-    ``kept``: ``kept=true`` holds the kept rows, ``kept=false`` the
-    quarantined rows with the sorted list of the rules they break. Children
-    are checked against the kept partition of their parents as written.
+    Each stored table is read once: its distinct rows, how often each was stored
+    and the rules it breaks by itself go to ``out/checked``. The rules that
+    involve other rows need only a few of those columns. The result is
+    ``out/<table>.parquet``, partitioned by ``kept``: ``kept=true`` holds the kept
+    rows, ``kept=false`` the others with the sorted list of the rules they break.
     """
     kept: dict[str, DataFrame] = {}
 
     def classify(name: str) -> None:
-        spec = SPECS[name]
-        d = t[name].distinct().withColumn("_row_key", key_text(spec.key))
-        bad = _bad_rows(d.drop("_row_key"), name)
+        spec, checked = SPECS[name], f"{out}/checked/{name}"
+        own_rules = [*integrity.row_rules(spec), ("primary_key:null", integrity.has_null(spec.key))]
+        (
+            t[name]
+            .groupBy(*spec.column_names)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("rules", integrity.broken_rules(own_rules))
+            .write.parquet(checked)
+        )
+        rows = spark.read.parquet(checked)
+        faults = {"primary_key:repeat": integrity.repeated_keys(rows, spec)}
+        for c in spec.unique:
+            faults[f"unique:{c}"] = integrity.keys_sharing(rows, spec, c)
         for r in spec.refs:
-            if r.parent not in kept:
-                continue
-            parents = kept[r.parent].select(F.col(r.parent_column).alias("_v"))
-            orphans = (
-                d.where(F.col(r.column).isNotNull())
-                .select("_row_key", F.col(r.column).alias("_v"))
-                .join(parents, "_v", "left_anti")
-                .select(F.col("_row_key").alias("row_key"), F.lit(f"foreign_key:{r.column}").alias("rule"))
-            )
-            bad = bad.unionByName(orphans)
-        reasons = bad.groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-        classified = (
-            d.join(reasons, d["_row_key"] == reasons["row_key"], "left")
-            .select(*spec.column_names, "rules")
+            if r.parent in kept:
+                parents = kept[r.parent].select(F.col(r.parent_column).alias(r.column))
+                faults[f"foreign_key:{r.column}"] = integrity.keys_without_parent(rows, spec, r.column, parents)
+        found = _concat([keys.select(*spec.key, F.lit(rule).alias("rule")) for rule, keys in faults.items()])
+        found = found.groupBy(*[F.col(k).alias(f"bad {k}") for k in spec.key]).agg(F.collect_set("rule").alias("more"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"bad {k}")) for k in spec.key]
+        rules = F.array_sort(F.concat("rules", F.coalesce("more", F.array().cast("array<string>"))))
+        (
+            rows.join(found, same_key, "left")
+            .select(*spec.column_names, "copies", F.when(F.size(rules) > 0, rules).alias("rules"))
             .withColumn("kept", F.col("rules").isNull())
+            .write.partitionBy("kept")
+            .parquet(table_path(out, name))
         )
-        classified.write.partitionBy("kept").parquet(table_path(out, name))
 
     for level in reference_levels(t):
         in_parallel({n: (lambda n=n: classify(n)) for n in level})
         for n in level:
             kept[n] = quarantine_part(spark, out, n, kept=True).select(*SPECS[n].column_names)
-    frames = []
-    for name in kept:
-        part = spark.read.schema(_classified_schema(name)).parquet(table_path(out, name))
-        tagged = t[name].select(F.lit(1).alias("r"), F.lit(0).alias("k"), F.lit(0).alias("q")).unionByName(
-            part.select(F.lit(0).alias("r"), F.col("kept").cast("int").alias("k"), (~F.col("kept")).cast("int").alias("q"))
-        )
-        frames.append(
-            tagged.agg(  # a global aggregate: one row even for an empty table
-                F.coalesce(F.sum("r"), F.lit(0)).alias("rows_read"),
-                F.coalesce(F.sum("k"), F.lit(0)).alias("rows_kept"),
-                F.coalesce(F.sum("q"), F.lit(0)).alias("rows_quarantined"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
-    return _concat(frames).select(
-        "table_name",
-        F.col("rows_read").cast("bigint").alias("rows_read"),
-        F.col("rows_kept").cast("bigint").alias("rows_kept"),
-        F.col("rows_quarantined").cast("bigint").alias("rows_quarantined"),
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
+    return _concat(
+        [
+            _classified(spark, out, name).agg(  # a global aggregate: one row even for an empty table
+                F.lit(name).alias("table_name"),
+                total(F.col("copies")).alias("rows_read"),
+                total(F.col("kept").cast("int")).alias("rows_kept"),
+                total((~F.col("kept")).cast("int")).alias("rows_quarantined"),
+            )
+            for name in kept
+        ]
     )
 
 
@@ -233,22 +223,16 @@ def kept_store(spark: SparkSession, out: str, names=TABLE_NAMES) -> Store:
     return Store(tables, deduplicated=tables)
 
 
-def _classified_schema(name: str):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        SPECS[name].struct.fields
-        + [
-            T.StructField("rules", T.ArrayType(T.StringType()), True),
-            T.StructField("kept", T.BooleanType(), True),
-        ]
-    )
+def _classified(spark: SparkSession, out: str, name: str) -> DataFrame:
+    schema = SPECS[name].struct
+    for column, kind in {"copies": T.LongType(), "rules": T.ArrayType(T.StringType()), "kept": T.BooleanType()}.items():
+        schema.add(column, kind)
+    return spark.read.schema(schema).parquet(table_path(out, name))
 
 
 def quarantine_part(spark: SparkSession, out: str, name: str, kept: bool) -> DataFrame:
     """The kept (or quarantined) rows of one table written by ``quarantine_load``."""
-    df = spark.read.schema(_classified_schema(name)).parquet(table_path(out, name))
-    return df.where(F.col("kept") == F.lit(kept))
+    return _classified(spark, out, name).where(F.col("kept") == F.lit(kept))
 
 
 # ---------------------------------------------------------------------------
@@ -371,54 +355,60 @@ def batch_sequence_append(
 ) -> DataFrame:
     """Append booking batches in order, each validated against the store as it stands.
 
-    The store is the stored booking table plus every accepted batch. An
-    accepted batch is written once to a new folder below ``out/booking``;
-    then its decision is recorded as one progress row in ``out/progress``
-    (month, counts, acceptance and the batch's folder). Only folders named by
-    progress rows belong to the store, so a batch written just before a crash
-    is ignored and redone on restart, and a rerun with the same ``out`` skips
-    finished batches and resumes after the last one. Nothing is overwritten.
+    The store is what ``appended_bookings`` reads from ``out``: the stored booking
+    table, copied there at the start, and every accepted batch, each in a folder of
+    its own. A row in ``out/progress`` records each decision with its counts and
+    folder. Only folders that such a row names belong to the store, so one written
+    just before a crash is ignored and redone on restart, and a rerun with the same
+    ``out`` resumes after the last finished batch. Nothing is overwritten.
     Returns (batch_month, batch_rows, violations, accepted, rows_after).
     """
-    progress = f"{out}/progress"
-    schema = "batch_month date, batch_rows bigint, violations bigint, accepted boolean, rows_after bigint, path string"
-
-    def finished() -> DataFrame:
-        rows = read_if_present(lambda: spark.read.schema(schema).parquet(progress))
-        if rows is None:
-            return spark.createDataFrame([], schema)
-        # one row per month, should a decision have been recorded twice
-        return rows.groupBy("batch_month").agg(F.min(F.struct(*[c for c in rows.columns])).alias("r")).select("r.*")
-
-    done = {r["batch_month"]: r for r in finished().collect()}
-    base = stored["booking"]
-
-    def current_store() -> DataFrame:
-        paths = [r["path"] for _, r in sorted(done.items()) if r["accepted"]]
-        if not paths:
-            return base
-        return base.unionByName(spark.read.schema(SPECS["booking"].struct).parquet(*paths))
-
-    rows = max((r["rows_after"] for r in done.values()), default=None)
-    if rows is None:
-        rows = base.count()
+
+    def write_rows(rows: DataFrame, label: str) -> str:
+        path = f"{out}/booking/{label}-{uuid.uuid4().hex[:12]}"
+        write_table(rows, path)
+        return path
+
+    def record(*decision: object) -> None:
+        spark.createDataFrame([decision], PROGRESS).write.mode("append").parquet(f"{out}/progress")
+
+    done = {r["batch_month"]: r for r in _progress(spark, out).collect()}
+    if None in done:
+        rows = max(r["rows_after"] for r in done.values())
+    else:
+        path = write_rows(stored["booking"], "start")
+        rows = load_table(spark, SPECS["booking"], path).count()
+        record(None, rows, 0, True, rows, path)
     for month, batch in batches:
         if month in done:
             continue
-        store = dict(stored)
-        store["booking"] = current_store()
+        store = {**stored, "booking": appended_bookings(spark, out)}
         batch_rows = batch.count()
-        n_violations = batch_violations(store, "booking", batch).count()
-        accepted = n_violations == 0
+        violations = batch_violations(store, "booking", batch).count()
         path = None
-        if accepted:
-            path = f"{out}/booking/{month.isoformat()}-{uuid.uuid4().hex[:12]}"
-            write_table(batch, path)
+        if not violations:
+            path = write_rows(batch, month.isoformat())
             rows += batch_rows
-        decision = spark.createDataFrame([(month, batch_rows, n_violations, accepted, rows, path)], schema)
-        decision.write.mode("append").parquet(progress)
-        done[month] = decision.first()
-    return finished().drop("path")
+        record(month, batch_rows, violations, not violations, rows, path)
+    return _progress(spark, out).where(F.col("batch_month").isNotNull()).drop("path")
+
+
+PROGRESS = "batch_month date, batch_rows bigint, violations bigint, accepted boolean, rows_after bigint, path string"
+
+
+def _progress(spark: SparkSession, out: str) -> DataFrame:
+    """The decisions of ``batch_sequence_append``; the one without a month is the store at the start."""
+    rows = read_if_present(lambda: spark.read.schema(PROGRESS).parquet(f"{out}/progress"))
+    if rows is None:
+        return spark.createDataFrame([], PROGRESS)
+    # one row per month, should a decision have been recorded twice
+    return rows.groupBy("batch_month").agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
+
+
+def appended_bookings(spark: SparkSession, out: str) -> DataFrame:
+    """The booking table that ``batch_sequence_append`` keeps in ``out``, as of its last decision."""
+    paths = _progress(spark, out).where("accepted").select("path").collect()
+    return spark.read.schema(SPECS["booking"].struct).parquet(*[r["path"] for r in paths])
 
 
 # ---------------------------------------------------------------------------

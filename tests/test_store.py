@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import timestamp_ntz
+from staybase.functions.exprs import key_text, timestamp_ntz
 from staybase.operators import integrity
 from staybase.plans import store
 from staybase.sources.specs import SPECS, TABLE_NAMES
@@ -181,3 +181,41 @@ def test_a_damaged_snapshot_is_noticed(spark):
     for damaged in (source.distinct(), source.limit(0), source.withColumn("k", source.k + 1)):
         with pytest.raises(ValueError, match="differs"):
             check_copy("table", damaged, source)
+
+
+def test_quarantine_reads_each_table_once(spark):
+    t, read = load_tables(spark, data_dir("sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def count(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        return df.mapInArrow(count, df.schema)
+
+    summary = store.quarantine_load(spark, {n: counted(df) for n, df in t.items()}, tempfile.mkdtemp())
+    assert sum(r["rows_read"] for r in summary.collect()) == read.value == sum(df.count() for df in t.values())
+
+
+def test_quarantine_states_every_rule_a_row_breaks(spark):
+    t = load_tables(spark, data_dir("odd"))
+    out = tempfile.mkdtemp()
+    store.quarantine_load(spark, t, out)
+    for name in ("users", "amenity"):  # tables without references
+        got = store.quarantine_part(spark, out, name, kept=False).select(key_text(SPECS[name].key), F.explode("rules"))
+        want = integrity.table_violations({name: t[name].distinct()}, name).select("row_key", "rule")
+        assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_batch_sequence_keeps_the_whole_store(spark):
+    t = load_tables(spark, data_dir("sf0.001"), ["booking", "guest", "listing", "admins"])
+    stored, new = _split(t, dt.datetime(2026, 1, 1))
+    good, bad = new.limit(3).checkpoint(), stored["booking"].limit(2).checkpoint()  # stored already
+    out = tempfile.mkdtemp()
+    batches = [(dt.date(2026, 1, 1), good), (dt.date(2026, 2, 1), bad)]
+    decisions = sorted(store.batch_sequence_append(spark, stored, batches, out).collect())
+    want = stored["booking"].union(good) if decisions[0]["accepted"] else stored["booking"]
+    assert not decisions[1]["accepted"]
+    assert _rows(store.appended_bookings(spark, out)) == _rows(want)
+    assert decisions[-1]["rows_after"] == want.count()
