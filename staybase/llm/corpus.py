@@ -48,15 +48,6 @@ def salt(col: str, salts: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("salt"), F.col(col)), F.lit(salts)).cast("int")
 
 
-def spread_join(large: DataFrame, small: DataFrame, keys: list[str], by: str, salts: int = 16, how: str = "left") -> DataFrame:
-    """Join ``large`` with ``small``, which has one row per key, so that no key is one task's alone.
-
-    Rows of ``large`` are salted by the column ``by``, and ``small`` is repeated for each salt.
-    """
-    repeated = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return large.withColumn("salt", salt(by, salts)).join(repeated, [*keys, "salt"], how).drop("salt")
-
-
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept``, all columns as they are."""
     ids = kept.select(id_key().alias("kept id"))

@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybase.llm.corpus import id_key, id_of, read_documents, salt, spread_join, whole_text
+from staybase.functions.joins import spread_join
+from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
 from staybase.llm.tokens import slices
 from staybase.sources.tables import work_root
 
@@ -206,7 +207,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     prints = in_order(read_documents(spark, root)).mapInArrow(compare_neighbours, PRINTS).checkpoint()
     near = within_radius(prints, F.col("id") % 20 == 0)
     return (
-        spread_join(prints, near, ["fingerprint"], "id")
+        spread_join(prints, near, ["fingerprint"], ["id"], "left")
         .withColumn("doc_id", id_of("id"))
         .select("doc_id", *[x.split()[0] for x in PRINTS.split(", ")[1:]], F.when(F.col("id") % 20 == 0, F.col("n_near")).alias("n_near"))
     )

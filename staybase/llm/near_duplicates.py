@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staybase.llm.corpus import id_key, id_of, keep_documents, read_documents, salt, spread_join, whole_text
+from staybase.functions.joins import spread_join
+from staybase.llm.corpus import id_key, id_of, keep_documents, read_documents, salt, whole_text
 from staybase.llm.fingerprints import word_hashes
 from staybase.llm.tokens import gather, slices
 from staybase.sources.tables import fresh_folder, work_root
@@ -172,7 +173,7 @@ def _tiles(texts: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("id", "version"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
-        spread_join(followers, blocks, ["leader"], "id")
+        spread_join(followers, blocks, ["leader"], ["id"])
         .withColumn("block", own)
         .select("id", "version", "leader", "block", other.alias("other"))
         .groupBy("id", "version")
@@ -199,7 +200,7 @@ def components(edges: DataFrame) -> DataFrame:
             if larger:
                 ways = ways.union(edges.select("root", "id"))
             least = ways.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-            moved = spread_join(ways, least, ["u"], "v", how="inner")
+            moved = spread_join(ways, least, ["u"], ["v"])
             if larger:
                 moved = moved.where("v > u").select(F.col("v").alias("id"), F.col("least").alias("root"))
             else:
@@ -260,7 +261,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return spread_join(signed.select("id", "content"), classes, ["content"], "id").select(
+    return spread_join(signed.select("id", "content"), classes, ["content"], ["id"], "left").select(
         id_of("id").alias("doc_id"),
         F.when(F.col("root").isNull(), id_of("id")).otherwise(id_of("root")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
