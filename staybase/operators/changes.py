@@ -11,12 +11,14 @@ every descendant.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import key_text
+from staybase.functions.joins import spread_join
 from staybase.sources.specs import SPECS
 from staybase.sources.tables import Tables, facts
 
@@ -44,6 +46,46 @@ def mark_listings_booked(listing: DataFrame, new_bookings: DataFrame) -> DataFra
     )
 
 
+def release_booked_listings(listing: DataFrame, booking: DataFrame, as_of: dt.date) -> DataFrame:
+    """Set a listing from 'Booked' to 'Available' when no confirmed stay on it ends after ``as_of``."""
+    taken = (
+        booking.where((F.col("booking_status") == "Confirmed") & (F.col("check_out_date") > F.lit(as_of)))
+        .select("listing_id", F.lit(True).alias("_taken"))
+        .distinct()
+    )
+    free = (F.col("availability_status") == "Booked") & F.col("_taken").isNull()
+    status = F.when(free, F.lit("Available")).otherwise(F.col("availability_status"))
+    return listing.join(taken, "listing_id", "left").withColumn("availability_status", status).select(*listing.columns)
+
+
+def erase_personal_data(t: Tables) -> dict[str, DataFrame]:
+    """The tables users, guest, review and cancellation without the personal data of deactivated users.
+
+    Their names and logins are replaced and what they wrote about themselves or
+    their stays becomes NULL. All rows, ids, ratings and amounts stay, and so does
+    every reference to a user. Erasing again changes nothing.
+    """
+    erased = F.col("status") == "Deactivated"
+    blank = {
+        "full_name": F.lit("Erased user"),
+        "email": F.concat(F.lit("erased-"), F.col("user_id").cast("string"), F.lit("@example.invalid")),
+        "password": F.lit("erased"),
+        "phone": F.lit(None),
+        "gender": F.lit(None),
+    }
+    out = {"users": t["users"].withColumns({c: F.when(erased, v).otherwise(F.col(c)) for c, v in blank.items()})}
+    written = {
+        "guest": ("user_id", "user_id", "travel_preferences"),
+        "review": ("guest_id", "review_id", "comment"),
+        "cancellation": ("cancelled_by", "cancellation_id", "reason"),
+    }
+    for name, (user, key, text) in written.items():
+        gone = deactivated_users(t).select(F.col("user_id").alias(user), F.lit(True).alias("_erased"))
+        rows = spread_join(t[name], gone, [user], [key], "left")
+        out[name] = rows.withColumn(text, F.when(F.col("_erased").isNull(), F.col(text))).select(*t[name].columns)
+    return out
+
+
 def deactivated_users(t: Tables) -> DataFrame:
     """Keys of the users whose status is exactly 'Deactivated'."""
     return t["users"].where(F.col("status") == "Deactivated").select("user_id").distinct()

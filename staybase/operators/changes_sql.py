@@ -18,6 +18,22 @@ SELECT l.listing_id,
 FROM listing l
 """
 
+RELEASE_BOOKED_LISTINGS = """
+SELECT l.listing_id,
+       CASE WHEN l.availability_status = 'Booked' AND NOT EXISTS (
+              SELECT 1 FROM booking b WHERE b.listing_id = l.listing_id AND b.booking_status = 'Confirmed'
+              AND b.check_out_date > DATE '2026-07-01')
+            THEN 'Available' ELSE l.availability_status END AS availability_status
+FROM listing l
+"""
+
+PERSONAL_DATA_ERASURE = """
+SELECT * FROM users WHERE status IS DISTINCT FROM 'Deactivated'
+UNION ALL
+SELECT user_id, 'Erased user', 'erased-' || user_id || '@example.invalid', NULL, 'erased', NULL, created_at, status
+FROM users WHERE status = 'Deactivated'
+"""
+
 DELETE_PREVIEW = (
     _DOOMED
     + """

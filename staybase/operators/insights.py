@@ -448,7 +448,7 @@ def host_rating_gap(t: Tables) -> DataFrame:
 
 
 def _payments(t: Tables) -> DataFrame:
-    return facts(t, "payment", ["payment_id", "booking_id", "amount", "payment_status"])
+    return facts(t, "payment", ["payment_id", "booking_id", "amount", "payment_status"], by="booking_id")
 
 
 def multi_payment_bookings(t: Tables) -> DataFrame:
@@ -460,7 +460,7 @@ def multi_payment_bookings(t: Tables) -> DataFrame:
         .agg(_count().alias("completed_payments"), F.sum("amount").alias("completed_amount"))
         .where(F.col("completed_payments") >= 2)
     )
-    booked = facts(t, "booking", ["booking_id", "total_amount"])
+    booked = facts(t, "booking", ["booking_id", "total_amount"], by="booking_id")
     return paid.join(booked, "booking_id", "left").select(
         "booking_id",
         "completed_payments",
@@ -488,7 +488,7 @@ def host_payouts(t: Tables) -> DataFrame:
             _count().alias("n"),
         )
     )
-    bookings = facts(t, "booking", ["booking_id", "listing_id"])
+    bookings = facts(t, "booking", ["booking_id", "listing_id"], by="booking_id")
     paid = F.coalesce(F.sum("paid"), _zero_money()).cast("decimal(20,2)")
     refunded = F.coalesce(F.sum("refunded"), _zero_money()).cast("decimal(20,2)")
     return (
@@ -503,7 +503,7 @@ def host_payouts(t: Tables) -> DataFrame:
 def _payments_dated(t: Tables) -> DataFrame:
     return facts(
         t, "payment", ["payment_id", "booking_id", "amount", "payment_status", "payment_date"],
-        F.col("payment_date").isNotNull(),
+        F.col("payment_date").isNotNull(), by="booking_id",
     )
 
 
@@ -517,7 +517,7 @@ def payment_reconciliation(t: Tables) -> DataFrame:
     paid = F.coalesce(F.col("paid").cast("decimal(20,2)"), zero)
     refunded = F.coalesce(F.col("refunded").cast("decimal(20,2)"), zero)
     out = (
-        earning_bookings(t, ["booking_id", "total_amount"])
+        earning_bookings(t, ["booking_id", "total_amount"], by="booking_id")
         .join(per_booking, "booking_id", "left")
         .select("booking_id", "total_amount", paid.alias("paid"), refunded.alias("refunded"))
         .withColumn(
@@ -677,8 +677,8 @@ def duplicate_accounts(t: Tables) -> DataFrame:
 
 def review_mismatches(t: Tables) -> DataFrame:
     """Reviews whose guest or listing differ from those of the booking they review."""
-    r = facts(t, "review", ["review_id", "booking_id", "guest_id", "listing_id"])
-    b = facts(t, "booking", ["booking_id", "guest_id", "listing_id", "booking_status"]).select(
+    r = facts(t, "review", ["review_id", "booking_id", "guest_id", "listing_id"], by="booking_id")
+    b = facts(t, "booking", ["booking_id", "guest_id", "listing_id", "booking_status"], by="booking_id").select(
         "booking_id",
         F.col("guest_id").alias("b_guest"),
         F.col("listing_id").alias("b_listing"),

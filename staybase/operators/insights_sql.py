@@ -448,3 +448,14 @@ WITH s AS (SELECT DISTINCT * FROM booking
 SELECT listing_id, month, SUM(amount) AS revenue, SUM(amount) / day(last_day(month)) AS revpar
 FROM n GROUP BY listing_id, month
 """
+
+STAY_PRICE_AT_BOOKING = """
+WITH s AS (SELECT DISTINCT booking_id, listing_id, check_out_date - check_in_date AS nights, booking_date, total_amount
+           FROM booking WHERE booking_status IN ('Confirmed', 'Completed') AND check_out_date > check_in_date),
+     r AS (SELECT s.booking_id, ARG_MAX(h.price_per_night, (h.valid_from, h.price_per_night)) AS rate
+           FROM s JOIN listing_price_history h ON h.listing_id = s.listing_id AND h.valid_from <= s.booking_date
+           GROUP BY s.booking_id)
+SELECT booking_id, listing_id, nights, rate AS nightly_rate, rate * nights AS expected_amount, total_amount,
+       total_amount - rate * nights AS difference
+FROM s LEFT JOIN r USING (booking_id)
+"""

@@ -115,12 +115,12 @@ def top_rated_listings(t: Tables, min_reviews: int = 2, k: int = 5) -> DataFrame
     )
 
 
-def earning_bookings(t: Tables, cols: list[str], where: Column | None = None) -> DataFrame:
+def earning_bookings(t: Tables, cols: list[str], where: Column | None = None, by: str | None = None) -> DataFrame:
     """Distinct earning bookings (optionally further filtered) projected on ``cols``.
 
-    ``cols`` must hold booking_id.
+    ``cols`` must hold booking_id; ``by`` is as for ``facts``.
     """
-    return facts(t, "booking", cols, is_earning() if where is None else is_earning() & where)
+    return facts(t, "booking", cols, is_earning() if where is None else is_earning() & where, by)
 
 
 def host_revenue(t: Tables) -> DataFrame:

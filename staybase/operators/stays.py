@@ -10,10 +10,10 @@ listing over all its nights, and every later step is a partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybase.functions.exprs import is_earning, month_start, ratio2
+from staybase.functions.exprs import is_earning, month_start, nights, ratio2
 from staybase.sources.tables import Tables, facts
 
 
@@ -134,3 +134,38 @@ def listing_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
         .withColumn("price_change", (F.col("new_price") - F.col("old_price")).cast("decimal(11,2)"))
     )
+
+
+def stay_price_at_booking(t: Tables, price_history: DataFrame) -> DataFrame:
+    """Earning stays priced at the nightly rate in force when they were booked.
+
+    ``price_history`` has listing_id, price_per_night and valid_from; of prices that take
+    effect at once the highest counts. Bookings and prices are put in order within one
+    listing and day, and each day starts with the last price of the days before, so
+    a busy listing is spread over its days.
+    """
+    cols = ["booking_id", "listing_id", "check_in_date", "check_out_date", "booking_date", "total_amount"]
+    stay = is_earning() & (F.col("check_out_date") > F.col("check_in_date"))
+    booked = facts(t, "booking", cols, stay).withColumnRenamed("booking_date", "at")
+    prices = price_history.groupBy("listing_id", F.col("valid_from").alias("at")).agg(F.max("price_per_night").alias("price"))
+    events = booked.unionByName(prices, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    earlier_days = Window.partitionBy("listing_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (
+        events.groupBy("listing_id", "day")
+        .agg(F.max(F.when(F.col("price").isNotNull(), F.struct("at", "price"))).alias("close"))
+        .select("listing_id", "day", F.last("close.price", ignorenulls=True).over(earlier_days).alias("opening"))
+    )
+    so_far = Window.partitionBy("listing_id", "day").orderBy("at", F.col("booking_id").isNotNull())
+    today = F.last("price", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    expected = (F.col("nightly_rate") * F.col("nights")).cast("decimal(20,2)")
+    return (
+        events.withColumn("today", today)
+        .where("booking_id is not null")
+        .join(opening, ["listing_id", "day"], "left")
+        .withColumns({"nights": nights(), "nightly_rate": F.coalesce("today", "opening")})
+        .withColumn("expected_amount", expected)
+        .select(
+            "booking_id", "listing_id", "nights", "nightly_rate", "expected_amount", "total_amount",
+            (F.col("total_amount") - F.col("expected_amount")).cast("decimal(21,2)").alias("difference"),
+        )
+    )

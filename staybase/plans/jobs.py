@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import month_start, timestamp_ntz
-from staybase.operators import changes, components, insights, integrity, models, reports, sketches, stays
+from staybase.operators import (
+    changes,
+    components,
+    forecast,
+    insights,
+    integrity,
+    marts,
+    models,
+    neighbours,
+    reports,
+    sketches,
+    stays,
+)
 from staybase.plans import store
 from staybase.sources.specs import SPECS, TABLE_NAMES
 from staybase.sources.tables import (
@@ -26,6 +38,7 @@ from staybase.sources.tables import (
     load_store,
     register_views,
     table_path,
+    write_store,
     write_table,
 )
 from staybase.streaming import feeds
@@ -34,6 +47,7 @@ from staybase.streaming import reports as stream_reports
 TODAY = dt.date(2026, 7, 1)
 NOW = dt.datetime(2026, 7, 1)
 NEW_SINCE = dt.datetime(2026, 6, 1)
+PRICE_HISTORY = "listing_id bigint, price_per_night decimal(10,2), valid_from timestamp_ntz"
 
 
 def _t(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
@@ -138,6 +152,28 @@ def listing_price_changes(spark, root):
     return stays.listing_price_changes(before, after)
 
 
+def stay_price_at_booking(spark, root):
+    """Stays priced from the folder's ``listing_price_history``."""
+    prices = spark.read.schema(PRICE_HISTORY).parquet(table_path(root, "listing_price_history"))
+    return stays.stay_price_at_booking(_t(spark, root, ["booking"]), prices)
+
+
+def similar_listings(spark, root):
+    return neighbours.similar_listings(_t(spark, root, ["booking", "listing"]))
+
+
+def nearby_price_comparison(spark, root):
+    return neighbours.nearby_price_comparison(_t(spark, root, ["listing", "property"]))
+
+
+def booking_mart(spark, root):
+    """The wide booking table, written by year of booking and returned as read back."""
+    names = ["booking", "users", "listing", "property", "payment", "review", "cancellation"]
+    mart, path = marts.booking_mart(_t(spark, root, names)), fresh_folder(spark, "booking_mart")
+    mart.withColumn("year", F.year("booking_date")).write.partitionBy("year").parquet(path)
+    return spark.read.parquet(path).select(*mart.columns)
+
+
 def cancellation_rates(spark, root):
     return insights.cancellation_rates(_t(spark, root, ["property", "listing", "booking"]))
 
@@ -269,6 +305,11 @@ def nightly_price_model(spark, root):
     return models.nightly_price_model(_t(spark, root, ["listing", "property"]))
 
 
+def city_demand_forecast(spark, root):
+    """Stays expected in 2025, from the bookings made before it."""
+    return forecast.city_demand_forecast(_t(spark, root, ["booking", "listing", "property"]))
+
+
 # --- integrity --------------------------------------------------------------------
 
 
@@ -412,6 +453,20 @@ def mark_listings_booked(spark, root):
     return marked.select("listing_id", "availability_status")
 
 
+def release_booked_listings(spark, root):
+    """Listings with no confirmed stay left today made available again; snapshot written."""
+    t = _t(spark, root, ["listing", "booking"])
+    released = changes.release_booked_listings(t["listing"], t["booking"], TODAY)
+    return _write_read(spark, released, "release_booked_listings").select("listing_id", "availability_status")
+
+
+def personal_data_erasure(spark, root):
+    """New snapshots of the four tables with personal data of users; returns the written users."""
+    out = fresh_folder(spark, "personal_data_erasure")
+    write_store(changes.erase_personal_data(_t(spark, root, ["users", "guest", "review", "cancellation"])), out)
+    return load_table(spark, SPECS["users"], table_path(out, "users"))
+
+
 def delete_preview(spark, root):
     t = _t(spark, root)
     return changes.delete_preview(t, changes.doomed_keys(t, {"users": changes.deactivated_users(t)}))

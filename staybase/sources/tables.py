@@ -34,7 +34,7 @@ class Store(dict):
         self.deduplicated = frozenset(deduplicated)
 
 
-def facts(t: Tables, name: str, cols: list[str], where: Column | None = None) -> DataFrame:
+def facts(t: Tables, name: str, cols: list[str], where: Column | None = None, by: str | None = None) -> DataFrame:
     """Distinct rows of table ``name`` (optionally filtered), projected on ``cols``.
 
     ``cols`` must include the table's key: copies of a row are identical, so
@@ -42,12 +42,16 @@ def facts(t: Tables, name: str, cols: list[str], where: Column | None = None) ->
     the projected columns stays hash-based and map-side combined, so a hot
     key is one row per task after the partial step. Tables a ``Store`` marks
     as free of repeats are only projected.
+
+    ``by`` names the column that the next join or grouping uses: the rows are then
+    dealt out by it once, for both steps. It must be one without hot values, such
+    as a booking's id.
     """
     df = t[name] if where is None else t[name].where(where)
     df = df.select(*cols)
     if name in getattr(t, "deduplicated", ()):
         return df
-    return df.distinct()
+    return (df.repartition(by) if by else df).distinct()
 
 
 def table_path(root: str, name: str) -> str:

@@ -12,7 +12,7 @@ from staybase.sources.specs import TABLE_NAMES
 from staybase.sources.tables import table_path
 
 
-def duck(root: str, sql: str, names=(*TABLE_NAMES, "listing_previous")) -> list[tuple]:
+def duck(root: str, sql: str, names=(*TABLE_NAMES, "listing_previous", "listing_price_history")) -> list[tuple]:
     con = duckdb.connect()
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{table_path(root, n)}')")

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from staybase.operators import changes_sql, insights_sql
+from staybase.operators import changes_sql, insights_sql, marts_sql, neighbours_sql
 from staybase.plans import jobs, store_sql
 from staybase.streaming import reports_sql as stream_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = {
+    "booking_mart": marts_sql.BOOKING_MART,
+    "similar_listings": neighbours_sql.SIMILAR_LISTINGS,
+    "nearby_price_comparison": neighbours_sql.NEARBY_PRICE_COMPARISON,
+    "stay_price_at_booking": insights_sql.STAY_PRICE_AT_BOOKING,
+    "release_booked_listings": changes_sql.RELEASE_BOOKED_LISTINGS,
+    "personal_data_erasure": changes_sql.PERSONAL_DATA_ERASURE,
     "listing_price_changes": store_sql.LISTING_PRICE_CHANGES,
     "listing_revpar": insights_sql.LISTING_REVPAR,
     "mark_listings_booked": changes_sql.MARK_LISTINGS_BOOKED,

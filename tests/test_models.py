@@ -38,3 +38,22 @@ def test_suggested_prices_beat_the_city_median(spark, root):
     baseline = rows.city.fillna("?").map(median).fillna(price[known].median())
     error = (np.log(rows.suggested_price) - price)[~known].abs().median()
     assert error <= 0.28 and error <= 0.85 * (baseline - price)[~known].abs().median()
+
+
+def test_demand_forecast_beats_last_year(spark, root):
+    cols = ["booking_id", "listing_id", "check_in_date", "booking_date", "booking_status"]
+    booking = load_table(spark, SPECS["booking"], table_path(root, "booking")).select(*cols).distinct()
+    place = load_table(spark, SPECS["property"], table_path(root, "property")).select("property_id", "city")
+    listing = load_table(spark, SPECS["listing"], table_path(root, "listing")).select("listing_id", "property_id")
+    stays = booking.where("booking_status in ('Confirmed', 'Completed')").join(listing, "listing_id").join(place, "property_id")
+    started = stays.selectExpr("city", "year(check_in_date) y", "month(check_in_date) m").groupBy("city", "y", "m").count().toPandas()
+    started = started.set_index(["city", "y", "m"])["count"].to_dict()
+    rows = jobs.city_demand_forecast(spark, root).toPandas()
+    known = {r.city for r in stays.where("booking_date < '2025-01-01' and city is not null").select("city").distinct().collect()}
+    assert set(rows.city) == known and len(rows) == 12 * len(known) and (rows.expected_stays >= 0).all()
+    actual, before = (
+        np.array([started.get((c, y, d.month), 0) for c, d in zip(rows.city, rows.month, strict=True)]) for y in (2025, 2024)
+    )
+    error = np.abs(rows.expected_stays - actual).sum()
+    assert error <= 0.15 * actual.sum() and error <= np.abs(before - actual).sum()
+    assert error <= 0.11 * actual.sum()

@@ -64,3 +64,9 @@ def test_reports_are_compiled_to_whole_stage_code(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert "codegen id" in text
     assert "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("name", ["payment_reconciliation", "multi_payment_bookings", "review_mismatches"])
+def test_each_table_is_shuffled_once(spark, name):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert len([line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning")]) <= 2
