@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
+from staybase.sources.tables import fresh_folder
 
 SALTS = 64
 
@@ -64,16 +65,22 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each text, the one with the largest id, all columns kept."""
-    kept = exact_copies(docs).where("kept").select(id_key().alias("kept id"), F.col("text_sha256").alias("kept text"))
-    rows = docs.select(F.struct("*").alias("doc"), id_key().alias("id"), F.sha2(whole_text(), 256).alias("digest"))
-    same_row = Window.partitionBy("id", "digest").orderBy("id")
-    return (
-        rows.join(kept, (F.col("id") == F.col("kept id")) & (F.col("digest") == F.col("kept text")), "left_semi")
-        .withColumn("row", F.row_number().over(same_row))
-        .where("row = 1")
-        .select("doc.*")
-    )
+    """One document of each text, the one with the largest id, all columns kept.
+
+    Of rows that repeat both id and text any one stays. The ids that lose a row are
+    written first, so Spark knows their size when it plans how to take them out: as long
+    as they are few, no text is shuffled for it.
+    """
+    spark = docs.sparkSession
+    path = fresh_folder(spark, "exact-copies")
+    losing = exact_copies(docs).groupBy(id_key().alias("losing id"), F.unhex("text_sha256").alias("losing text"))
+    losing.agg(F.bool_and("kept").alias("whole"), F.bool_or("kept").alias("repeated")).where("not whole").write.parquet(path)
+    losing = spark.read.schema("`losing id` long, `losing text` binary, repeated boolean").parquet(path)
+
+    rows = docs.select(F.struct("*").alias("doc"), id_key().alias("id"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
+    same = (F.col("id") == F.col("losing id")) & (F.col("digest") == F.col("losing text"))
+    repeated = rows.join(losing.where("repeated"), same, "left_semi").groupBy("id", "digest").agg(F.first("doc").alias("doc"))
+    return rows.join(losing, same, "left_anti").select("doc.*").union(repeated.select("doc.*"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
