@@ -46,9 +46,3 @@ def ascii_lower(col: Column) -> Column:
 def salt(col: str, salts: int) -> Column:
     """A number below ``salts`` that spreads the rows of one hot key over as many groups."""
     return F.pmod(F.xxhash64(F.lit("salt"), F.col(col)), F.lit(salts)).cast("int")
-
-
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, all columns as they are."""
-    ids = kept.select(id_key().alias("kept id"))
-    return docs.join(ids, id_key() == F.col("kept id"), "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staybase.functions.joins import spread_join
-from staybase.llm.corpus import id_key, id_of, keep_documents, read_documents, salt, whole_text
+from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
 from staybase.llm.fingerprints import word_hashes
 from staybase.llm.tokens import gather, slices
 from staybase.sources.tables import fresh_folder, work_root
@@ -269,8 +269,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates, all columns kept."""
-    return keep_documents(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """The document with the smallest id of each class of near-duplicates, all columns kept.
+
+    The ids that go are written first, so Spark knows their size when it plans how to take them out.
+    """
+    spark = docs.sparkSession
+    path = fresh_folder(spark, "near-copies")
+    first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    near_duplicates(docs).groupBy(id_key().alias("gone id")).agg(first.alias("first")).where("not first").write.parquet(path)
+    gone = spark.read.schema("`gone id` long").parquet(path)
+    return docs.join(gone, id_key() == F.col("gone id"), "left_anti")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
