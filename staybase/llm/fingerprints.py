@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staybase.functions.joins import spread_join
-from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
+from staybase.llm.corpus import id_key, id_of, read_documents, whole_text
 from staybase.llm.tokens import slices
 from staybase.sources.tables import work_root
 
 BITS = 256
 BUCKET_BITS = 16
-RADIUS = 7
+SIMILARITY = 0.8
+RECALL = 0.99
 STEP = 1 << 13
+TILE = 2048
 _signs: dict[int, np.ndarray] = {}
 
 
@@ -153,49 +157,63 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         )
 
 
-def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS, salts: int = 8) -> DataFrame:
-    """How many documents have a fingerprint within ``radius`` bits of each one asked for.
+def radius_for(similarity: float, recall: float = RECALL) -> int:
+    """How many bits apart to search, to find ``recall`` of the copies that are just similar enough.
 
-    ``prints`` has id and fingerprint. Cut into ``radius`` + 1 blocks, two fingerprints
-    within the radius agree in one whole block at least, so one table per block,
-    keyed by it, finds them all. A pair is counted in the first table that
-    joins it. Equal fingerprints are one row with a count, and each key is salted on
-    the side that is searched. Returns fingerprint and n_near, the fingerprint's own
-    documents included.
+    ``similarity`` is that of the sets of five-word runs, with single words replaced all
+    over the text. Each such word changes five runs but only two word pairs; the angle
+    between the texts' pairs is the chance that a bit differs.
     """
-    width = BITS // 8 // (radius + 1)
+    replaced = (1 - similarity) / (1 + similarity) / 5
+    apart = math.acos(1 - 2 * replaced) / math.pi
+    return math.ceil(BITS * apart + NormalDist().inv_cdf(recall) * math.sqrt(BITS * apart * (1 - apart)))
 
-    def block(name: str, i: Column) -> Column:
-        return F.substring(name, i * width + 1, F.lit(width))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.lit(radius)), lambda i: block("fingerprint", i))
-    distinct = (
-        prints.groupBy(F.unhex("fingerprint").alias("fingerprint"))
-        .agg(F.count("*").alias("n"), F.max(asked).alias("asked"))
-        .withColumn("blocks", blocks)
-    )
-    tables = distinct.select("fingerprint", "n", "asked", F.posexplode("blocks").alias("at", "block"))
-    queries = (
-        tables.where("asked")
-        .select(F.col("fingerprint").alias("query"), "at", "block")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
+RADIUS = radius_for(SIMILARITY)
 
-    def number(name: str, i: int) -> Column:
-        return F.conv(F.hex(F.substring(name, i + 1, 7)), 16, 10).cast("long")
 
-    apart = sum(F.bit_count(number("fingerprint", i).bitwiseXOR(number("query", i))) for i in range(0, BITS // 8, 7))
-    agreed_before = F.exists(
-        F.sequence(F.lit(0), F.lit(radius)),
-        lambda i: (i < F.col("at")) & (block("query", i) == block("fingerprint", i)),
-    )
-    return (
-        tables.withColumn("salt", salt("fingerprint", salts))
-        .join(queries, ["at", "block", "salt"])
-        .where((apart <= radius) & ~agreed_before)
-        .groupBy(F.lower(F.hex("query")).alias("fingerprint"))
-        .agg(F.sum("n").alias("n_near"))
-    )
+def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """All fingerprints within ``radius`` bits of each one asked for, itself included.
+
+    ``prints`` has id and fingerprint. Returns pairs of distinct fingerprints, fingerprint
+    (asked for) and near, with their distance and n, how many documents have the near one.
+
+    At a radius that finds edited copies, tables keyed by parts of the fingerprint would
+    have to be so many, or their keys so short, that they save nothing. So every pair is
+    compared, many at once as a product of matrices of signs. Those asked for are sent to
+    all tasks, 32 bytes each.
+    """
+    spark = prints.sparkSession
+    distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.max(asked).alias("asked"))
+    wanted = distinct.where("asked").select(F.unhex("fingerprint").alias("bits")).toArrow()["bits"].to_pylist()
+    shared = spark.sparkContext.broadcast(np.frombuffer(b"".join(wanted), np.uint8).reshape(-1, BITS // 8))
+
+    def as_signs(packed: np.ndarray) -> np.ndarray:
+        return np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = shared.value
+        for batch in batches:
+            for at in range(0, len(batch), TILE):
+                part = batch.slice(at, TILE)
+                own = as_signs(np.frombuffer(b"".join(part["bits"].to_pylist()), np.uint8).reshape(-1, BITS // 8)).T
+                for first in range(0, len(queries), TILE):
+                    agree = as_signs(queries[first : first + TILE]) @ own
+                    query, near = np.nonzero(agree >= BITS - 2 * radius)
+                    if len(query):
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([queries[first + q].tobytes().hex() for q in query]),
+                                part["fingerprint"].take(pa.array(near)),
+                                pa.array(((BITS - agree[query, near]) / 2).astype(np.int32)),
+                                part["n"].take(pa.array(near)),
+                            ],
+                            names=["fingerprint", "near", "distance", "n"],
+                        )
+
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small rows that take long
+    rows = distinct.select("fingerprint", F.unhex("fingerprint").alias("bits"), "n").repartition(tasks, "fingerprint")
+    return rows.mapInArrow(search, "fingerprint string, near string, distance int, n long")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +223,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """
     work_root(spark)
     prints = in_order(read_documents(spark, root)).mapInArrow(compare_neighbours, PRINTS).checkpoint()
-    near = within_radius(prints, F.col("id") % 20 == 0)
+    near = within_radius(prints, F.col("id") % 20 == 0).groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
     return (
         spread_join(prints, near, ["fingerprint"], ["id"], "left")
         .withColumn("doc_id", id_of("id"))
