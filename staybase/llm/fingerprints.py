@@ -216,6 +216,14 @@ def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS) -> Dat
     return rows.mapInArrow(search, "fingerprint string, near string, distance int, n long")
 
 
+def near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """Which other documents are within ``radius`` bits of each one asked for: id, near_id and distance."""
+    holders = prints.select(F.col("fingerprint").alias("near"), F.col("id").alias("near_id"))
+    pairs = within_radius(prints, asked, radius).select("fingerprint", "near", "distance")
+    near = prints.where(asked).select("id", "fingerprint").join(pairs, "fingerprint").join(holders, "near")
+    return near.where("id <> near_id").select("id", "near_id", "distance")
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of the ``documents`` table and of an edited copy of each text.
 
