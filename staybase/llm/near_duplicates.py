@@ -26,7 +26,7 @@ TILE_TEXTS = 1000
 TILE_SHINGLES = 1_000_000
 
 SIGNATURES = "id long, version long, shingles long, content string, prefixes array<long>"
-LINKS = "id long, root long, n_links long, found double, expected double"
+LINKS = "id long, root long, n_links long"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +88,16 @@ def sign(depth: int):
     return run
 
 
-def reach(similarity: np.ndarray, depth: int) -> np.ndarray:
+def reach(similarity: float, depth: int) -> float:
     """The chance that texts of this similarity share a path of ``depth`` steps in some trie."""
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def path_depth(similarity: float, recall: float) -> int:
+    """The longest paths by which texts that are just similar enough are found with a chance of ``recall``."""
+    return max((d for d in range(1, DEPTH + 1) if reach(similarity, d) >= recall), default=1)
+
+
 def _common(items: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """How many items each two of ``n`` owners have in common; each owner has an item once."""
     _, code, count = np.unique(items, return_inverse=True, return_counts=True)
@@ -110,7 +115,7 @@ def _common(items: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
-def compare(depth: int, similarity: float):
+def compare(similarity: float):
     """A function for ``applyInArrow`` that verifies all pairs of one tile exactly."""
 
     def run(tile: pa.Table) -> pa.Table:
@@ -124,7 +129,7 @@ def compare(depth: int, similarity: float):
         across = (block[:, None] != block) | (tile["low"][0].as_py() == tile["high"][0].as_py())
         linked = (alike >= similarity - 1e-6) & across & ~np.eye(n, dtype=bool)
         if not linked.any():
-            return pa.table({k: pa.array([], t) for k, t in zip(("id", "root", "n_links", "found", "expected"), [pa.int64()] * 3 + [pa.float64()] * 2)})
+            return pa.table({k: pa.array([], t) for k, t in zip(("id", "root", "n_links"), [pa.int64()] * 3, strict=True)})
         leaders = tile["leaders"].combine_chunks()
         of = np.repeat(np.arange(n), np.diff(leaders.offsets.to_numpy()))
         groups = leaders.flatten().to_numpy()
@@ -140,8 +145,6 @@ def compare(depth: int, similarity: float):
                 "id": ids[rows],
                 "root": root[rows],
                 "n_links": (counted @ tile["copies"].to_numpy())[rows],
-                "found": counted.sum(1)[rows].astype(float),
-                "expected": np.where(counted, 1 / reach(np.maximum(alike, similarity), depth), 0).sum(1)[rows],
             }
         )
 
@@ -222,35 +225,31 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     space don't count. A text without words is similar to none. Rows that share an
     id are one document.
 
-    Documents with equal shingles stand in the search as one. Paths in the tries begin
-    long; from the links found and their similarities follows how many a path of
-    that length misses, and paths are shortened until ``recall`` is reached. Every
-    candidate is verified on the whole shingle sets.
+    Documents with equal shingles stand in the search as one. Paths in the tries are
+    as long as they can be for texts that are just similar enough to be found with a
+    chance of ``recall``, whatever other documents there are. Every candidate is
+    verified on the whole shingle sets.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
     texts = docs.select(id_key().alias("id"), whole_text().alias("text")).withColumn("version", F.xxhash64("text"))
-    for depth in range(DEPTH, 0, -1):
-        path = f"{folder}/{depth}"
-        texts.mapInArrow(sign(depth), SIGNATURES).write.parquet(f"{path}/signatures")
-        signed = spark.read.schema(SIGNATURES).parquet(f"{path}/signatures")
-        first = F.min(F.struct("id", "version", "shingles", "prefixes")).alias("first")
-        alone = signed.where("content is not null").groupBy("content").agg(first, F.count("*").alias("copies"))
-        alone = alone.select("content", "first.*", "copies")
-        tiles = _tiles(alone).join(alone.select("id", "version", "copies"), ["id", "version"])
-        (
-            texts.join(tiles, ["id", "version"])
-            .dropDuplicates(["id", "version"])
-            .select("id", "version", "copies", "leaders", "text", F.explode("tiles").alias("tile"))
-            .select("id", "version", "copies", "leaders", "text", "tile.*")
-            .groupBy("leader", "low", "high")
-            .applyInArrow(compare(depth, similarity), LINKS)
-            .write.parquet(f"{path}/links")
-        )
-        links = spark.read.schema(LINKS).parquet(f"{path}/links")
-        found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
-        if not found or found >= recall * expected:
-            break
+    depth = path_depth(similarity, recall)
+    texts.mapInArrow(sign(depth), SIGNATURES).write.parquet(f"{folder}/signatures")
+    signed = spark.read.schema(SIGNATURES).parquet(f"{folder}/signatures")
+    first = F.min(F.struct("id", "version", "shingles", "prefixes")).alias("first")
+    alone = signed.where("content is not null").groupBy("content").agg(first, F.count("*").alias("copies"))
+    alone = alone.select("content", "first.*", "copies")
+    tiles = _tiles(alone).join(alone.select("id", "version", "copies"), ["id", "version"])
+    (
+        texts.join(tiles, ["id", "version"])
+        .dropDuplicates(["id", "version"])
+        .select("id", "version", "copies", "leaders", "text", F.explode("tiles").alias("tile"))
+        .select("id", "version", "copies", "leaders", "text", "tile.*")
+        .groupBy("leader", "low", "high")
+        .applyInArrow(compare(similarity), LINKS)
+        .write.parquet(f"{folder}/links")
+    )
+    links = spark.read.schema(LINKS).parquet(f"{folder}/links")
     classes = (
         alone.select("content", "id", "copies")
         .join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
