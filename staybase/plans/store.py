@@ -467,8 +467,12 @@ def write_laid_out(df: DataFrame, name: str, path: str) -> None:
 
 
 def contents(df: DataFrame) -> tuple[int, int]:
-    """The number of rows and a sum of their hashes: equal for equal rows in any order and number."""
-    digest = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    """The number of rows and a sum of their hashes: equal for equal rows in any order and number.
+
+    A hash skips NULLs, so which columns are NULL is hashed along with the values.
+    """
+    missing = [F.col(f"`{c}`").isNull() for c in df.columns]
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], *missing).cast("decimal(38,0)")
     rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first()
     return rows, int(total)
 

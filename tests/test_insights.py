@@ -9,7 +9,8 @@ from staybase.sources.tables import load_tables
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
-NAMES = [n for n in dir(insights_sql) if n.isupper() and not n.startswith("_")]
+NEEDS_MORE_THAN_TABLES = {"STAY_PRICE_AT_BOOKING"}  # compared in test_jobs_sql.py
+NAMES = {n for n in dir(insights_sql) if n.isupper() and not n.startswith("_")} - NEEDS_MORE_THAN_TABLES
 
 
 def _fn(name: str):

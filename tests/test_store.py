@@ -181,6 +181,9 @@ def test_a_damaged_snapshot_is_noticed(spark):
     for damaged in (source.distinct(), source.limit(0), source.withColumn("k", source.k + 1)):
         with pytest.raises(ValueError, match="differs"):
             check_copy("table", damaged, source)
+    moved = spark.createDataFrame([(None, 3)], "a int, b int")
+    with pytest.raises(ValueError, match="differs"):  # a value that went from one column to the other
+        check_copy("table", moved.selectExpr("b as a", "a as b"), moved)
 
 
 def test_quarantine_reads_each_table_once(spark):
