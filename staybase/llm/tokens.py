@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MARK = "\x01"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
+AT_ONCE = 2 << 20
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -56,8 +57,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and where each text's ids begin and end.
 
-        A missing text has no ids but its end.
+        A missing text has no ids but its end. Some texts are encoded at a time, which bounds the memory.
         """
+        column = pa.RecordBatch.from_arrays([texts], names=["text"])
+        ids, lengths = zip(*[self._encode_some(x["text"], end) for x in slices(iter([column]), "text", size=AT_ONCE)], strict=True)
+        return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+
+    def _encode_some(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, each followed by ``end``, and how many each text has."""
         texts = pc.fill_null(texts, "")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens heed case
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,]\s)", r"\1 \2")
@@ -83,7 +90,7 @@ class WordEncoder:
         rows = np.insert(row[coded.indices.to_numpy()], bounds[1:], len(all_lengths) - 1)
         starts, run = (np.cumsum(all_lengths) - all_lengths)[rows], all_lengths[rows]
         upto = np.concatenate([[0], np.cumsum(run)])
-        return all_ids[gather(starts, run)], upto[bounds + np.arange(len(bounds))]
+        return all_ids[gather(starts, run)], np.diff(upto[bounds + np.arange(len(bounds))])
 
 
 _encoders: dict[str, WordEncoder] = {}
