@@ -275,9 +275,10 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = fresh_folder(spark, "near-copies")
     first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    near_duplicates(docs).groupBy(id_key().alias("gone id")).agg(first.alias("first")).where("not first").write.parquet(path)
-    gone = spark.read.schema("`gone id` long").parquet(path)
-    return docs.join(gone, id_key() == F.col("gone id"), "left_anti")
+    near_duplicates(docs).groupBy(id_key().alias("id")).agg(first.alias("first")).where("not first").select("id").write.parquet(path)
+    gone = spark.read.schema("id long").parquet(path)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(gone, id_key("row.doc_id") == gone["id"], "left_anti").select("row.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

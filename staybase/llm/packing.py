@@ -116,12 +116,15 @@ def pack_block(lengths: np.ndarray, context: np.ndarray, limits: Limits) -> Iter
     yield from refill(short, loss, limits)
 
 
-def pack_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID) -> DataFrame:
+def pack_sequences(
+    docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID, context: str | None = None
+) -> DataFrame:
     """Pack whole documents or instruction examples into sequences; one row per piece.
 
-    ``docs`` needs doc_id and text. If it has a column ``context``, that comes before
-    the text and bears no loss, as a prompt does. Every text ends in ``end_id``; a
-    missing one is empty. Items longer than a sequence are cut, others only
+    ``docs`` needs doc_id and text; ``context`` may name a text column that comes before
+    the text and bears no loss, as a prompt does. Other columns are ignored. Every text ends
+    in ``end_id``; a missing one is empty. Rows that share an id are packed each on its own, and an
+    empty table gives no pieces. Items longer than a sequence are cut, others only
     where a sequence would otherwise need padding. A sequence has ``limits.tokens``
     tokens, a power of two, or lacks at most ``limits.padding``.
 
@@ -129,22 +132,20 @@ def pack_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     doc_tokens, loss_tokens, sequence_id, offset and ids (32-bit, little-endian). Each
     map task packs its documents in blocks of bounded size; nothing is shuffled.
     """
-    has_context = "context" in docs.columns
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence = encoder(tokenizer).encode, TaskContext.get().partitionId() << 33
         for block in slices(batches, "text"):
             ids, bounds = encode(block["text"], end_id)
-            context = np.zeros(len(block), np.int64)
-            if has_context:
+            unborne = np.zeros(len(block), np.int64)
+            if context is not None:
                 before, at = encode(block["context"], end_id)
-                context = np.diff(at) - 1
+                unborne = np.diff(at) - 1
                 starts = np.stack([at[:-1], bounds[:-1] + len(before)], 1).ravel()
-                runs = np.stack([context, np.diff(bounds)], 1).ravel()
+                runs = np.stack([unborne, np.diff(bounds)], 1).ravel()
                 ids = np.concatenate([before, ids])[gather(starts, runs)]
                 bounds = np.concatenate([[0], np.cumsum(runs)[1::2]])
             lengths, rows = np.diff(bounds), []
-            for pieces in pack_block(lengths, context, limits):
+            for pieces in pack_block(lengths, unborne, limits):
                 offset = 0
                 for piece in pieces:
                     rows.append((*piece, sequence, offset))
@@ -155,7 +156,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
                 item, start, length, number, offset = part.T
                 packed = ids[gather(bounds[item] + start, length)].astype("<u4")
                 ends = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
-                borne = np.maximum(0, start + length - np.maximum(start, context[item]))
+                borne = np.maximum(0, start + length - np.maximum(start, unborne[item]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         block["doc_id"].take(pa.array(item)).cast(pa.int64()),
@@ -165,7 +166,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
                     names=["doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset", "ids"],
                 )
 
-    chosen = docs.select("doc_id", whole_text().alias("text"), *["context"] * has_context)
+    before = [whole_text(context).alias("context")] if context is not None else []
+    chosen = docs.select("doc_id", whole_text().alias("text"), *before)
     return chosen.mapInArrow(pack, PIECES)
 
 
