@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from staybase.functions.exprs import month_start, timestamp_ntz
 from staybase.operators import (
+    access,
+    availability,
     changes,
     components,
     forecast,
@@ -25,12 +27,14 @@ from staybase.operators import (
     integrity,
     marts,
     models,
+    moves,
     neighbours,
     reports,
     sketches,
     stays,
+    timing,
 )
-from staybase.plans import store
+from staybase.plans import store, versions
 from staybase.sources.specs import SPECS, TABLE_NAMES
 from staybase.sources.tables import (
     fresh_folder,
@@ -278,6 +282,21 @@ def guest_cohort_retention(spark, root):
     return insights.guest_cohort_retention(_t(spark, root, ["booking"]))
 
 
+def visible_bookings(spark, root):
+    return access.visible_bookings(_t(spark, root, ["users", "guest", "host", "admins", "property", "listing", "booking"]))
+
+
+def cancellation_timing(spark, root):
+    return timing.cancellation_timing(_t(spark, root, ["booking", "cancellation"]), as_of=TODAY)
+
+
+def weekend_availability(spark, root):
+    """Free listings per city on the next 13 weekends, from an index of taken nights that is written first."""
+    t = _t(spark, root, ["listing", "property", "booking"])
+    index = _write_read(spark, availability.availability_index(t), "availability_index")
+    return availability.weekend_availability(t, index, TODAY)
+
+
 # --- sketches, graph, models ------------------------------------------------------
 
 
@@ -467,6 +486,23 @@ def personal_data_erasure(spark, root):
     return load_table(spark, SPECS["users"], table_path(out, "users"))
 
 
+def double_booking_moves(spark, root):
+    """Stays that must leave their listing and where they go; a booking snapshot with the moves is written."""
+    t = _t(spark, root, ["booking", "listing"])
+    found = _write_read(spark, moves.double_booking_moves(t, TODAY), "double_booking_moves")
+    write_table(moves.apply_moves(t["booking"], found), table_path(fresh_folder(spark, "moved_bookings"), "booking"))
+    return found
+
+
+def listing_versions(spark, root):
+    """Dated versions of all listings, from their snapshots of 2026-04-01 and of today."""
+    folder = fresh_folder(spark, "listing_versions")
+    for name, taken in (("listing_previous", dt.date(2026, 4, 1)), ("listing", TODAY)):
+        listing = load_table(spark, SPECS["listing"], table_path(root, name))
+        versions.merge_snapshot(listing, taken, folder)
+    return versions.versions(listing, folder)
+
+
 def delete_preview(spark, root):
     t = _t(spark, root)
     return changes.delete_preview(t, changes.doomed_keys(t, {"users": changes.deactivated_users(t)}))
@@ -565,3 +601,7 @@ def stream_city_daily_bookings(spark, root):
     src = feeds.single_file_glob(table_path(root, "booking"))
     return stream_reports.stream_city_daily_bookings(spark, t, src, _stream_paths(spark, "stream_city_daily_bookings"))
 
+
+def stream_booking_bursts(spark, root):
+    src = feeds.single_file_glob(table_path(root, "booking"))
+    return stream_reports.stream_booking_bursts(spark, src, _stream_paths(spark, "stream_booking_bursts"))

@@ -39,3 +39,13 @@ SELECT l.listing_id, p.price_per_night AS old_price, l.price_per_night AS new_pr
 FROM listing_previous p JOIN listing l USING (listing_id)
 WHERE l.price_per_night IS DISTINCT FROM p.price_per_night
 """
+
+LISTING_VERSIONS = """
+SELECT l.*, DATE '2026-04-01' AS valid_from,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM listing n WHERE n IS NOT DISTINCT FROM l) THEN DATE '2026-07-01' END AS valid_to
+FROM (SELECT DISTINCT * FROM listing_previous) l
+UNION ALL
+SELECT n.*, DATE '2026-07-01', NULL
+FROM (SELECT DISTINCT * FROM listing) n
+WHERE NOT EXISTS (SELECT 1 FROM listing_previous l WHERE n IS NOT DISTINCT FROM l)
+"""

@@ -116,3 +116,25 @@ def stream_city_daily_bookings(spark: SparkSession, t: Tables, source: str, root
     )
 
 
+def stream_booking_bursts(spark: SparkSession, source: str, root: str, gap: str = "24 hours", least: int = 3) -> DataFrame:
+    """Guests' runs of ``least`` bookings or more, each made within ``gap`` of the one before.
+
+    Runs are session windows over the time of booking, of any status. They are kept open for
+    good, so a late booking still joins the run it belongs to, or two runs into one.
+    """
+    feed = AggregateFeed(
+        spark,
+        root,
+        dedup_keys=["booking_id"],
+        group_keys=["guest_id", F.session_window("booking_date", gap)],
+        aggs=[
+            F.min("booking_date").alias("first_booking"),
+            F.max("booking_date").alias("last_booking"),
+            _count().alias("bookings"),
+            F.size(F.collect_set("listing_id")).cast("bigint").alias("listings"),
+            F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"),
+        ],
+        prepare=lambda s: s.where("guest_id is not null").select("booking_id", "guest_id", "booking_date", "listing_id", "total_amount"),
+    )
+    feed.run(stream_source(spark, "booking", source))
+    return feed.current().where(F.col("bookings") >= least).drop("session_window")

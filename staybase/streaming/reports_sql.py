@@ -26,3 +26,12 @@ FROM listing l
 """
 
 BOOKING_STREAM_INGEST = "SELECT * FROM booking"
+
+STREAM_BOOKING_BURSTS = """
+WITH b AS (SELECT DISTINCT * FROM booking WHERE guest_id IS NOT NULL),
+     gaps AS (SELECT *, booking_date - LAG(booking_date) OVER (PARTITION BY guest_id ORDER BY booking_date) AS gap FROM b),
+     runs AS (SELECT *, COUNT(CASE WHEN gap > INTERVAL 24 HOURS THEN 1 END)
+                          OVER (PARTITION BY guest_id ORDER BY booking_date) AS run FROM gaps)
+SELECT guest_id, MIN(booking_date), MAX(booking_date), COUNT(*), COUNT(DISTINCT listing_id), SUM(total_amount)
+FROM runs GROUP BY guest_id, run HAVING COUNT(*) >= 3
+"""

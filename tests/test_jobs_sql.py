@@ -4,13 +4,26 @@ from __future__ import annotations
 
 import pytest
 
-from staybase.operators import changes_sql, insights_sql, marts_sql, neighbours_sql
+from staybase.operators import (
+    access_sql,
+    availability_sql,
+    changes_sql,
+    insights_sql,
+    marts_sql,
+    neighbours_sql,
+    timing_sql,
+)
 from staybase.plans import jobs, store_sql
 from staybase.streaming import reports_sql as stream_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = {
+    "visible_bookings": access_sql.VISIBLE_BOOKINGS,
+    "weekend_availability": availability_sql.WEEKEND_AVAILABILITY,
+    "cancellation_timing": timing_sql.CANCELLATION_TIMING,
+    "listing_versions": store_sql.LISTING_VERSIONS,
+    "stream_booking_bursts": stream_sql.STREAM_BOOKING_BURSTS,
     "booking_mart": marts_sql.BOOKING_MART,
     "similar_listings": neighbours_sql.SIMILAR_LISTINGS,
     "nearby_price_comparison": neighbours_sql.NEARBY_PRICE_COMPARISON,

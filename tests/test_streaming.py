@@ -109,3 +109,15 @@ def test_streamed_reports_are_empty_before_the_first_file(spark, tmp_path):
     source.mkdir()
     got = stream_payment_status(spark, str(source), str(tmp_path / "feed"))
     assert got.columns == ["payment_status", "payment_count", "total_amount"] and got.count() == 0
+
+
+def test_bursts_are_the_same_for_any_division_and_after_restarts(spark):
+    found = []
+    for parts in (1, 4):
+        src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+        chunks = _arrivals("booking", parts)
+        for i, c in enumerate(reversed(chunks)):  # late bookings join runs that were told apart before
+            _land(src, c, i)
+            got = stream_reports.stream_booking_bursts(spark, src, work, gap="240 hours", least=2)
+        found.append(norm_rows(got.collect()))
+    assert sorted(found[0]) == sorted(found[1]) and found[0]
