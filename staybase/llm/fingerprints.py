@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staybase.functions.joins import spread_join
 from staybase.llm.corpus import id_key, id_of, read_documents, whole_text
-from staybase.llm.tokens import slices
+from staybase.llm.tokens import gather, slices
 from staybase.sources.tables import work_root
 
 BITS = 256
@@ -25,6 +27,9 @@ SIMILARITY = 0.8
 RECALL = 0.99
 STEP = 1 << 13
 TILE = 2048
+BLOCK = 16
+ASKED_AT_ONCE = 1 << 20
+CANDIDATES = 1 << 18
 _signs: dict[int, np.ndarray] = {}
 
 
@@ -172,48 +177,85 @@ def radius_for(similarity: float, recall: float = RECALL) -> int:
 RADIUS = radius_for(SIMILARITY)
 
 
-def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+class BlockTables:
+    """Fingerprints in one table for each of their blocks of ``BLOCK`` bits, sorted by that block.
+
+    Two fingerprints within a radius have a block in which they differ by at most radius / number
+    of blocks bits. So those around a fingerprint are found under the keys near its own blocks.
+    """
+
+    def __init__(self, prints: np.ndarray, radius: int):
+        self.radius, self.words = radius, np.ascontiguousarray(prints.view(np.uint64).T)
+        blocks = prints.view(np.uint16)
+        flips = [sum(1 << b for b in bits) for n in range(radius // blocks.shape[1] + 1) for bits in combinations(range(BLOCK), n)]
+        self.flips = np.array(flips, np.uint16)
+        self.rows = np.argsort(blocks, axis=0, kind="stable")
+        upto = [np.cumsum(np.bincount(column, minlength=1 << BLOCK)) for column in blocks.T]
+        self.bounds = [np.append(0, x) for x in upto]
+
+    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of one of ``prints`` and one in the tables within the radius: both rows and the distance."""
+        words, pairs = np.ascontiguousarray(prints.view(np.uint64).T), [np.zeros((3, 0), np.int64)]
+        for block, rows, bounds in zip(prints.view(np.uint16).T, self.rows.T, self.bounds, strict=True):
+            keys = (block[:, None] ^ self.flips).ravel()
+            first = bounds.take(keys)
+            found = bounds[1:].take(keys) - first
+            hit = np.flatnonzero(found)
+            for part in np.split(hit, np.flatnonzero(np.diff(np.cumsum(found[hit]) // CANDIDATES)) + 1):
+                own = np.repeat(part // len(self.flips), found[part])
+                other = rows[gather(first[part], found[part])]
+                apart = np.zeros(len(own), np.int32)
+                for a, b in zip(words, self.words, strict=True):  # most are too far apart after a part of their bits
+                    apart += np.bitwise_count(a.take(own) ^ b.take(other))
+                    close = np.flatnonzero(apart <= self.radius)
+                    own, other, apart = own.take(close), other.take(close), apart.take(close)
+                pairs.append(np.stack([own, other, apart]))
+        return tuple(np.unique(np.concatenate(pairs, axis=1), axis=1))
+
+
+def within_radius(prints: DataFrame, asked: Column, radius: int = RADIUS, at_once: int = ASKED_AT_ONCE) -> DataFrame:
     """All fingerprints within ``radius`` bits of each one asked for, itself included.
 
     ``prints`` has id and fingerprint. Returns pairs of distinct fingerprints, fingerprint
     (asked for) and near, with their distance and n, how many documents have the near one.
 
-    At a radius that finds edited copies, tables keyed by parts of the fingerprint would
-    have to be so many, or their keys so short, that they save nothing. So every pair is
-    compared, many at once as a product of matrices of signs. Those asked for are sent to
-    all tasks, 32 bytes each.
+    At most about ``at_once`` of those asked for, 32 bytes each, are sent to all tasks at a time, which
+    look up all others in tables keyed by blocks of bits. That compares 3 % of all pairs at the default radius.
     """
     spark = prints.sparkSession
+    part = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20))
     distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.max(asked).alias("asked"))
-    wanted = distinct.where("asked").select(F.unhex("fingerprint").alias("bits")).toArrow()["bits"].to_pylist()
-    shared = spark.sparkContext.broadcast(np.frombuffer(b"".join(wanted), np.uint8).reshape(-1, BITS // 8))
-
-    def as_signs(packed: np.ndarray) -> np.ndarray:
-        return np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), TILE):
-                part = batch.slice(at, TILE)
-                own = as_signs(np.frombuffer(b"".join(part["bits"].to_pylist()), np.uint8).reshape(-1, BITS // 8)).T
-                for first in range(0, len(queries), TILE):
-                    agree = as_signs(queries[first : first + TILE]) @ own
-                    query, near = np.nonzero(agree >= BITS - 2 * radius)
-                    if len(query):
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array([queries[first + q].tobytes().hex() for q in query]),
-                                part["fingerprint"].take(pa.array(near)),
-                                pa.array(((BITS - agree[query, near]) / 2).astype(np.int32)),
-                                part["n"].take(pa.array(near)),
-                            ],
-                            names=["fingerprint", "near", "distance", "n"],
-                        )
+    distinct = distinct.select("fingerprint", F.unhex("fingerprint").alias("bits"), "n", "asked", part.alias("part")).checkpoint()
+    parts = -(-distinct.where("asked").count() // at_once)
+    packed = lambda bits: np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(-1, BITS // 8)
+
+    def search(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries = shared.value
+            tables = BlockTables(queries, radius)
+            for batch in batches:
+                for at in range(0, len(batch), TILE):
+                    tile = batch.slice(at, TILE)
+                    near, query, distance = tables.near(packed(tile["bits"]))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([queries[q].tobytes().hex() for q in query], pa.string()),
+                            tile["fingerprint"].take(pa.array(near)),
+                            pa.array(distance, pa.int32()),
+                            tile["n"].take(pa.array(near)),
+                        ],
+                        names=["fingerprint", "near", "distance", "n"],
+                    )
+
+        return run
 
     tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small rows that take long
-    rows = distinct.select("fingerprint", F.unhex("fingerprint").alias("bits"), "n").repartition(tasks, "fingerprint")
-    return rows.mapInArrow(search, "fingerprint string, near string, distance int, n long")
+    rows, pairs = distinct.select("fingerprint", "bits", "n").repartition(tasks, "fingerprint"), "fingerprint string, near string, distance int, n long"
+    found = spark.createDataFrame([], pairs)
+    for k in range(parts):
+        wanted = distinct.where(F.col("asked") & (F.col("part") % parts == k)).select("bits").toArrow()["bits"]
+        found = found.unionByName(rows.mapInArrow(search(spark.sparkContext.broadcast(packed(wanted))), pairs))
+    return found
 
 
 def near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
@@ -227,7 +269,9 @@ def near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> Da
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of the ``documents`` table and of an edited copy of each text.
 
-    For every twentieth id, n_near tells how many documents are within ``RADIUS`` bits.
+    For every twentieth id, n_near tells how many documents are within ``RADIUS`` bits. A missing
+    text counts as empty and has a fingerprint of its own; rows that repeat an id follow
+    each other in the order of a hash of their texts. An empty table gives an empty result.
     """
     work_root(spark)
     prints = in_order(read_documents(spark, root)).mapInArrow(compare_neighbours, PRINTS).checkpoint()
