@@ -20,6 +20,7 @@ from staybase.functions.exprs import month_start, timestamp_ntz
 from staybase.operators import (
     access,
     availability,
+    bundles,
     changes,
     components,
     forecast,
@@ -297,6 +298,10 @@ def weekend_availability(spark, root):
     return availability.weekend_availability(t, index, TODAY)
 
 
+def amenity_bundles(spark, root):
+    return bundles.amenity_bundles(_t(spark, root, ["listing", "listing_amenity", "amenity"]))
+
+
 # --- sketches, graph, models ------------------------------------------------------
 
 
