@@ -14,42 +14,64 @@ from staybase.sources.tables import Tables
 EARTH_KM = 6371.0
 
 
-def similar_listings(t: Tables, top: int = 5, min_shared: int = 2) -> DataFrame:
-    """For each listing the ``top`` others that share most of its guests.
-
-    Guests count once per listing. ``similarity`` is the number of guests of both
-    listings over the number of guests of either; equal ones are ranked by id. Pairs
-    come from guests with stays at several listings, so the work grows with the square
-    of the listings that one guest stayed at, not with that of a listing's guests.
-    """
-    visits = (
+def earning_visits(t: Tables) -> DataFrame:
+    """Which guest stayed at which known listing, once each."""
+    return (
         t["booking"]
         .where(is_earning() & F.col("guest_id").isNotNull())
         .select("guest_id", "listing_id")
         .distinct()
         .join(t["listing"].select("listing_id"), "listing_id", "left_semi")
     )
-    sizes = visits.groupBy("listing_id").agg(F.count("*").alias("guests"))
-    sized = spread_join(visits, sizes, ["listing_id"], ["guest_id"])
-    one = sized.select("guest_id", F.struct("listing_id", "guests").alias("a"))
-    other = sized.select("guest_id", F.struct("listing_id", "guests").alias("b"))
-    shared = (
-        one.join(other, "guest_id")
-        .where("a.listing_id < b.listing_id")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_guests"))
-        .where(F.col("shared_guests") >= min_shared)
-    )
+
+
+def listings_sharing_guests(visits: DataFrame) -> DataFrame:
+    """Every two listings that at least two guests stayed at: a, b and shared_guests.
+
+    ``visits`` has distinct rows of guest_id and listing_id; ``a`` and ``b`` hold a listing_id
+    and its number of guests, and a's id is the smaller. Pairs are formed by guests, but each
+    listing leaves out its busiest one, the guest with stays at most listings. No pair is lost by that:
+    of two shared guests the less busy one is the busiest of neither listing. So
+    an agency that booked everywhere forms no pairs; it is counted afterwards, by
+    looking up whether the busiest guest of one listing also stayed at the other.
+    """
+    busy = visits.groupBy("guest_id").agg(F.count("*").alias("stays"))
+    visits = spread_join(visits, busy, ["guest_id"], ["listing_id"])
+    busiest = F.max(F.struct("stays", "guest_id"))["guest_id"].alias("busiest")
+    listings = visits.groupBy("listing_id").agg(F.count("*").alias("guests"), busiest)
+    others = spread_join(visits, listings, ["listing_id"], ["guest_id"]).where("guest_id <> busiest")
+    one, other = (others.select("guest_id", F.struct("listing_id", "guests", "busiest").alias(side)) for side in "ab")
+    pairs = one.join(other, "guest_id").where("a.listing_id < b.listing_id").groupBy("a", "b").agg(F.count("*").alias("n"))
+    for guest_of, side in ("ab", "ba"):
+        stayed = visits.select(F.col("guest_id").alias("guest"), F.col("listing_id").alias("at"), F.lit(1).alias(f"busiest_of_{guest_of}"))
+        pairs = pairs.join(stayed, (F.col(f"{guest_of}.busiest") == F.col("guest")) & (F.col(f"{side}.listing_id") == F.col("at")), "left")
+        pairs = pairs.drop("guest", "at")
+    second = F.when(F.col("a.busiest") != F.col("b.busiest"), F.col("busiest_of_b"))
+    shared = F.col("n") + F.coalesce("busiest_of_a", F.lit(0)) + F.coalesce(second, F.lit(0))
+    sides = (F.struct(f"{side}.listing_id", f"{side}.guests").alias(side) for side in "ab")
+    return pairs.select(*sides, shared.alias("shared_guests")).where("shared_guests >= 2")
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``listings_sharing_guests`` twice, with either listing as ``a``."""
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared_guests"))
+
+
+def similar_listings(t: Tables, top: int = 5) -> DataFrame:
+    """For each listing the ``top`` others that share most of its guests, and at least two.
+
+    Guests count once per listing. ``similarity`` is the number of guests of both
+    listings over the number of guests of either; equal ones are ranked by id.
+    """
     either = F.col("a.guests") + F.col("b.guests") - F.col("shared_guests")
-    sides = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     rank = F.row_number().over(Window.partitionBy("listing_id").orderBy(F.desc("similarity"), "similar_listing_id"))
     return (
-        shared.select(sides.alias("side"), "shared_guests", (F.col("shared_guests") / either).alias("similarity"))
+        both_ways(listings_sharing_guests(earning_visits(t)))
         .select(
-            F.col("side.a.listing_id").alias("listing_id"),
-            F.col("side.b.listing_id").alias("similar_listing_id"),
+            F.col("a.listing_id").alias("listing_id"),
+            F.col("b.listing_id").alias("similar_listing_id"),
             "shared_guests",
-            "similarity",
+            (F.col("shared_guests") / either).alias("similarity"),
         )
         .withColumn("rank", rank)
         .where(F.col("rank") <= top)

@@ -30,6 +30,7 @@ from staybase.operators import (
     models,
     moves,
     neighbours,
+    recommendations,
     reports,
     sketches,
     stays,
@@ -51,6 +52,7 @@ from staybase.streaming import reports as stream_reports
 
 TODAY = dt.date(2026, 7, 1)
 NOW = dt.datetime(2026, 7, 1)
+LEARN_BEFORE = dt.date(2026, 1, 1)
 NEW_SINCE = dt.datetime(2026, 6, 1)
 PRICE_HISTORY = "listing_id bigint, price_per_night decimal(10,2), valid_from timestamp_ntz"
 
@@ -167,6 +169,10 @@ def similar_listings(spark, root):
     return neighbours.similar_listings(_t(spark, root, ["booking", "listing"]))
 
 
+def stay_recommendations(spark, root):
+    return recommendations.stay_recommendations(_t(spark, root, ["booking", "listing"]), learn_before=LEARN_BEFORE)
+
+
 def nearby_price_comparison(spark, root):
     return neighbours.nearby_price_comparison(_t(spark, root, ["listing", "property"]))
 

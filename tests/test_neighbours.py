@@ -42,3 +42,14 @@ def test_every_two_places_are_judged_by_their_distance(spark):
     want = {i: sum(km(a, b) <= 100 for b in places) - 1 for i, a in enumerate(places)}
     for cell_km in (5.0, 90.0):  # cells within reach as a whole, and cells larger than that
         assert {k: n for k, (n, _) in nearby(spark, places, cell_km=cell_km).items()} == want
+
+
+def test_shared_guests_are_counted_though_each_listing_leaves_out_its_busiest(spark):
+    draw = random.Random(5)
+    visits = {(0, n) for n in range(40)} | {(1, n) for n in range(0, 40, 2)}  # two agencies among the guests
+    visits |= {(draw.randrange(2, 30), draw.randrange(40)) for _ in range(150)}
+    guests = {n: {g for g, m in visits if m == n} for n in range(40)}
+    want = {(a, b): len(guests[a] & guests[b]) for a in guests for b in guests if a < b and len(guests[a] & guests[b]) > 1}
+    pairs = neighbours.listings_sharing_guests(spark.createDataFrame(sorted(visits), "guest_id long, listing_id long")).collect()
+    assert {(r.a.listing_id, r.b.listing_id): r.shared_guests for r in pairs} == want
+    assert all(r[side].guests == len(guests[r[side].listing_id]) for r in pairs for side in "ab")
