@@ -9,31 +9,16 @@ from pyspark.sql import functions as F
 
 from staybase.functions.exprs import is_active, is_earning, timestamp_ntz
 from staybase.functions.joins import spread_join
+from staybase.functions.places import ranked
 from staybase.operators.components import guest_listing_components
 from staybase.operators.neighbours import both_ways, listings_sharing_guests
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, work_root
 
 NEIGHBOURS = 20  # how many listings that share its guests speak for a listing
 PRIOR_GUESTS = 20  # added to a listing's guests, so that few shared ones prove little
 TASTE = 0.3  # how much shared guests weigh beside popularity; larger values found fewer later stays
 
 
-def ranked(rows: DataFrame, group: str, order: list) -> DataFrame:
-    """Number the rows of each group from 1 by ``order``, also where one group holds nearly all rows.
-
-    Rows are sorted over all tasks and numbered within each; then every number
-    grows by how many rows of the group earlier tasks hold.
-    """
-    columns = rows.columns
-    rows = rows.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
-    rows = rows.withColumn("task", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()).checkpoint()
-    tasks = rows.groupBy(group, "task").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    earlier = Window.partitionBy(group).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = tasks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).drop("n", "first")
-    numbered = spread_join(rows, tasks, [group, "task"], ["place"])
-    return numbered.select(*columns, (F.col("place") + F.col("before") + 1).alias("place"))
-
-
 def stay_recommendations(t: Tables, learn_before: dt.date, top: int = 10) -> DataFrame:
     """For each guest with an earning booking before ``learn_before``, the ``top`` active listings to stay at next.
 
@@ -44,6 +29,7 @@ def stay_recommendations(t: Tables, learn_before: dt.date, top: int = 10) -> Dat
     markets are not mixed. Equal scores are ranked by id. A guest gets fewer rows only if there
     are fewer active listings without a stay by them.
     """
+    work_root(t["booking"].sparkSession)
     known = is_earning() & F.col("guest_id").isNotNull() & (F.col("booking_date") < timestamp_ntz(learn_before))
     stays = t["booking"].where(known & F.col("listing_id").isNotNull()).select("guest_id", "listing_id").distinct().checkpoint()
     active = t["listing"].where(is_active()).select("listing_id").distinct()

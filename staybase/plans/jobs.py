@@ -30,6 +30,7 @@ from staybase.operators import (
     models,
     moves,
     neighbours,
+    rebooking,
     recommendations,
     reports,
     sketches,
@@ -304,6 +305,13 @@ def weekend_availability(spark, root):
     return availability.weekend_availability(t, index, TODAY)
 
 
+def rebooking_offers(spark, root):
+    """Other listings for coming stays that fell through, from an index of taken nights that is written first."""
+    t = _t(spark, root, ["booking", "cancellation", "listing", "property", "users"])
+    index = _write_read(spark, availability.availability_index(t), "availability_index")
+    return rebooking.rebooking_offers(t, index, TODAY)
+
+
 def amenity_bundles(spark, root):
     return bundles.amenity_bundles(_t(spark, root, ["listing", "listing_amenity", "amenity"]))
 

@@ -11,6 +11,7 @@ from staybase.operators import (
     insights_sql,
     marts_sql,
     neighbours_sql,
+    rebooking_sql,
     timing_sql,
 )
 from staybase.plans import jobs, store_sql
@@ -21,6 +22,7 @@ from tests.conftest import data_dir
 CASES = {
     "visible_bookings": access_sql.VISIBLE_BOOKINGS,
     "weekend_availability": availability_sql.WEEKEND_AVAILABILITY,
+    "rebooking_offers": rebooking_sql.REBOOKING_OFFERS,
     "cancellation_timing": timing_sql.CANCELLATION_TIMING,
     "listing_versions": store_sql.LISTING_VERSIONS,
     "stream_booking_bursts": stream_sql.STREAM_BOOKING_BURSTS,

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from staybase.operators.recommendations import ranked, stay_recommendations
+from staybase.functions.places import ranked
+from staybase.operators.recommendations import stay_recommendations
 from staybase.plans import jobs
 from staybase.sources.specs import SPECS
 from staybase.sources.tables import load_table, table_path
