@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import is_active, is_earning, ratio2
 from staybase.functions.joins import spread_join
-from staybase.sources.tables import Tables
+from staybase.sources.tables import Tables, work_root
 
 EARTH_KM = 6371.0
+SMALLEST_KM = 0.001  # smaller cells aren't cut further
 
 
 def earning_visits(t: Tables) -> DataFrame:
@@ -79,64 +80,84 @@ def similar_listings(t: Tables, top: int = 5) -> DataFrame:
     )
 
 
-def nearby_price_comparison(t: Tables, within_km: float = 100.0, cell_km: float = 5.0) -> DataFrame:
+def nearby_price_comparison(t: Tables, within_km: float = 100.0, cell_km: float = 5.0, compared: int = 10_000) -> DataFrame:
     """Each active listing's price beside the mean of the active listings of other properties around it.
 
     Places are points in space and distances are those through the earth, so neither
     the 180th meridian nor the poles are special. Space is cut into small cells. A cell
-    that lies wholly within reach of another counts by its totals; only places
-    in cells at the edge of the reach are compared one by one. A crowded city
-    thus costs its number of cells, not the square of its listings.
+    that lies wholly within reach of another counts by its totals. Of two cells at the edge of
+    the reach, the places are compared one by one if that takes at most ``compared``
+    comparisons; otherwise both are cut into halves along each side, again and again. So neither
+    a crowded city nor two of them just within reach cost the product of their listings.
     """
+    work_root(t["property"].sparkSession)
     reach = 2 * EARTH_KM * math.sin(within_km / (2 * EARTH_KM))
-    diagonal = cell_km * math.sqrt(3)
-    block = math.ceil((reach + diagonal) / cell_km)
+    block = math.ceil((reach + cell_km * math.sqrt(3)) / cell_km)
     lat, lon = (F.radians(F.col(c).cast("double")) for c in ("latitude", "longitude"))
     point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     places = (
         t["property"]
         .where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
         .select("property_id", *[(p * EARTH_KM).alias(k) for k, p in point.items()])
-        .withColumn("cell", F.struct(*[F.floor(F.col(k) / cell_km).alias(k) for k in point]))
     )
     active = t["listing"].where(is_active()).select("listing_id", "property_id", "price_per_night")
-    totals = [F.sum(c).alias(c) for c in ("n", "priced", "total")]
+    sums = ("n", "priced", "total")
+    totals = [F.sum(c).cast("decimal(30,2)").alias(c) for c in sums]
     price = F.col("price_per_night")
     offers = (
         active.groupBy("property_id")
         .agg(F.count("*").alias("n"), F.count(price).alias("priced"), F.coalesce(F.sum(price), F.lit(0)).cast("decimal(30,2)").alias("total"))
         .join(places, "property_id")
+        .checkpoint()
     )
-    cells = offers.groupBy("cell").agg(*totals)
 
-    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    asking = cells.select("cell")
+    def cell(size: float) -> Column:
+        return F.struct(*[F.floor(F.col(k) / size).alias(k) for k in point])
+
+    size = cell_km
+    cells = offers.groupBy(cell(size).alias("cell")).agg(*totals, F.count("*").alias("places"))
+    asking = cells.select("cell", F.col("places").alias("asking"))
     for k in point:
-        asking = asking.withColumn(f"step_{k}", F.explode(steps))
-    asking = asking.select("cell", *[(F.floor(F.col(f"cell.{k}") / block) + F.col(f"step_{k}")).alias(f"block_{k}") for k in point])
-    there = cells.select(F.col("cell").alias("other"), "n", "priced", "total", *[F.floor(F.col(f"cell.{k}") / block).alias(f"block_{k}") for k in point])
-    apart = F.sqrt(sum((F.col(f"cell.{k}") - F.col(f"other.{k}")) ** 2 for k in point)) * cell_km
-    met = asking.join(there, [f"block_{k}" for k in point]).withColumn("apart", apart)
-
-    inside = F.col("apart") + diagonal <= reach
-    by_cell = met.where(inside).groupBy("cell").agg(*totals)
-    edge = met.where(~inside & (F.col("apart") <= reach + diagonal)).select("cell", "other")
-    here = offers.select("cell", F.col("property_id").alias("here"), *[F.col(k).alias(f"here_{k}") for k in point])
-    far = offers.withColumnRenamed("cell", "other")
+        around = [F.floor(F.col(f"cell.{k}") / block) + i for i in (-1, 0, 1)]
+        asking = asking.withColumn(f"block_{k}", F.explode(F.array(*around)))
+    there = cells.select(*[F.floor(F.col(f"cell.{k}") / block).alias(f"block_{k}") for k in point], F.col("cell").alias("other"), "places", *sums)
+    pairs = asking.join(there, [f"block_{k}" for k in point])
+
+    # a property isn't near itself, so its own listings go where its cell counts by totals
+    near = offers.select("property_id", *[F.lit(0).cast("decimal(30,2)").alias(c) for c in sums])
     distance = F.sqrt(sum((F.col(k) - F.col(f"here_{k}")) ** 2 for k in point))
-    by_place = (
-        edge.join(here, "cell")
-        .join(far, "other")
-        .where((distance <= reach) & (F.col("here") != F.col("property_id")))
-        .groupBy(F.col("here").alias("property_id"))
-        .agg(*totals)
-    )
+    while True:
+        diagonal = size * math.sqrt(3)
+        apart = F.sqrt(sum((F.col(f"cell.{k}") - F.col(f"other.{k}")) ** 2 for k in point)) * size
+        pairs = pairs.withColumn("apart", apart).where(F.col("apart") <= reach + diagonal).checkpoint()
+        inside = F.col("apart") + diagonal <= reach
+        own = F.bool_or(F.col("cell") == F.col("other")).alias("own")
+        by_cell = pairs.where(inside).groupBy("cell").agg(*totals, own).select("cell", "own", *[F.col(c).alias(f"cell_{c}") for c in sums])
+        counted = spread_join(offers.withColumn("cell", cell(size)), by_cell, ["cell"], ["property_id"])
+        others = [(F.col(f"cell_{c}") - F.when(F.col("own"), F.col(c)).otherwise(0)).cast("decimal(30,2)").alias(c) for c in sums]
+        near = near.unionByName(counted.select("property_id", *others))
+
+        few = F.col("asking") * F.col("places") <= compared
+        if size < SMALLEST_KM:
+            few = F.lit(True)
+        edge = pairs.where(~inside & few).select("cell", "other")
+        here = offers.select(cell(size).alias("cell"), F.col("property_id").alias("here"), *[F.col(k).alias(f"here_{k}") for k in point])
+        by_place = (
+            edge.join(here, "cell")
+            .join(offers.withColumn("other", cell(size)), "other")
+            .where((distance <= reach) & (F.col("here") != F.col("property_id")))
+            .groupBy(F.col("here").alias("property_id"))
+            .agg(*totals)
+        )
+        near = near.unionByName(by_place)
+        crowded = pairs.where(~inside & ~few).select(F.col("cell").alias("from"), F.col("other").alias("to"))
+        if crowded.isEmpty():
+            break
+        halves = offers.groupBy(cell(size).alias("whole"), cell(size / 2).alias("cell")).agg(*totals, F.count("*").alias("places"))
+        asking = halves.select(F.col("whole").alias("from"), "cell", F.col("places").alias("asking"))
+        pairs = crowded.join(asking, "from").join(halves.withColumnsRenamed({"whole": "to", "cell": "other"}), "to").drop("from", "to")
+        size /= 2
 
-    own_cell_inside = F.lit(diagonal <= reach)  # then the cell's totals hold the property's own listings
-    near = offers.select("property_id", "cell", *[F.when(own_cell_inside, -F.col(c)).otherwise(0).alias(c) for c in ("n", "priced", "total")])
-    near = near.join(by_cell.select("cell", *[F.col(c).alias(f"cell_{c}") for c in ("n", "priced", "total")]), "cell", "left")
-    near = near.select("property_id", *[(F.col(c) + F.coalesce(f"cell_{c}", F.lit(0))).cast("decimal(30,2)").alias(c) for c in ("n", "priced", "total")])
-    near = near.unionByName(by_place.select("property_id", *[F.col(c).cast("decimal(30,2)").alias(c) for c in ("n", "priced", "total")]))
     near = near.groupBy("property_id").agg(*totals)
     return active.join(near, "property_id").select(
         "listing_id",

@@ -40,8 +40,17 @@ def test_every_two_places_are_judged_by_their_distance(spark):
         return 6371 * math.acos(min(1, math.sin(la) * math.sin(ma) + math.cos(la) * math.cos(ma) * math.cos(lo - mo)))
 
     want = {i: sum(km(a, b) <= 100 for b in places) - 1 for i, a in enumerate(places)}
-    for cell_km in (5.0, 90.0):  # cells within reach as a whole, and cells larger than that
-        assert {k: n for k, (n, _) in nearby(spark, places, cell_km=cell_km).items()} == want
+    # cells within reach as a whole, cells larger than that, and cells cut into halves a few times
+    for options in ({"cell_km": 5.0}, {"cell_km": 90.0}, {"cell_km": 90.0, "compared": 200}):
+        assert {k: n for k, (n, _) in nearby(spark, places, **options).items()} == want
+
+
+def test_crowded_places_at_the_edge_of_the_reach(spark):
+    """Many properties at one point each, about 100 km apart: cut to the smallest cells, then compared."""
+    near, far = D("0.899321"), D("0.899322")  # 99.99994 and 100.00005 km north of the first place
+    places = [(D(0), D(0), D("1.00"))] * 12 + [(near, D(0), D("4.00"))] * 7 + [(far, D(0), D("9.00"))] * 5
+    found = nearby(spark, places, compared=3)
+    assert [found[i] for i in (0, 12, 19)] == [(11 + 7, D("2.17")), (12 + 6 + 5, D("3.52")), (7 + 4, D("5.82"))]
 
 
 def test_shared_guests_are_counted_though_each_listing_leaves_out_its_busiest(spark):
