@@ -11,9 +11,10 @@ Three shapes:
   folder per micro-batch; a listing snapshot overlays them on read.
 - ``AggregateFeed``: de-duplicate rows on their key with checkpointed state,
   aggregate on a natural key (month, listing, status...) and, after every
-  trigger, write the complete aggregate as a new snapshot folder and log it
-  with its epoch. A replayed epoch writes an equal snapshot; nothing is
-  overwritten, and readers take the latest logged one.
+  trigger, write the groups that changed to a new folder and log it with its
+  epoch. Readers take the newest row of each group. A new folder is merged with those
+  before it while they aren't much larger, so few are read and a row is
+  rewritten a few times at most. A replayed epoch writes equal rows; nothing is overwritten.
   The state holds one entry per seen key: no row is ever dropped for being
   late, which a watermark would do.
 """
@@ -23,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,6 +33,8 @@ from staybase.operators.changes import mark_listings_booked
 from staybase.sources.specs import SPECS
 from staybase.sources.tables import load_table, read_if_present
 
+LOG = "epoch long, since long, n long, path string"  # a folder with n rows of the epochs from since to epoch
+
 
 def stream_source(spark: SparkSession, name: str, path: str, max_files: int | None = None) -> DataFrame:
     """Arriving files of table ``name`` under ``path``, with the declared schema."""
@@ -96,13 +99,14 @@ def listings_booked(
 
 
 class AggregateFeed:
-    """A checkpointed streaming aggregate written as one snapshot per epoch.
+    """A checkpointed streaming aggregate of which each epoch writes what changed.
 
     ``prepare`` turns the stream into rows to aggregate (filters, derived
     keys); rows are de-duplicated on ``dedup_keys`` with state, grouped by
     ``group_keys`` and aggregated with ``aggs``. Callers turn ``current()``
     into the published result with a batch job (for instance joining
-    dimension tables onto per-listing state).
+    dimension tables onto per-listing state). ``whole`` has every epoch write all groups,
+    which session windows need: a late row can make two of them one.
     """
 
     def __init__(
@@ -113,6 +117,7 @@ class AggregateFeed:
         group_keys: Sequence,
         aggs: Sequence,
         prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+        whole: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -120,19 +125,49 @@ class AggregateFeed:
         self.group_keys = list(group_keys)
         self.aggs = list(aggs)
         self.prepare = prepare
+        self.whole = whole
         self.arriving: StructType | None = None
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    def _parts(self, before: int | None = None) -> list[Row]:
+        """The logged folders that together hold all epochs, or those ``before`` one, newest first."""
+        log = read_if_present(lambda: self.spark.read.schema(LOG).parquet(f"{self.root}/log"))
+        parts: list[Row] = []
+        for part in sorted(log.collect() if log else [], key=lambda r: (r["epoch"], r["path"]), reverse=True):
+            if part["epoch"] < (parts[-1]["since"] if parts else part["epoch"] + 1 if before is None else before):
+                parts.append(part)
+        return parts
+
+    def _newest(self, paths: list[str]) -> DataFrame:
+        """The newest row of each group in some folders, with the epoch that wrote it."""
+        rows = self.spark.read.parquet(*paths)
+        if self.whole or len(paths) == 1:
+            return rows
+        values = [c for c in rows.columns if c not in self.group_keys]
+        newest = F.max_by(F.struct(*values), "epoch").alias("newest")
+        return rows.groupBy(*self.group_keys).agg(newest).select(*self.group_keys, "newest.*")
+
     def _write_epoch(self, batch: DataFrame, epoch: int) -> None:
         # a new folder per attempt; the log row written after it says which folder counts
-        path = f"{self.root}/snapshots/epoch={epoch}-{uuid.uuid4().hex[:12]}"
-        batch.write.parquet(path)
-        self.spark.createDataFrame([(int(epoch), path)], "epoch long, path string").write.mode("append").parquet(
-            f"{self.root}/log"
-        )
+        def write(rows: DataFrame) -> tuple[str, int]:
+            path = f"{self.root}/changes/epoch={epoch}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(path)
+            return path, self.spark.read.parquet(path).count()
+
+        path, n = write(batch.withColumn("epoch", F.lit(epoch).cast("long")))
+        since, merged, together = epoch, [path], n
+        for part in [] if self.whole else self._parts(before=epoch):
+            if part["n"] > 2 * together:
+                break
+            since, together = part["since"], together + part["n"]
+            merged.append(part["path"])
+        if len(merged) > 1:
+            path, n = write(self._newest(merged))
+        entry = (epoch, 0 if self.whole else since, n, path)
+        self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         distinct = self.prepare(rows).dropDuplicates(self.dedup_keys)
@@ -140,7 +175,7 @@ class AggregateFeed:
 
     def _writer(self, stream: DataFrame):
         self.arriving = stream.schema
-        return self._aggregate(stream).writeStream.outputMode("complete").foreachBatch(self._write_epoch)
+        return self._aggregate(stream).writeStream.outputMode("complete" if self.whole else "update").foreachBatch(self._write_epoch)
 
     def run(self, stream: DataFrame) -> None:
         """Consume everything available now, updating state and the snapshot."""
@@ -155,8 +190,7 @@ class AggregateFeed:
 
         None if the feed hasn't seen a stream yet, so that the columns aren't known.
         """
-        log = read_if_present(lambda: self.spark.read.parquet(f"{self.root}/log"))
-        if log is None:  # nothing written yet
+        parts = self._parts()
+        if not parts:  # nothing written yet
             return self._aggregate(self.spark.createDataFrame([], self.arriving)) if self.arriving else None
-        latest = log.agg(F.max(F.struct("epoch", "path")).alias("m")).first()["m"]
-        return self.spark.read.parquet(latest["path"])
+        return self._newest([p["path"] for p in parts]).drop("epoch")

@@ -135,6 +135,7 @@ def stream_booking_bursts(spark: SparkSession, source: str, root: str, gap: str
             F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"),
         ],
         prepare=lambda s: s.where("guest_id is not null").select("booking_id", "guest_id", "booking_date", "listing_id", "total_amount"),
+        whole=True,
     )
     feed.run(stream_source(spark, "booking", source))
     return feed.current().where(F.col("bookings") >= least).drop("session_window")

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from staybase.operators import changes, reports
 from staybase.sources.specs import SPECS
@@ -84,7 +85,6 @@ def test_mark_booked_is_idempotent_and_order_free(spark):
 
 def test_continuous_feed_publishes_while_running(spark):
     from staybase.streaming.feeds import AggregateFeed, stream_source
-    from pyspark.sql import functions as F
 
     src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     for i, c in enumerate(_arrivals("payment", 2)):
@@ -121,3 +121,27 @@ def test_bursts_are_the_same_for_any_division_and_after_restarts(spark):
             got = stream_reports.stream_booking_bursts(spark, src, work, gap="240 hours", least=2)
         found.append(norm_rows(got.collect()))
     assert sorted(found[0]) == sorted(found[1]) and found[0]
+
+
+def test_a_trigger_writes_what_changed_and_folders_are_merged(spark):
+    def feed(root):
+        return feeds.AggregateFeed(spark, root, ["payment_id"], ["booking_id"], [F.count("*").alias("n"), F.max("amount").alias("most")])
+
+    table = pq.read_table(table_path(data_dir("sf0.001"), "payment"))
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    cuts = [0, table.num_rows - 60, *range(table.num_rows - 50, table.num_rows + 1, 10)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        _land(src, table.slice(a, b - a), i)
+        running = feed(work)
+        running.run(feeds.stream_source(spark, "payment", src))
+    parts = running._parts()
+    sizes = [p["n"] for p in parts]
+    assert sizes[-1] > 100 and sum(sizes[:-1]) <= 60 and len(sizes) < 5  # the large first folder was left alone
+    rows = load_table(spark, SPECS["payment"], src).dropDuplicates(["payment_id"])
+    want = [tuple(r) for r in rows.groupBy("booking_id").agg(F.count("*"), F.max("amount")).collect()]
+    assert_same(running.current(), want)
+
+    # an epoch that was logged but not finished runs again: its rows count once
+    last = parts[0]["epoch"]
+    running._write_epoch(running.current(), last)
+    assert_same(running.current(), want)
