@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,12 @@ from staybase.sources.tables import Tables, work_root
 
 EARTH_KM = 6371.0
 SMALLEST_KM = 0.001  # smaller cells aren't cut further
+CROWD = 100_000  # a guest with more stays than this forms no pairs for the listings where it is the busiest
+BLOCK = 4_000_000  # pairs that a task forms at a time
+
+Alike = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+PAIRS = pa.schema([(c, pa.int64()) for c in ("listing_id", "guests", "other", "other_guests", "shared_guests")] + [("alike", pa.float64())])
+SIDES = (("a", "listing_id", "guests"), ("b", "other", "other_guests"))
 
 
 def earning_visits(t: Tables) -> DataFrame:
@@ -26,31 +36,14 @@ def earning_visits(t: Tables) -> DataFrame:
     )
 
 
-def listings_sharing_guests(visits: DataFrame) -> DataFrame:
+def listings_sharing_guests(visits: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every two listings that at least two guests stayed at: a, b and shared_guests.
 
     ``visits`` has distinct rows of guest_id and listing_id; ``a`` and ``b`` hold a listing_id
-    and its number of guests, and a's id is the smaller. Pairs are formed by guests, but each
-    listing leaves out its busiest one, the guest with stays at most listings. No pair is lost by that:
-    of two shared guests the less busy one is the busiest of neither listing. So
-    an agency that booked everywhere forms no pairs; it is counted afterwards, by
-    looking up whether the busiest guest of one listing also stayed at the other.
+    and its number of guests, and a's id is the smaller.
     """
-    busy = visits.groupBy("guest_id").agg(F.count("*").alias("stays"))
-    visits = spread_join(visits, busy, ["guest_id"], ["listing_id"])
-    busiest = F.max(F.struct("stays", "guest_id"))["guest_id"].alias("busiest")
-    listings = visits.groupBy("listing_id").agg(F.count("*").alias("guests"), busiest)
-    others = spread_join(visits, listings, ["listing_id"], ["guest_id"]).where("guest_id <> busiest")
-    one, other = (others.select("guest_id", F.struct("listing_id", "guests", "busiest").alias(side)) for side in "ab")
-    pairs = one.join(other, "guest_id").where("a.listing_id < b.listing_id").groupBy("a", "b").agg(F.count("*").alias("n"))
-    for guest_of, side in ("ab", "ba"):
-        stayed = visits.select(F.col("guest_id").alias("guest"), F.col("listing_id").alias("at"), F.lit(1).alias(f"busiest_of_{guest_of}"))
-        pairs = pairs.join(stayed, (F.col(f"{guest_of}.busiest") == F.col("guest")) & (F.col(f"{side}.listing_id") == F.col("at")), "left")
-        pairs = pairs.drop("guest", "at")
-    second = F.when(F.col("a.busiest") != F.col("b.busiest"), F.col("busiest_of_b"))
-    shared = F.col("n") + F.coalesce("busiest_of_a", F.lit(0)) + F.coalesce(second, F.lit(0))
-    sides = (F.struct(f"{side}.listing_id", f"{side}.guests").alias(side) for side in "ab")
-    return pairs.select(*sides, shared.alias("shared_guests")).where("shared_guests >= 2")
+    sides = (F.struct(F.col(x).alias("listing_id"), F.col(n).alias("guests")).alias(side) for side, x, n in SIDES)
+    return _compared(visits, crowd=crowd).select(*sides, "shared_guests")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -58,26 +51,132 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared_guests"))
 
 
+def closest_listings(visits: DataFrame, alike: Alike, top: int, others: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
+    """For each listing the ``top`` others most ``alike`` of those that share at least two guests with it.
+
+    ``alike`` takes the shared guests, the listing's guests and the other's guests, as arrays. Equal
+    ones are ranked by the other's id. ``others`` names the listings that may be found; all by default.
+    """
+    rank = F.row_number().over(Window.partitionBy("listing_id").orderBy(F.desc("alike"), "other"))
+    return _compared(visits, alike, top, others, crowd).withColumn("rank", rank).where(F.col("rank") <= top)
+
+
+def _compared(visits: DataFrame, alike: Alike | None = None, top: int = 0, others: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
+    """Count the guests that listings share, in tiles of one group of listings against another.
+
+    Pairs of listings are counted where they are formed and are never shuffled, since most share one guest only:
+    a tile gives the pairs that share two or, with ``alike``, the ``top`` of each listing in it.
+    What is shuffled are the visits, once for each tile that they belong to.
+
+    A guest with more than ``crowd`` stays, such as an agency that books everywhere, would
+    form too many pairs. So each listing leaves out its busiest guest if that is one. No pair is
+    lost by that: of two shared guests the less busy one is left out by neither listing. The
+    guests left out are looked up afterwards for the pairs formed by others.
+    """
+    work_root(visits.sparkSession)
+    busy = visits.groupBy("guest_id").agg(F.count("*").alias("stays")).where(F.col("stays") > crowd)
+    left_out = F.max(F.when(F.col("stays").isNotNull(), F.struct("stays", "guest_id")))["guest_id"].alias("left_out")
+    listings = (
+        visits.join(F.broadcast(busy), "guest_id", "left")
+        .groupBy("listing_id")
+        .agg(F.collect_list("guest_id").alias("guest_ids"), left_out)
+        .checkpoint()
+    )
+    total = listings.agg(F.sum(F.size("guest_ids"))).first()[0] or 0
+    down = max(min(16, 1 + total // 50_000), total // 4_000_000)
+    across = max(min(4, 1 + total // 500_000), total // 12_000_000)
+    row, column = (F.pmod(F.xxhash64(F.lit(side), "listing_id"), F.lit(n)) for side, n in (("row", down), ("column", across)))
+    found = listings if others is None else listings.join(others, "listing_id", "left_semi")
+    rows = listings.select("*", F.lit(True).alias("is_row"), F.explode(F.transform(F.sequence(F.lit(0), F.lit(across - 1)), lambda c: row * across + c)).alias("tile"))
+    columns = found.select("*", F.lit(False).alias("is_row"), F.explode(F.transform(F.sequence(F.lit(0), F.lit(down - 1)), lambda r: r * across + column)).alias("tile"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(_shared_in_tile(tile, alike, top)), PAIRS)
+
+    # more partitions than tiles, so that few tasks get two of them
+    return rows.unionByName(columns).repartition(3 * down * across, "tile").groupBy("tile").applyInArrow(compare, ", ".join(f"{f.name} {'double' if f.name == 'alike' else 'long'}" for f in PAIRS))
+
+
+def _shared_in_tile(tile: pa.Table, alike: Alike | None, top: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of a tile's row listings and column listings with at least two shared guests."""
+    is_row = tile["is_row"].to_numpy()
+    ids, sizes, lefts, at, guests = [], [], [], [], []
+    for side in (is_row, ~is_row):
+        part = tile.filter(pa.array(side)).combine_chunks()
+        ids.append(part["listing_id"].to_numpy())
+        sizes.append(pc.list_value_length(part["guest_ids"]).to_numpy().astype(np.int64))
+        at.append(np.repeat(np.arange(len(part)), sizes[-1]))
+        guests.append(pc.list_flatten(part["guest_ids"]).to_numpy())
+        lefts.append((part["left_out"].is_valid().to_numpy(), part["left_out"].fill_null(0).to_numpy()))
+    if not len(ids[0]) or not len(ids[1]):
+        return
+
+    # which listings the guests left out stayed at; the last line is for listings that leave out none
+    crowd = np.unique(np.concatenate([guest[known] for known, guest in lefts]))
+    stayed, left = [], []
+    for side, (known, guest) in enumerate(lefts):
+        stayed.append(np.zeros((len(crowd) + 1, len(ids[side])), bool))
+        left.append(np.where(known, np.searchsorted(crowd, guest), len(crowd)))
+        if len(crowd):
+            of_crowd = np.isin(guests[side], crowd)
+            stayed[side][np.searchsorted(crowd, guests[side][of_crowd]), at[side][of_crowd]] = True
+            formed = ~(known[at[side]] & (guests[side] == guest[at[side]]))
+            at[side], guests[side] = at[side][formed], guests[side][formed]
+
+    order = np.argsort(guests[1])
+    stays_at = at[1][order]
+    known, first, stays = np.unique(guests[1][order], return_index=True, return_counts=True)
+    place = np.searchsorted(known, guests[0])
+    met = np.append(known, 0)[place] == guests[0]
+    met &= place < len(known)
+    at_row, first, stays = at[0][met], first[place[met]], stays[place[met]]
+    ends = np.append(0, np.cumsum(stays))
+    begin = 0
+    while begin < len(at_row):
+        # whole rows, as many as form a block of pairs at most, but at least one
+        fits = np.searchsorted(ends, ends[begin] + BLOCK, "right") - 1
+        end = fits if fits == len(at_row) else np.searchsorted(at_row, at_row[fits], "left")
+        if end <= begin:
+            end = np.searchsorted(at_row, at_row[begin], "right")
+        n = stays[begin:end]
+        column = stays_at[np.arange(ends[end] - ends[begin]) + np.repeat(first[begin:end] - ends[begin:end] + ends[begin], n)]
+        pair = np.sort(np.repeat(at_row[begin:end] * len(ids[1]), n) + column)
+        begin = end
+        starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+        shared = np.diff(np.append(starts, len(pair)))
+        if not len(crowd):
+            starts, shared = starts[shared > 1], shared[shared > 1]
+        a, b = np.divmod(pair[starts], len(ids[1]))
+        if len(crowd):
+            shared = shared + stayed[1][left[0][a], b] + (stayed[0][left[1][b], a] & (left[0][a] != left[1][b]))
+        keep = (shared > 1) & ((ids[0][a] < ids[1][b]) if alike is None else (ids[0][a] != ids[1][b]))
+        a, b, shared = a[keep], b[keep], shared[keep]
+        score = np.zeros(len(a)) if alike is None else alike(shared, sizes[0][a], sizes[1][b])
+        if alike is not None and len(a):
+            # first all that are as good as the last one wanted, then those sorted with their ids
+            falling = a - score / (2 * score.max())
+            _, start, n = np.unique(a, return_index=True, return_counts=True)
+            keep = falling <= np.repeat(np.sort(falling)[start + np.minimum(n, top) - 1], n)
+            a, b, shared, score = a[keep], b[keep], shared[keep], score[keep]
+            order = np.lexsort((ids[1][b], -score, a))
+            _, start, n = np.unique(a, return_index=True, return_counts=True)
+            order = order[np.arange(len(a)) - np.repeat(start, n) < top]
+            a, b, shared, score = a[order], b[order], shared[order], score[order]
+        yield pa.record_batch([ids[0][a], sizes[0][a], ids[1][b], sizes[1][b], shared, score], schema=PAIRS)
+
+
+def _jaccard(shared, guests, other_guests):
+    return shared / (guests + other_guests - shared)
+
+
 def similar_listings(t: Tables, top: int = 5) -> DataFrame:
     """For each listing the ``top`` others that share most of its guests, and at least two.
 
     Guests count once per listing. ``similarity`` is the number of guests of both
     listings over the number of guests of either; equal ones are ranked by id.
     """
-    either = F.col("a.guests") + F.col("b.guests") - F.col("shared_guests")
-    rank = F.row_number().over(Window.partitionBy("listing_id").orderBy(F.desc("similarity"), "similar_listing_id"))
-    return (
-        both_ways(listings_sharing_guests(earning_visits(t)))
-        .select(
-            F.col("a.listing_id").alias("listing_id"),
-            F.col("b.listing_id").alias("similar_listing_id"),
-            "shared_guests",
-            (F.col("shared_guests") / either).alias("similarity"),
-        )
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= top)
-        .select("listing_id", "rank", "similar_listing_id", "shared_guests", "similarity")
-    )
+    found = closest_listings(earning_visits(t), _jaccard, top)
+    return found.select("listing_id", "rank", F.col("other").alias("similar_listing_id"), "shared_guests", F.col("alike").alias("similarity"))
 
 
 def nearby_price_comparison(t: Tables, within_km: float = 100.0, cell_km: float = 5.0, compared: int = 10_000) -> DataFrame:

@@ -62,3 +62,20 @@ def test_shared_guests_are_counted_though_each_listing_leaves_out_its_busiest(sp
     pairs = neighbours.listings_sharing_guests(spark.createDataFrame(sorted(visits), "guest_id long, listing_id long")).collect()
     assert {(r.a.listing_id, r.b.listing_id): r.shared_guests for r in pairs} == want
     assert all(r[side].guests == len(guests[r[side].listing_id]) for r in pairs for side in "ab")
+
+
+def test_the_closest_listings_are_found_whether_or_not_agencies_form_pairs(spark):
+    draw = random.Random(7)
+    visits = {(0, n) for n in range(60)} | {(1, n) for n in range(0, 60, 2)}  # two agencies among the guests
+    visits |= {(draw.randrange(2, 40), draw.randrange(60)) for _ in range(260)}
+    guests = {n: {g for g, m in visits if m == n} for n in range(60)}
+    want = {}
+    for a in guests:
+        shared = {b: len(guests[a] & guests[b]) for b in guests if b % 3 and b != a}
+        found = sorted((-n / len(guests[a] | guests[b]), b, n) for b, n in shared.items() if n > 1)[:4]
+        want |= {(a, rank): (b, n, -score) for rank, (score, b, n) in enumerate(found, 1)}
+    rows = spark.createDataFrame(sorted(visits), "guest_id long, listing_id long")
+    others = spark.createDataFrame([(n,) for n in guests if n % 3], "listing_id long")
+    for crowd in (20, 1000):
+        closest = neighbours.closest_listings(rows, lambda n, a, b: n / (a + b - n), 4, others, crowd).collect()
+        assert {(r.listing_id, r.rank): (r.other, r.shared_guests, r.alike) for r in closest} == want
