@@ -46,11 +46,6 @@ def listings_sharing_guests(visits: DataFrame, crowd: int = CROWD) -> DataFrame:
     return _compared(visits, crowd=crowd).select(*sides, "shared_guests")
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair of ``listings_sharing_guests`` twice, with either listing as ``a``."""
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared_guests"))
-
-
 def closest_listings(visits: DataFrame, alike: Alike, top: int, others: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
     """For each listing the ``top`` others most ``alike`` of those that share at least two guests with it.
 
