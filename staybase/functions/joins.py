@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 500_000
+
+
+def deal_out(df: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+    """Deal the rows of ``df`` out by ``keys`` to tasks of about ``TASK_ROWS`` rows.
+
+    Adaptive execution merges partitions by their bytes. Ids compress so well that it
+    would leave a large table's to one task, which then needs memory for all of them. The rows are
+    counted, so ``df`` should be a stored table; ``rows`` states another number to plan for.
+    """
+    return df.repartition(1 + (df.count() if rows is None else rows) // TASK_ROWS, *keys)
+
 
 def spread_join(
     large: DataFrame, small: DataFrame, keys: list[str], by: list[str], how: str = "inner", salts: int = 16

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybase.functions.exprs import key_text
-from staybase.functions.joins import spread_join
+from staybase.functions.joins import TASK_ROWS, deal_out, spread_join
 from staybase.sources.specs import SPECS, TableSpec
 from staybase.sources.tables import Tables
 
@@ -143,7 +143,8 @@ def check_text_lengths(t: Tables) -> DataFrame:
 
 def repeated_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys without a NULL part that two or more rows hold."""
-    counts = df.where(~has_null(spec.key)).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"))
+    keys = deal_out(df.select(*spec.key), list(spec.key))
+    counts = keys.where(~has_null(spec.key)).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") > 1).drop("n")
 
 
@@ -173,7 +174,7 @@ def keys_sharing(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
 
     Any number of keys may share one value.
     """
-    pairs = df.where(F.col(column).isNotNull()).select(*spec.key, column).distinct()
+    pairs = deal_out(df.select(*spec.key, column), list(spec.key)).where(F.col(column).isNotNull()).distinct()
     shared = pairs.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return spread_join(pairs, shared.select(column), [column], list(spec.key), "left_semi").select(*spec.key)
 
@@ -205,7 +206,11 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
 
 def keys_without_parent(df: DataFrame, spec: TableSpec, column: str, parents: DataFrame) -> DataFrame:
     """The keys of the rows whose non-NULL ``column`` isn't in the column of that name in ``parents``."""
-    return df.select(*spec.key, column).where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    children, known = df.select(*spec.key, column), parents.count()
+    if known > TASK_ROWS:  # fewer are sent to all tasks
+        rows = known + children.count()
+        children, parents = deal_out(children, [column], rows), deal_out(parents, [column], rows)
+    return children.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
 
 
 def reference_violations(t: Tables, table: str, column: str, parent: str, parent_column: str) -> DataFrame:

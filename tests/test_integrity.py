@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from staybase.functions import joins
 from staybase.operators import integrity, integrity_sql
 from staybase.sources.specs import SPECS
 from staybase.sources.tables import load_tables
@@ -101,3 +103,14 @@ def test_violations_of_a_table_ignore_unrelated_tables(spark):
         a = sorted(tuple(r) for r in integrity.table_violations(t, table).collect())
         b = sorted(tuple(r) for r in integrity.table_violations(cut, table).collect())
         assert a == b and a
+
+
+def _tasks(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_keys_of_a_large_table_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    users = spark.range(2000).select((F.col("id") % 1000).alias("user_id"))
+    repeated = integrity.repeated_keys(users, SPECS["users"])
+    assert repeated.count() == 1000 and _tasks(repeated) > 3
