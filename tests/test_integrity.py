@@ -114,3 +114,12 @@ def test_keys_of_a_large_table_are_compared_in_many_tasks(spark, monkeypatch):
     users = spark.range(2000).select((F.col("id") % 1000).alias("user_id"))
     repeated = integrity.repeated_keys(users, SPECS["users"])
     assert repeated.count() == 1000 and _tasks(repeated) > 3
+
+
+def test_references_to_a_large_table_are_compared_in_many_tasks(spark, monkeypatch):
+    for module in (joins, integrity):
+        monkeypatch.setattr(module, "TASK_ROWS", 300)
+    guests = spark.range(2000).select(F.col("id").alias("user_id"))
+    users = spark.range(1000).select(F.col("id").alias("user_id"))
+    missing = integrity.keys_without_parent(guests, SPECS["guest"], "user_id", users)
+    assert missing.count() == 1000 and _tasks(missing) > 3
