@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TASK_ROWS = 500_000
+FEW_KEYS = 2_000_000
 
 
 def deal_out(df: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
@@ -31,3 +32,15 @@ def spread_join(
     salt = F.pmod(F.xxhash64(F.lit("salt"), *by), F.lit(salts)).cast("int")
     repeated = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return large.withColumn("salt", salt).join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def join_few(large: DataFrame, few: DataFrame, keys: list[str], by: list[str], how: str, most: int = FEW_KEYS) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows of ``large`` whose keys are in ``few``.
+
+    Up to ``most`` keys are sent to all tasks, some hundred megabytes at worst, so that wide rows such as
+    whole texts aren't shuffled for it. More are joined by ``spread_join``. ``few`` is
+    counted, so it should be stored.
+    """
+    if few.count() <= most:
+        return large.join(F.broadcast(few), keys, how)
+    return spread_join(large, few, keys, by, how)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staybase.functions.joins import join_few
 from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
 from staybase.sources.tables import fresh_folder
 
@@ -23,22 +24,20 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     differ; only texts whose digest repeats are moved. Those are merged within
     each map task, then within salted groups of a digest, and the salted winners
     are merged last, each time by the whole text. No task ever holds more of one
-    text's copies than its share of the salts.
+    text's copies than its share of the salts. The repeated digests are written, in
+    a short form, so that few enough can be sent to all tasks.
     """
+    spark = docs.sparkSession
     rows = docs.select(
         id_key().alias("id"), whole_text().alias("text"), salt("doc_id", salts).alias("salt")
     ).withColumn("digest", F.sha2("text", 256))
     named = rows.groupBy("digest", "salt", "id").agg(F.count("*").alias("rows"))
 
-    per_digest = Window.partitionBy("digest")
-    repeated = (
-        rows.groupBy("digest", "salt")
-        .agg(F.count("*").alias("n"))
-        .withColumn("n", F.sum("n").over(per_digest))
-        .where("n > 1")
-        .select("digest", "salt")
-    )
-    copies = rows.join(repeated, ["digest", "salt"])
+    path = fresh_folder(spark, "repeated-digests")
+    short = F.xxhash64("digest").alias("short")
+    rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select(short).write.parquet(path)
+    repeated = spark.read.schema("short long").parquet(path)
+    copies = join_few(rows.select("*", short), repeated, ["short"], ["id"], "left_semi")
     per_text = Window.partitionBy("digest", "text")
     winners = (
         copies.groupBy("digest", "salt", "text")
@@ -68,8 +67,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each text, the one with the largest id, all columns kept.
 
     Of rows that repeat both id and text any one stays. The ids that lose a row are
-    written first, so Spark knows their size when it plans how to take them out: as long
-    as they are few, no text is shuffled for it.
+    written first: as long as they are few, no text is shuffled to take them out.
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "exact-copies")
@@ -77,10 +75,11 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     losing.agg(F.bool_and("kept").alias("whole"), F.bool_or("kept").alias("repeated")).where("not whole").write.parquet(path)
     losing = spark.read.schema("`losing id` long, `losing text` binary, repeated boolean").parquet(path)
 
-    rows = docs.select(F.struct("*").alias("doc"), id_key().alias("id"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
-    same = (F.col("id") == F.col("losing id")) & (F.col("digest") == F.col("losing text"))
-    repeated = rows.join(losing.where("repeated"), same, "left_semi").groupBy("id", "digest").agg(F.first("doc").alias("doc"))
-    return rows.join(losing, same, "left_anti").select("doc.*").union(repeated.select("doc.*"))
+    text = F.unhex(F.sha2(whole_text(), 256)).alias("losing text")
+    rows = docs.select(F.struct("*").alias("doc"), id_key().alias("losing id"), text)
+    key = ["losing id", "losing text"]
+    repeated = join_few(rows, losing.where("repeated"), key, key, "left_semi").groupBy(*key).agg(F.first("doc").alias("doc"))
+    return join_few(rows, losing, key, key, "left_anti").select("doc.*").union(repeated.select("doc.*"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

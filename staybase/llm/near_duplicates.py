@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staybase.functions.joins import spread_join
+from staybase.functions.joins import join_few, spread_join
 from staybase.llm.corpus import id_key, id_of, read_documents, salt, whole_text
 from staybase.llm.fingerprints import word_hashes
 from staybase.llm.tokens import gather, slices
@@ -26,6 +26,10 @@ TILE_TEXTS = 1000
 TILE_SHINGLES = 1_000_000
 
 SIGNATURES = "id long, version long, shingles long, content string, prefixes array<long>"
+TILES = (
+    "id long, version long, leaders array<long>, "
+    "tiles array<struct<leader long, block int, low int, high int>>, copies long"
+)
 LINKS = "id long, root long, n_links long"
 
 
@@ -228,7 +232,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     Documents with equal shingles stand in the search as one. Paths in the tries are
     as long as they can be for texts that are just similar enough to be found with a
     chance of ``recall``, whatever other documents there are. Every candidate is
-    verified on the whole shingle sets.
+    verified on the whole shingle sets. Only texts that have a candidate are shuffled for that.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
@@ -238,10 +242,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     signed = spark.read.schema(SIGNATURES).parquet(f"{folder}/signatures")
     first = F.min(F.struct("id", "version", "shingles", "prefixes")).alias("first")
     alone = signed.where("content is not null").groupBy("content").agg(first, F.count("*").alias("copies"))
-    alone = alone.select("content", "first.*", "copies")
-    tiles = _tiles(alone).join(alone.select("id", "version", "copies"), ["id", "version"])
+    alone.select("content", "first.*", "copies").write.parquet(f"{folder}/alone")
+    alone = spark.read.schema(f"{SIGNATURES}, copies long").parquet(f"{folder}/alone")
+    _tiles(alone).join(alone.select("id", "version", "copies"), ["id", "version"]).write.parquet(f"{folder}/tiles")
+    tiles = spark.read.schema(TILES).parquet(f"{folder}/tiles")
+    short = F.xxhash64("id", "version").alias("short")
+    compared = join_few(texts.select("*", short), tiles.select(short), ["short"], ["id"], "left_semi").drop("short")
     (
-        texts.join(tiles, ["id", "version"])
+        compared.join(tiles, ["id", "version"])
         .dropDuplicates(["id", "version"])
         .select("id", "version", "copies", "leaders", "text", F.explode("tiles").alias("tile"))
         .select("id", "version", "copies", "leaders", "text", "tile.*")
@@ -270,15 +278,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 def first_of_each_class(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each class of near-duplicates, all columns kept.
 
-    The ids that go are written first, so Spark knows their size when it plans how to take them out.
+    The ids that go are written first: as long as they are few, no text is shuffled to take them out.
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "near-copies")
     first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id")))
     near_duplicates(docs).groupBy(id_key().alias("id")).agg(first.alias("first")).where("not first").select("id").write.parquet(path)
     gone = spark.read.schema("id long").parquet(path)
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(gone, id_key("row.doc_id") == gone["id"], "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), id_key().alias("id"))
+    return join_few(rows, gone, ["id"], ["id"], "left_anti").select("row.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
