@@ -169,14 +169,20 @@ def check_primary_key(t: Tables) -> DataFrame:
     return _union(_key_frames(t), next(iter(t.values())))
 
 
+def shared_values(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """The values of ``column`` that two or more of the about ``rows`` rows have."""
+    counts = deal_out(df.select(column), [column], rows).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > 1).drop("n")
+
+
 def keys_sharing(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """The keys whose non-NULL value in ``column`` a row of another key has too.
 
     Any number of keys may share one value.
     """
-    pairs = deal_out(df.select(*spec.key, column), list(spec.key)).where(F.col(column).isNotNull()).distinct()
-    shared = pairs.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return spread_join(pairs, shared.select(column), [column], list(spec.key), "left_semi").select(*spec.key)
+    rows = df.count()
+    pairs = deal_out(df.select(*spec.key, column), list(spec.key), rows).where(F.col(column).isNotNull()).distinct()
+    return spread_join(pairs, shared_values(pairs, column, rows), [column], list(spec.key), "left_semi").select(*spec.key)
 
 
 def unique_violations(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:

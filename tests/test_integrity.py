@@ -123,3 +123,11 @@ def test_references_to_a_large_table_are_compared_in_many_tasks(spark, monkeypat
     users = spark.range(1000).select(F.col("id").alias("user_id"))
     missing = integrity.keys_without_parent(guests, SPECS["guest"], "user_id", users)
     assert missing.count() == 1000 and _tasks(missing) > 3
+
+
+def test_unique_values_of_a_large_table_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    users = spark.range(2000).select(F.col("id").alias("user_id"), F.concat(F.lit("made-up"), F.col("id") % 1000).alias("email"))
+    shared = integrity.shared_values(users, "email", 2000)
+    assert shared.count() == 1000 and _tasks(shared) > 3
+    assert integrity.keys_sharing(users, SPECS["users"], "email").count() == 2000
