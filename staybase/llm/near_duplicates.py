@@ -24,6 +24,7 @@ RECALL = 0.999
 SALTS = 32
 TILE_TEXTS = 1000
 TILE_SHINGLES = 1_000_000
+TEXT_AT_ONCE = 1 << 20
 
 SIGNATURES = "id long, version long, shingles long, content string, prefixes array<long>"
 TILES = (
@@ -65,7 +66,7 @@ def sign(depth: int):
     turn, times = draw[0], draw[1] | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", size=TEXT_AT_ONCE):
             shingles, bounds = shingle_sets(batch["text"])
             small = (shingles >> np.uint64(32)).astype(np.uint32)
             content, prefixes = [], []
